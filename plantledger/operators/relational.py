@@ -179,29 +179,33 @@ def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
     return df.orderBy(*order_by).limit(k)
 
 
-def assign_ids(new: DataFrame, existing: DataFrame, key: str, order_by: Sequence[Column | str],
-               buckets: int = 64) -> DataFrame:
-    """Give ``new`` consecutive keys from ``max(existing key) + 1`` (1 for an empty table).
-
-    Keys follow ``order_by``.  A global ``row_number`` would pull every row into
-    one task, so rows are range-partitioned on the ordering, numbered within
-    each partition, and shifted by the running count of earlier partitions
-    (one small aggregate of ``buckets`` rows).
+def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str, start: int = 1,
+                buckets: int = 64) -> DataFrame:
+    """Add ``out``: consecutive numbers from ``start`` following ``order_by``.
+
+    A global ``row_number`` would pull every row into one task, so rows are
+    range-partitioned on the ordering, numbered within each partition, and
+    shifted by the count of rows in earlier partitions (a small aggregate of
+    at most ``buckets`` rows, broadcast back).
     """
-    base = existing.agg(F.max(key)).first()[0] or 0
-    ranged = new.repartitionByRange(buckets, *order_by).withColumn("__part", F.spark_partition_id())
-    w = Window.partitionBy("__part").orderBy(*order_by)
-    numbered = ranged.withColumn("__rn", F.row_number().over(w))
-    # One row per range partition: the number of rows in earlier partitions.
+    ranged = df.repartitionByRange(buckets, *order_by).withColumn("__part", F.spark_partition_id())
+    numbered = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__part").orderBy(*order_by)))
     sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.withColumn(
         "__off", F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0))).select("__part", "__off")
     return (numbered.join(F.broadcast(offsets), "__part")
-            .withColumn(key, (F.lit(int(base)) + F.col("__off") + F.col("__rn")).cast("bigint"))
+            .withColumn(out, (F.lit(int(start) - 1) + F.col("__off") + F.col("__rn")).cast("bigint"))
             .drop("__part", "__rn", "__off"))
 
 
+def assign_ids(new: DataFrame, existing: DataFrame, key: str, order_by: Sequence[Column | str],
+               buckets: int = 64) -> DataFrame:
+    """Give ``new`` consecutive keys from ``max(existing key) + 1`` (1 for an empty table), by ``order_by``."""
+    base = existing.agg(F.max(key)).first()[0] or 0
+    return number_rows(new, order_by, key, int(base) + 1, buckets)
+
+
 def nest_children(child: DataFrame, parent_key: str, order_key: str, fields: Sequence[str],
                   out: str) -> DataFrame:
     """Group child rows under their parent as an array of structs sorted by ``order_key``."""
