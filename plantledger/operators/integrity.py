@@ -188,15 +188,15 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: str, cols: Sequence[
     j = b.join(a, F.col(key) == F.col("__a_key"), "inner")
     types = dict(before.dtypes)
 
-    def text(c: str) -> Column:
+    def text(col: str, c: str) -> Column:
         if types[c].startswith("timestamp"):
-            return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
-        return F.col(c).cast("string")
+            return F.date_format(F.col(col), "yyyy-MM-dd HH:mm:ss")
+        return F.col(col).cast("string")
 
     cells = F.array(*[
         F.when(~F.col(f"__b_{c}").eqNullSafe(F.col(f"__a_{c}")),
-               F.struct(F.lit(c).alias("column_name"), text(f"__b_{c}").alias("old_value"),
-                        text(f"__a_{c}").alias("new_value")))
+               F.struct(F.lit(c).alias("column_name"), text(f"__b_{c}", c).alias("old_value"),
+                        text(f"__a_{c}", c).alias("new_value")))
         for c in cols])
     return (j.select(key, F.explode(F.array_compact(cells)).alias("d"))
             .select(key, "d.column_name", "d.old_value", "d.new_value"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plantledger.functions import columns as X
 from plantledger.operators import relational as R
 from plantledger.plans.views import Tables, label_view, lookup
+from plantledger.sources.legacy_csv import export_csv, read_exported_csv
 from plantledger.sources.price_sheet import load_price_sheet, typed_prices
 from plantledger.sources.store import job_output, write_table
 from plantledger.sources.tables import read_tables
@@ -118,14 +119,8 @@ def label_rows(merged: DataFrame, db: Tables) -> DataFrame:
 
 def write_label_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write label rows as CSV (header, quotes doubled, multi-line values quoted) and read them back."""
-    (rows.write.mode("errorifexists")
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
-    return (rows.sparkSession.read.schema(LABEL_CSV_SCHEMA)
-            .option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    export_csv(rows, path)
+    return read_exported_csv(rows.sparkSession, path, schema=LABEL_CSV_SCHEMA)
 
 
 def label_json_documents(merged: DataFrame, price_list: DataFrame, created: str) -> DataFrame:

@@ -436,7 +436,7 @@ WHERE l.order_id IN (SELECT order_id FROM purchase_orders
 ORDER_LINES_BROWSE_SQL = f"""
 WITH m AS ({_OPEN_2026_LINES_SQL}),
 firsts AS (
-  SELECT order_item_id, arg_min(location_id, order_item_destination_id) AS location_id
+  SELECT order_item_id, arg_min_null(location_id, order_item_destination_id) AS location_id
   FROM line_allocations GROUP BY order_item_id)
 SELECT m.order_item_id, m.order_id, m.item, m.variety, m.item_code, m.number_of_units, m.received,
        coalesce(g.location, '?') AS location_name

@@ -80,9 +80,14 @@ def export_csv(df: DataFrame, path: str, table: str | None = None, line_sep: str
     w.csv(path)
 
 
-def read_exported_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a CSV written by :func:`export_csv` back with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[table]).options(**CSV_OPTIONS).csv(path)
+#: Reading exports back: an unquoted empty field is NULL, a quoted empty one (``""``) is empty text.
+EXPORT_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
+def read_exported_csv(spark: SparkSession, path: str, table: str | None = None,
+                      schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a CSV written by :func:`export_csv` back with the table's declared schema (or ``schema``)."""
+    return spark.read.schema(schema or SCHEMAS[table]).options(**EXPORT_READ_OPTIONS).csv(path)
 
 
 def blank_text_as_null(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
