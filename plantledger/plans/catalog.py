@@ -79,6 +79,64 @@ def allocation_browse(db: Tables, sites: Sequence[str] | None = ("Greenhouse 1",
             .select("order_item_destination_id", "order_item_id", "count", "location_id", "location"))
 
 
+def item_quick_search(db: Tables, term: str | None = "sal", limit: int = 20) -> DataFrame:
+    """Item keys and display labels matching a short term on item, variety or colour.
+
+    Inactive items are included.  An empty term returns no rows (a picker
+    shows nothing until something is typed).
+    """
+    items = db["plant_catalog"]
+    if not term:
+        return items.limit(0).select("item_id", F.lit(None).cast("string").alias("item_label"))
+    items = R.text_search(items, ["item", "variety", "color"], term)
+    return R.top_k(items, ["item_id"], limit).select(
+        "item_id", X.item_label("item", "variety", "color").alias("item_label"))
+
+
+#: Filter presets of the admin table pages: searched columns and the other filters each page offers.
+BROWSE_PRESETS: dict[str, dict] = {
+    "items": {"table": "plant_catalog", "search": ("item", "variety", "color")},
+    "suppliers": {"table": "plant_suppliers", "search": ("supplier", "city", "contact_person")},
+    "units": {"table": "pack_units", "search": ("unit_type", "unit_size")},
+    "locations": {"table": "grow_sites", "search": ("location",)},
+    "item_types": {"table": "plant_types", "search": ("type",)},
+    "orders": {"table": "purchase_orders", "search": (), "dates": "date_placed"},
+    "order_lines": {"table": "po_lines", "search": ()},
+    "line_destinations": {"table": "line_allocations", "search": (), "minimum": "count"},
+    "inventory": {"table": "stock_counts", "search": (), "dates": "date_counted"},
+    "plantings": {"table": "planting_log", "search": (), "dates": "date_planted"},
+    "discards": {"table": "discard_log", "search": (), "dates": "date_pitched"},
+}
+
+
+def table_browse(db: Tables, preset: str, search: str | None = None, equals: dict | None = None,
+                 start: str | None = None, end: str | None = None, minimum: float | None = None,
+                 item_names: Sequence[str] | None = None) -> DataFrame:
+    """One admin table page: text search, equality filters, a date range, a minimum and item names.
+
+    Every filter is optional and active filters are ANDed.  ``item_names``
+    keeps rows whose item has one of the names (any of the keys with that name).
+    """
+    p = BROWSE_PRESETS[preset]
+    df = db[p["table"]]
+    df = R.text_search(df, list(p["search"]), search)
+    for col, values in (equals or {}).items():
+        df = R.value_filter(df, col, values)
+    if p.get("dates"):
+        df = R.date_range_filter(df, p["dates"], start, end)
+    if p.get("minimum"):
+        df = R.minimum_filter(df, p["minimum"], minimum)
+    if item_names and "item_id" in df.columns and p["table"] != "plant_catalog":
+        df = R.filter_by_dimension(df, db["plant_catalog"], "item_id", "item", list(item_names))
+    return df
+
+
+def fill_display_defaults(df: DataFrame, defaults: dict[str, str] | None = None) -> DataFrame:
+    """Show placeholders for missing values: supplier ``Unknown``, order number ``N/A``, site ``Unassigned``."""
+    defaults = defaults or {"supplier": "Unknown", "order_number": "N/A", "location": "Unassigned"}
+    return df.fillna({k: v for k, v in defaults.items() if k in df.columns})
+
+
 # --- jobs over a data folder ------------------------------------------------------
 
 def run_unit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +159,10 @@ def run_allocation_browse(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation_browse(read_tables(spark, data_dir, ("line_allocations", "grow_sites")))
 
 
+def run_item_quick_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return item_quick_search(read_tables(spark, data_dir, ("plant_catalog",)))
+
+
 # --- reference SQL (DuckDB dialect) for tests ----------------------------------------
 
 UNIT_LABELS_SQL = """
@@ -141,6 +203,15 @@ WHERE (coalesce(regexp_matches(c.item, 'blue|gold', 'i'), false)
   AND t.type IN ('Annual', 'Perennial') AND c.inactive = false AND c.should_stock = true
 """
 
+ITEM_QUICK_SEARCH_SQL = """
+SELECT item_id, concat_ws(' ', coalesce(item, 'Unknown'), '- ' || variety, '(' || color || ')') AS item_label
+FROM plant_catalog
+WHERE coalesce(regexp_matches(item, 'sal', 'i'), false) OR coalesce(regexp_matches(variety, 'sal', 'i'), false)
+   OR coalesce(regexp_matches(color, 'sal', 'i'), false)
+ORDER BY item_id
+LIMIT 20
+"""
+
 ALLOCATION_BROWSE_SQL = """
 SELECT a.order_item_destination_id, a.order_item_id, a.count, a.location_id, g.location
 FROM line_allocations a JOIN grow_sites g ON g.location_id = a.location_id
