@@ -56,14 +56,16 @@ def apply_patch(df: DataFrame, key: str, patches: DataFrame, allowed: Sequence[s
             bad = bad | (F.size(outside) > 0)
         else:
             p = p.withColumn("set_columns", F.array_intersect("set_columns", F.array(*[F.lit(a) for a in allowed])))
-    for c, fn in (preprocessors or {}).items():
+    for i, (c, fn) in enumerate((preprocessors or {}).items()):
         if c not in value_cols:
             continue
         new = F.col(f"__new_{c}")
         out = fn(new)
-        p = p.withColumn(f"__new_{c}", F.when(F.array_contains("set_columns", c), out).otherwise(new))
-        bad = bad | (F.array_contains("set_columns", c) & new.isNotNull() & out.isNull())
+        p = (p.withColumn(f"__fail{i}", F.array_contains("set_columns", c) & new.isNotNull() & out.isNull())
+             .withColumn(f"__new_{c}", F.when(F.array_contains("set_columns", c), out).otherwise(new)))
+        bad = bad | F.col(f"__fail{i}")
     p = p.withColumn("__bad", bad)
+    p = p.drop(*[c for c in p.columns if c.startswith("__fail")])
 
     cur = df.select(F.col(key).alias("__ck"), *[F.col(c).alias(f"__old_{c}") for c in value_cols])
     j = p.join(cur, F.col("__pk") == F.col("__ck"), "left")

@@ -108,10 +108,12 @@ class Edge:
     column: str
     parent: str
     action: str = "remap"
+    key: str | None = None
 
     @property
     def parent_key(self) -> str:
-        return key_of(self.parent)
+        """The parent's key column: ``key`` when given, else the parent table's primary key."""
+        return self.key or key_of(self.parent)
 
 
 #: Reference edges in repair order: parents are repaired before children.
