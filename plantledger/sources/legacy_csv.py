@@ -5,7 +5,8 @@ differ from the columns, keys written as floats (``12.0``), flags as ``1``/
 ``0`` and dates as ``M/d/yy H:mm``.  Files are read with an all-text schema,
 the header line is skipped, and columns are bound by position and parsed with
 the column functions; a non-empty field that does not parse becomes NULL and
-is counted as an issue.
+is counted as an issue.  A CRLF inside a quoted field is read as a plain
+newline.
 """
 
 from __future__ import annotations
