@@ -43,15 +43,7 @@ def parse_as(raw: Column, dtype: T.DataType) -> Column:
     return v
 
 
-def read_legacy_csv(spark: SparkSession, path: str, table: str,
-                    schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read one legacy export bound by position to ``table``'s declared schema.
-
-    Returns ``(rows, issues)``; ``issues`` has one row per loaded row with
-    ``bad_values``, the number of non-empty fields that failed to parse.
-    """
-    schema = schema or SCHEMAS[table]
-    raw = spark.read.schema(text_schema(len(schema.fields))).options(**CSV_OPTIONS).csv(path)
+def _parsed_columns(schema: T.StructType) -> list[Column]:
     parsed = []
     bad = []
     for i, f in enumerate(schema.fields):
@@ -59,8 +51,26 @@ def read_legacy_csv(spark: SparkSession, path: str, table: str,
         v = parse_as(r, f.dataType)
         parsed.append(v.alias(f.name))
         bad.append(F.when(X.empty_to_null(r).isNotNull() & v.isNull(), 1).otherwise(0))
-    typed = raw.select(*parsed, sum(bad[1:], bad[0]).alias("__bad"))
-    return typed.drop("__bad"), typed.select("__bad").withColumnRenamed("__bad", "bad_values")
+    return parsed + [sum(bad[1:], bad[0]).alias("bad_values")]
+
+
+def parse_legacy_csv(spark: SparkSession, path: str, table: str,
+                     schema: T.StructType | None = None) -> DataFrame:
+    """Legacy export rows bound by position to ``table``'s declared schema, plus ``bad_values``.
+
+    ``bad_values`` counts the row's non-empty fields that failed to parse.
+    Writing this once and splitting it afterwards parses each file only once.
+    """
+    schema = schema or SCHEMAS[table]
+    raw = spark.read.schema(text_schema(len(schema.fields))).options(**CSV_OPTIONS).csv(path)
+    return raw.select(*_parsed_columns(schema))
+
+
+def read_legacy_csv(spark: SparkSession, path: str, table: str,
+                    schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read one legacy export; returns ``(rows, issues)`` where ``issues`` has ``bad_values`` per row."""
+    typed = parse_legacy_csv(spark, path, table, schema)
+    return typed.drop("bad_values"), typed.select("bad_values")
 
 
 def export_csv(df: DataFrame, path: str, table: str | None = None, line_sep: str | None = None) -> None:
