@@ -143,13 +143,15 @@ def orders_view(db: Tables, lines: DataFrame | None = None) -> DataFrame:
         "tracking_number", "order_comments", "total_cost", "growing_season",
         F.col("supplier_id").alias("o_supplier_id"))
     sup = db["plant_suppliers"].select(F.col("supplier_id").alias("s_supplier_id"), "supplier", "supplier_type")
-    j = (ln.join(cat, F.col("item_id") == F.col("c_item_id"), "left")
+    # Suppliers meet the (smaller) headers before the headers meet the lines, and the
+    # allocations get their unit and site from broadcast lookups before they fan the lines out.
+    headers = orders.join(sup, F.col("o_supplier_id") == F.col("s_supplier_id"), "left")
+    alloc = (alloc.join(units, F.col("destination_unit_id") == F.col("du_unit_id"), "left")
+             .join(sites, F.col("a_location_id") == F.col("g_location_id"), "left"))
+    j = (ln.join(headers, F.col("l_order_id") == F.col("o_order_id"), "left")
+         .join(cat, F.col("item_id") == F.col("c_item_id"), "left")
          .join(_types(db, "item_type_name"), F.col("c_type_id") == F.col("t_type_id"), "left")
-         .join(alloc, F.col("order_item_id") == F.col("a_order_item_id"), "left")
-         .join(units, F.col("destination_unit_id") == F.col("du_unit_id"), "left")
-         .join(sites, F.col("a_location_id") == F.col("g_location_id"), "left")
-         .join(orders, F.col("l_order_id") == F.col("o_order_id"), "left")
-         .join(sup, F.col("o_supplier_id") == F.col("s_supplier_id"), "left"))
+         .join(alloc, F.col("order_item_id") == F.col("a_order_item_id"), "left"))
     return j.select(
         "order_item_id", "item_id", "item_code", "unit", "unit_price", "number_of_units", "received",
         "order_item_comments", F.col("c_item").alias("item"), F.col("c_variety").alias("variety"),
