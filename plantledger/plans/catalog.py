@@ -39,11 +39,16 @@ def location_category_counts(db: Tables, hidden: Sequence[str] = HIDDEN_SITES) -
 
 
 def locations_grouped(db: Tables, hidden: Sequence[str] = HIDDEN_SITES) -> DataFrame:
-    """Sites ordered Greenhouses, Fields, Other, then by name as text."""
+    """The site picker: sites in the order Greenhouses, Fields, Other, then by name as text.
+
+    ``position`` numbers the sites in that order (so ``Field 10`` precedes ``Field 2``).
+    """
     rank = (F.when(F.col("category") == "Greenhouses", 0).when(F.col("category") == "Fields", 1).otherwise(2))
     sites = R.exclude_names(db["grow_sites"], "location", list(hidden))
-    return (sites.withColumn("category", X.location_category("location"))
-            .orderBy(rank, "location", "location_id"))
+    sites = sites.withColumn("category", X.location_category("location")).withColumn("__rank", rank)
+    numbered = R.number_rows(sites, ["__rank", F.col("location").asc_nulls_first(), "location_id"], "position",
+                             buckets=4)
+    return numbered.select("location_id", "location", "category", "position")
 
 
 def supplier_browse(db: Tables, search: str | None = "farm", supplier_type: str | None = "Seed") -> DataFrame:
@@ -159,6 +164,10 @@ def run_allocation_browse(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocation_browse(read_tables(spark, data_dir, ("line_allocations", "grow_sites")))
 
 
+def run_site_picker(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locations_grouped(read_tables(spark, data_dir, ("grow_sites",)))
+
+
 def run_item_quick_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_quick_search(read_tables(spark, data_dir, ("plant_catalog",)))
 
@@ -203,6 +212,21 @@ WHERE (coalesce(regexp_matches(c.item, 'blue|gold', 'i'), false)
   AND t.type IN ('Annual', 'Perennial') AND c.inactive = false AND c.should_stock = true
 """
 
+SITE_PICKER_SQL = """
+WITH s AS (
+  SELECT location_id, location,
+         CASE WHEN starts_with(lower(trim(location)), 'field') THEN 'Fields'
+              WHEN starts_with(lower(trim(location)), 'greenhouse') OR starts_with(lower(trim(location)), 'green house')
+                   OR starts_with(lower(trim(location)), 'gh') THEN 'Greenhouses'
+              ELSE 'Other' END AS category
+  FROM grow_sites
+  WHERE lower(location) IS NULL OR lower(location) NOT IN ('discard pile', 'unknown'))
+SELECT location_id, location, category,
+       row_number() OVER (ORDER BY CASE category WHEN 'Greenhouses' THEN 0 WHEN 'Fields' THEN 1 ELSE 2 END,
+                          location NULLS FIRST, location_id) AS position
+FROM s
+"""
+
 ITEM_QUICK_SEARCH_SQL = """
 SELECT item_id, concat_ws(' ', coalesce(item, 'Unknown'), '- ' || variety, '(' || color || ')') AS item_label
 FROM plant_catalog
