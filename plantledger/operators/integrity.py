@@ -127,19 +127,22 @@ def key_violations(df: DataFrame, table: str, key: str | None = None) -> DataFra
 
     One row per duplicated key value (``kind`` ``duplicate``) with its number
     of rows and of distinct whole rows, plus one ``null_key`` row when the key
-    is NULL somewhere.
+    is NULL somewhere.  Keys are counted first (only the key column is
+    shuffled, combined map-side); whole rows are compared only for the keys
+    found more than once.
     """
     key = key or key_of(table)
-    cols = df.columns
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    per_key = per_row.groupBy(key).agg(F.sum("__n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
-    dup = per_key.where(F.col(key).isNotNull() & (F.col("occurrences") > 1)).select(
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
+    suspects = per_key.where(F.col(key).isNull() | (F.col("occurrences") > 1))
+    marked = suspects.select(F.col(key).alias("__k"), "occurrences")
+    rows = df.join(marked, df[key].eqNullSafe(marked["__k"]), "inner").drop("__k", "occurrences")
+    distinct_rows = rows.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    out = suspects.join(distinct_rows.select(F.col(key).alias("__k"), "distinct_rows"),
+                        suspects[key].eqNullSafe(F.col("__k")), "left")
+    return out.select(
         F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"),
-        F.lit("duplicate").alias("kind"), F.col("occurrences").cast("bigint"), F.col("distinct_rows").cast("bigint"))
-    nul = per_key.where(F.col(key).isNull()).select(
-        F.lit(table).alias("table_name"), F.lit(None).cast("string").alias("key_value"),
-        F.lit("null_key").alias("kind"), F.col("occurrences").cast("bigint"), F.col("distinct_rows").cast("bigint"))
-    return dup.unionByName(nul)
+        F.when(F.col(key).isNull(), F.lit("null_key")).otherwise(F.lit("duplicate")).alias("kind"),
+        F.col("occurrences").cast("bigint"), F.coalesce("distinct_rows", F.lit(0)).cast("bigint").alias("distinct_rows"))
 
 
 def enforce_foreign_keys(rows: DataFrame, table: str, parents: Tables,

@@ -116,8 +116,9 @@ def assign_destinations(lines: DataFrame, allocations: DataFrame, requests: Data
     fresh = (fresh.withColumn("__n", F.count(F.lit(1)).over(w))
              .withColumn("__i", (F.row_number().over(w.orderBy("position", "location_id")) - 1)))
     qty = lines.select("order_item_id", F.greatest(X.leading_count("number_of_units"), F.lit(0)).alias("__t"))
-    first_unit = allocations.groupBy("order_item_id").agg(
-        F.min(F.struct("order_item_destination_id", "unit_id")).alias("__first"))
+    first_unit = (allocations.join(fresh.select("order_item_id"), "order_item_id", "left_semi")
+                  .groupBy("order_item_id")
+                  .agg(F.min(F.struct("order_item_destination_id", "unit_id")).alias("__first")))
     j = (fresh.join(qty, "order_item_id", "left").join(first_unit, "order_item_id", "left")
          .withColumn("__t", F.coalesce("__t", F.lit(1))))
     share = F.when(F.col("__n") == 1, F.greatest(F.col("__t"), F.lit(1))).otherwise(

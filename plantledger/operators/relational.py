@@ -81,8 +81,8 @@ def encode_names(requests: DataFrame, name_col: str, dim: DataFrame, dim_name: s
 
 
 def new_pairs(requested: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Requested key pairs that are not stored yet."""
-    return requested.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+    """Requested key pairs that are not stored yet (an anti join never repeats a request)."""
+    return requested.join(existing.select(*keys), list(keys), "left_anti")
 
 
 # --- filters ------------------------------------------------------------------------
@@ -168,10 +168,19 @@ def recent_filter(df: DataFrame, col: str, as_of: Column, days: int = 0) -> Data
 # --- ordering, positions and keys ------------------------------------------------
 
 def first_row_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    """One row per ``key``: the first by ``order_by`` (end it with a unique column for determinism)."""
+    """One row per ``key``: the first by ``order_by``.
+
+    ``order_by`` lists ascending sort keys with NULLs first; put
+    ``col.isNull()`` before a column to sort its NULLs last.  End it with a
+    unique column for a deterministic pick.  The pick is an aggregation
+    (``min_by``), so it is combined map-side before the shuffle and a key
+    holding a large share of the rows never lands whole in one task.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    rest = [c for c in df.columns if c not in keys]
+    order = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order_by])
+    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), order).alias("__row"))
+    return picked.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 
 def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:

@@ -8,10 +8,11 @@ of them as an issue, so a bad cell never aborts the load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions.columns import parse_key, parse_money
+from plantledger.operators.relational import first_row_per_key
 
 PRICE_COLUMNS = ("price_id", "item_id", "unit_id", "unit_price", "year")
 
@@ -54,12 +55,14 @@ def load_price_sheet(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
                   .select("price_id", "item_id", "unit_id", "unit_price", "year",
                           *[f"raw_{c}" for c in PRICE_COLUMNS])
                   .dropDuplicates(["price_id", "item_id", "unit_id", "unit_price", "year"]))
-    w = Window.partitionBy("price_id").orderBy(
-        F.col("item_id").asc_nulls_last(), F.col("unit_id").asc_nulls_last(),
-        F.col("unit_price").asc_nulls_last(), F.col("year").asc_nulls_last())
-    ranked = candidates.withColumn("__rn", F.row_number().over(w))
-    prices = ranked.where(F.col("__rn") == 1).select("price_id", "item_id", "unit_id", "unit_price", "year")
-    conflicts = ranked.where(F.col("__rn") > 1).select(
+    order = []
+    for c in ("item_id", "unit_id", "unit_price", "year"):
+        order += [F.col(c).isNull(), F.col(c)]
+    prices = first_row_per_key(candidates.select("price_id", "item_id", "unit_id", "unit_price", "year"),
+                               "price_id", order)
+    kept = prices.select(*[F.col(c).alias(f"__k_{c}") for c in prices.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"__k_{c}")) for c in prices.columns]
+    conflicts = candidates.join(kept, same, "left_anti").select(
         F.col("raw_price_id").alias("price_id"), F.lit("row").alias("column"),
         F.concat_ws(",", *[F.coalesce(F.col(f"raw_{c}"), F.lit("")) for c in PRICE_COLUMNS]).alias("raw_value"))
     return prices, cell_issues.unionByName(conflicts)
