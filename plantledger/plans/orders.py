@@ -526,6 +526,23 @@ SELECT a.order_item_destination_id, a.order_item_id, coalesce(g.location, '?') A
 FROM line_allocations a LEFT JOIN grow_sites g ON g.location_id = a.location_id
 """
 
+NEST_ORDER_LINES_SQL = """
+WITH a AS (
+  SELECT order_item_id,
+         list({'order_item_destination_id': order_item_destination_id, 'location_id': location_id,
+               'count': count, 'unit_id': unit_id} ORDER BY order_item_destination_id) AS allocations
+  FROM line_allocations GROUP BY order_item_id),
+l AS (
+  SELECT l.order_id, l.order_item_id, l.item_id, l.number_of_units, l.received,
+         coalesce(a.allocations, []) AS allocations
+  FROM po_lines l LEFT JOIN a ON a.order_item_id = l.order_item_id
+  WHERE l.order_id IN (SELECT order_id FROM purchase_orders))
+SELECT order_id,
+       list({'order_item_id': order_item_id, 'item_id': item_id, 'number_of_units': number_of_units,
+             'received': received, 'allocations': allocations} ORDER BY order_item_id) AS lines
+FROM l GROUP BY order_id
+"""
+
 ORDERS_DISPLAY_SQL = f"""
 WITH b AS ({ORDERS_BROWSE_SQL})
 SELECT order_id, coalesce(supplier, 'Unknown') AS supplier, coalesce(order_number, 'N/A') AS order_number,
