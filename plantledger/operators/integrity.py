@@ -9,6 +9,7 @@ orphans of every edge of that table.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -94,12 +95,30 @@ def repair(db: Tables, edges: Sequence[Edge] = EDGES, save=None) -> dict[str, Da
     write it and read it back, which keeps later plans short).
     """
     repaired = dict(db)
-    for child, es in _edges_by_child(edges).items():
-        fixed = repair_table(db[child], es, repaired)
-        repaired[child] = save(child, fixed) if save else fixed
+    by_child = _edges_by_child(edges)
+    for level in _repair_levels(by_child):
+        fixed = {child: repair_table(db[child], by_child[child], repaired) for child in level}
+        if save and len(level) > 1:
+            # Tables of one level only read parents of earlier levels, so their jobs run side by side.
+            with ThreadPoolExecutor(max_workers=min(4, len(level))) as pool:
+                saved = dict(zip(level, pool.map(lambda c: save(c, fixed[c]), level)))
+        elif save:
+            saved = {c: save(c, fixed[c]) for c in level}
+        else:
+            saved = fixed
+        repaired.update(saved)
     return repaired
 
 
+def _repair_levels(by_child: Mapping[str, Sequence[Edge]]) -> list[list[str]]:
+    """Children grouped so that every table comes after the repaired tables it references."""
+    level: dict[str, int] = {}
+    for child in by_child:
+        parents = [e.parent for e in by_child[child] if e.parent in by_child]
+        level[child] = 1 + max((level[p] for p in parents), default=-1)
+    return [[c for c in by_child if level[c] == n] for n in range(max(level.values(), default=-1) + 1)]
+
+
 def repair_and_verify(db: Tables, edges: Sequence[Edge] = EDGES, save=None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Audit, repair (parents before children), audit again; report rows affected per edge.
 

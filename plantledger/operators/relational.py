@@ -183,6 +183,11 @@ def first_row_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequenc
     return picked.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 
+def sort_recent(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
+    """Newest first: each of ``cols`` descending with NULLs last, ties broken by ``key``."""
+    return df.orderBy(*[F.col(c).desc_nulls_last() for c in cols], F.col(key).asc())
+
+
 def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows by ``order_by``; planned as a single take-ordered step."""
     return df.orderBy(*order_by).limit(k)
