@@ -84,3 +84,33 @@ def test_decode_keys_default(spark):
     dim = spark.createDataFrame([(2, "GH 2")], "location_id long, location string")
     got = sorted((r.id, r.name) for r in R.decode_keys(fact, dim, "location_id", "location", "name", "?").collect())
     assert got == [(1, "GH 2"), (2, "?"), (3, "?")]
+
+
+def test_sort_recent_and_top_k(spark):
+    import datetime as dt
+    df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1)), (2, None), (3, dt.datetime(2024, 1, 1)),
+                                (4, dt.datetime(2024, 2, 1))], "k long, d timestamp_ntz")
+    assert [r.k for r in R.sort_recent(df, ["d"], "k").collect()] == [4, 1, 3, 2]
+    assert [r.k for r in R.top_k(df, [F.col("d").desc_nulls_last(), "k"], 2).collect()] == [4, 1]
+
+
+def test_display_projection_skips_absent_columns(spark):
+    from plantledger.plans.views import display_projection
+    df = spark.createDataFrame([(1, "a", "b")], "planting_id long, item string, extra string")
+    assert display_projection(df, "plantings").columns == ["planting_id", "item"]
+
+
+def test_table_browse_presets(spark):
+    import datetime as dt
+    from plantledger.plans.catalog import table_browse
+    db = {
+        "stock_counts": spark.createDataFrame(
+            [(1, dt.datetime(2024, 3, 1), 10), (2, dt.datetime(2024, 3, 9), 11), (3, None, 10)],
+            "inventory_id long, date_counted timestamp_ntz, item_id long"),
+        "plant_catalog": spark.createDataFrame([(10, "Salvia", None, None), (11, "Aster", None, None)],
+                                               "item_id long, item string, variety string, color string"),
+    }
+    got = table_browse(db, "inventory", start="2024-03-01", end="2024-03-05", item_names=["Salvia"])
+    assert [r.inventory_id for r in got.collect()] == [1]
+    items = table_browse(db, "items", search="sal")
+    assert [r.item_id for r in items.collect()] == [10]
