@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions import columns as X
-from plantledger.schema import EDGES, FIXED_SIZE_LOOKUPS, Edge, key_of
+from plantledger.schema import EDGES, LOOKUP_MAX_ROWS, LOOKUPS, Edge, key_of
 from plantledger.operators.relational import bounded_lookup
 
 Tables = Mapping[str, DataFrame]
@@ -34,8 +34,9 @@ def _mark_orphans(child: DataFrame, edges: Sequence[Edge], parents: Tables) -> t
     flags = []
     for i, e in enumerate(edges):
         tag = f"__m{i}"
-        keys = bounded_lookup(_parent_keys(parents[e.parent], e.parent_key, tag),
-                              FIXED_SIZE_LOOKUPS.get(e.parent))
+        keys = _parent_keys(parents[e.parent], e.parent_key, tag)
+        if e.parent in LOOKUPS:
+            keys = bounded_lookup(keys, parents[e.parent], LOOKUP_MAX_ROWS)
         df = df.join(keys, F.col(e.column) == F.col(f"{tag}_k"), "left").drop(f"{tag}_k")
         flags.append(F.col(e.column).isNotNull() & F.col(tag).isNull())
     return df, flags

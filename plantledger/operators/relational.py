@@ -6,6 +6,7 @@ parameter turns its filter off; active filters are ANDed by chaining.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,15 +17,29 @@ from plantledger.functions.columns import ntz
 
 # --- lookups and joins ------------------------------------------------------------
 
-def bounded_lookup(df: DataFrame, max_rows: int | None) -> DataFrame:
-    """Mark a lookup for broadcast when its row count has a known bound.
+_ROW_BOUNDS: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
 
-    Only lookups whose size does not grow with the data carry a bound (see
-    :data:`plantledger.schema.FIXED_SIZE_LOOKUPS`); any other side is left
-    to the planner's size threshold and to adaptive execution, which fall
-    back to a shuffle join when the side is large.
+
+def within_rows(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
+
+    At most ``max_rows + 1`` rows are counted (every task stops after that
+    many), and the answer is remembered for the DataFrame.
+    """
+    known = _ROW_BOUNDS.get(df)
+    if known is None:
+        known = df.limit(max_rows + 1).count() <= max_rows
+        _ROW_BOUNDS[df] = known
+    return known
+
+
+def bounded_lookup(df: DataFrame, source: DataFrame | None = None, max_rows: int = 10_000) -> DataFrame:
+    """Mark ``df`` (a projection of ``source``) for broadcast when ``source`` has at most ``max_rows`` rows.
+
+    Beyond the bound the join is left to the planner's size threshold and to
+    adaptive execution, which fall back to a shuffle join.
     """
-    return F.broadcast(df) if max_rows is not None and max_rows <= 100_000 else df
+    return F.broadcast(df) if within_rows(source if source is not None else df, max_rows) else df
 
 
 def point_lookup(df: DataFrame, key: str, value) -> DataFrame:

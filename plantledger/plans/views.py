@@ -3,9 +3,10 @@
 Each view is a lazy DataFrame over a mapping ``db`` of table name to
 DataFrame.  Every join is LEFT, so a fact row survives a missing dimension
 row; dimension keys that the contracts take from the dimension are NULL then.
-Fixed-size lookups (types, units, sites) are broadcast; the catalogue,
-suppliers, orders and allocations grow with the data and are left to the
-planner's size threshold and adaptive execution.
+The small lookups (types, units, sites) are broadcast after a row count
+confirms they are small; the catalogue, suppliers, orders and allocations
+grow with the data and are left to the planner's size threshold and adaptive
+execution.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.operators.relational import bounded_lookup
-from plantledger.schema import FIXED_SIZE_LOOKUPS
+from plantledger.schema import LOOKUP_MAX_ROWS, LOOKUPS
 from plantledger.sources.price_sheet import typed_prices
 
 Tables = Mapping[str, DataFrame]
@@ -30,7 +31,7 @@ def lookup(db: Tables, name: str, *cols: str, prefix: str = "", rename: Mapping[
     """
     rename = dict(rename or {})
     df = db[name].select(*[F.col(c).alias(rename.get(c, prefix + c)) for c in cols])
-    return bounded_lookup(df, FIXED_SIZE_LOOKUPS.get(name))
+    return bounded_lookup(df, db[name], LOOKUP_MAX_ROWS) if name in LOOKUPS else df
 
 
 def _catalog(db: Tables, *cols: str) -> DataFrame:

@@ -82,10 +82,11 @@ def columns_of(table: str) -> list[str]:
     return [f.name for f in SCHEMAS[table].fields]
 
 
-#: Lookups whose row count does not grow with the data (types, units, sites).
-#: Only these are broadcast by name; every other join side is left to the
-#: planner's size threshold and adaptive execution.
-FIXED_SIZE_LOOKUPS: dict[str, int] = {"plant_types": 15, "pack_units": 59, "grow_sites": 38}
+#: Small lookups (item types, units, sites).  They are broadcast once a row
+#: count confirms they hold at most :data:`LOOKUP_MAX_ROWS` rows; every other
+#: join side is left to the planner's size threshold and adaptive execution.
+LOOKUPS: tuple[str, ...] = ("plant_types", "pack_units", "grow_sites")
+LOOKUP_MAX_ROWS = 10_000
 
 #: Logs keyed by an entry id whose re-exported copies repeat the whole row.
 LOGS: dict[str, tuple[str, str, str]] = {

@@ -28,11 +28,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plantledger.operators.relational import bounded_lookup
 from plantledger.plans.views import discards_view, plantings_view
 from plantledger.schema import SCHEMAS
 from plantledger.session import path_exists
 
 
+#: Days, months or key ranges touched by one micro-batch that may still be broadcast
+#: (after counting them) to prune the stored partitions.
+TOUCHED_MAX_ROWS = 100_000
+
+
 def read_log_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of Parquet files landing in ``landing``, with the log's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -107,9 +113,10 @@ def follow_activity(stream: DataFrame, ts: str, key: str, out: str, checkpoint:
             # Re-appending a replayed batch only adds duplicates, which distinct counts ignore.
             rows.write.mode("append").partitionBy("month").parquet(entries_path)
             touched = rows.select("month", "day").distinct()
+            months = touched.select("month").distinct()
             stored = (spark.read.parquet(entries_path)
-                      .join(F.broadcast(touched.select("month").distinct()), "month", "left_semi")
-                      .join(F.broadcast(touched), ["month", "day"], "left_semi"))
+                      .join(bounded_lookup(months, max_rows=TOUCHED_MAX_ROWS), "month", "left_semi")
+                      .join(bounded_lookup(touched, max_rows=TOUCHED_MAX_ROWS), ["month", "day"], "left_semi"))
             (count_days(stored).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}"))
         finally:
@@ -148,7 +155,8 @@ def follow_upserts(stream: DataFrame, key: str, out: str, checkpoint: str, bucke
             merged = b
             if path_exists(spark, table):
                 touched = b.select("bucket").distinct()
-                current = spark.read.parquet(table).join(F.broadcast(touched), "bucket", "left_semi")
+                current = spark.read.parquet(table).join(bounded_lookup(touched, max_rows=TOUCHED_MAX_ROWS),
+                                                         "bucket", "left_semi")
                 kept = current.join(b.select(key), key, "left_anti")
                 merged = kept.unionByName(b)
             stage = f"{staging}/batch={batch_id}"
