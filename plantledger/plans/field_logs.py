@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from plantledger.functions import columns as X
 from plantledger.operators import relational as R
 from plantledger.plans.views import Tables, discards_view, inventory_view, lookup, plantings_view
+from plantledger.schema import REPEATING_KEY_TABLES
 from plantledger.sources.tables import read_tables
 
 #: Reference instant for the field logs in the standard reports.
@@ -173,15 +174,23 @@ def quantity_normalize(db: Tables) -> DataFrame:
             F.col(key).alias("entry_id"),
             F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in cols]))
             .alias("q"))
-        parts.append(long.select(F.lit(table).alias("source_table"), "entry_id", "q.column_name", "q.raw")
-                     .where(F.col("raw").isNotNull()))
+        rows = (long.select(F.lit(table).alias("source_table"), "entry_id", "q.column_name", "q.raw")
+                .where(F.col("raw").isNotNull()))
+        if table in REPEATING_KEY_TABLES:
+            # Re-exported copies repeat their key; each entry counts once.
+            rows = rows.dropDuplicates(["entry_id", "column_name"])
+        parts.append(rows)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out = out.dropDuplicates(["source_table", "entry_id", "column_name"])
-    v = X.quantity_value("raw")
-    return out.select("source_table", "entry_id", "column_name", "raw",
-                      F.coalesce(v, F.lit(0.0)).alias("value"), v.isNotNull().alias("readable"))
+    return _with_quantity(out)
+
+
+def _with_quantity(out: DataFrame) -> DataFrame:
+    # The parsed value is projected once and then read twice, so the regular expressions run once per text.
+    parsed = out.withColumn("__v", X.quantity_value("raw"))
+    return parsed.select("source_table", "entry_id", "column_name", "raw",
+                         F.coalesce("__v", F.lit(0.0)).alias("value"), F.col("__v").isNotNull().alias("readable"))
 
 
 # --- jobs over a data folder ------------------------------------------------------

@@ -45,7 +45,8 @@ def order_summary(db: Tables, headers: DataFrame | None = None) -> DataFrame:
     lines = db["po_lines"].select("order_id", "order_item_id").where(F.col("order_id").isNotNull())
     if headers is not None:
         lines = lines.join(orders.select("order_id"), "order_id", "left_semi")
-    counts = lines.groupBy("order_id").agg(F.countDistinct("order_item_id").alias("line_count"))
+    # Line keys are unique, so counting lines counts distinct line keys (one shuffle, combined map-side).
+    counts = lines.groupBy("order_id").agg(F.count("order_item_id").alias("line_count"))
     sup = db["plant_suppliers"].select(F.col("supplier_id").alias("s_supplier_id"), "supplier")
     s = (orders.join(counts, "order_id", "inner")
          .join(sup, F.col("supplier_id") == F.col("s_supplier_id"), "left"))
@@ -234,7 +235,7 @@ def order_detail(db: Tables, order_id: int | None = None) -> DataFrame:
     """All view rows of one order; by default the existing order with the most lines."""
     if order_id is None:
         counts = (R.lines_of_orders(db["po_lines"], db["purchase_orders"])
-                  .groupBy("order_id").agg(F.countDistinct("order_item_id").alias("n")))
+                  .groupBy("order_id").agg(F.count("order_item_id").alias("n")))
         chosen = R.top_k(counts, [F.col("n").desc(), "order_id"], 1).select("order_id")
     else:
         chosen = db["purchase_orders"].where(F.col("order_id") == order_id).select("order_id").limit(1)

@@ -88,6 +88,11 @@ def columns_of(table: str) -> list[str]:
 LOOKUPS: tuple[str, ...] = ("plant_types", "pack_units", "grow_sites")
 LOOKUP_MAX_ROWS = 10_000
 
+#: Tables whose key may repeat: re-exported copies of a whole row (logs) or of a
+#: price sheet line.  Every other table holds each key at most once, so
+#: counting its keys needs no de-duplication.
+REPEATING_KEY_TABLES: frozenset[str] = frozenset({"price_list", "stock_counts", "planting_log", "discard_log"})
+
 #: Logs keyed by an entry id whose re-exported copies repeat the whole row.
 LOGS: dict[str, tuple[str, str, str]] = {
     # table: (short name, key, timestamp column)
