@@ -228,3 +228,26 @@ def append_rows(df: DataFrame, rows: DataFrame, key: str, order_by: Sequence[Col
     cols = [F.col(c).cast(t).alias(c) if c in keyed.columns else F.lit(None).cast(t).alias(c) for c, t in df.dtypes]
     inserted = keyed.select(*cols)
     return df.unionByName(inserted), keyed
+
+
+def entry_defaults(table: str, as_of: Column) -> dict[str, Column]:
+    """Values a new row of ``table`` takes where it gives none.
+
+    Count, planting, discard and order dates default to ``as_of``; item flags
+    and line receipts to false.
+    """
+    defaults = {
+        "stock_counts": {"date_counted": as_of},
+        "planting_log": {"date_planted": as_of},
+        "discard_log": {"date_pitched": as_of},
+        "purchase_orders": {"date_placed": as_of},
+        "po_lines": {"received": F.lit(False)},
+        "plant_catalog": {"inactive": F.lit(False), "should_stock": F.lit(False)},
+    }
+    return defaults.get(table, {})
+
+
+def insert_rows(df: DataFrame, table: str, rows: DataFrame, as_of: Column,
+                order_by: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """Insert new rows into ``table``: defaults filled, new consecutive keys following ``order_by``."""
+    return append_rows(df, rows, key_of(table), order_by, entry_defaults(table, as_of))

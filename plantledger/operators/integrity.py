@@ -190,13 +190,51 @@ def validate_rows(rows: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataF
     return out.withColumn("accepted", F.size("failed") == 0)
 
 
-#: Entry rules of the three logs.
+def _blank(c: str) -> Column:
+    return F.col(c).isNull() | (X.strip_whitespace(c) == "")
+
+
+def entry_rules(table: str) -> list[tuple[str, Column]]:
+    """The entry rules of a table as ``(rule name, broken)`` pairs, in reporting order.
+
+    Counts and plantings need an item, a unit and a non-zero quantity;
+    discards need a quantity; orders need a supplier and a due date; lines
+    need an item and a quantity; prices and allocation counts must be
+    positive; units need a type and a size; catalogue items and lookups need
+    a name.
+    """
+    if table in ("stock_counts", "planting_log"):
+        return [("item", F.col("item_id").isNull()),
+                ("unit", F.col("unit_id").isNull()),
+                ("quantity", X.parse_quantity("number_of_units") == 0)]
+    if table == "discard_log":
+        return [("quantity", _blank("number_of_units"))]
+    if table == "purchase_orders":
+        return [("supplier", F.col("supplier_id").isNull()), ("due_date", F.col("date_due").isNull())]
+    if table == "po_lines":
+        return [("item", F.col("item_id").isNull()), ("quantity", _blank("number_of_units"))]
+    if table == "line_allocations":
+        return [("count", F.coalesce(F.col("count") <= 0, F.lit(True)))]
+    if table == "pack_units":
+        return [("type", _blank("unit_type")), ("size", _blank("unit_size"))]
+    names = {"plant_catalog": "item", "plant_types": "type", "grow_sites": "location", "plant_suppliers": "supplier"}
+    if table in names:
+        return [("name", _blank(names[table]))]
+    raise ValueError(f"no entry rules for {table!r}")
+
+
+#: Short log names and their tables, for the rules of field entries.
+_LOG_TABLES = {"counts": "stock_counts", "plantings": "planting_log", "discards": "discard_log"}
+
+
 def log_rules(log: str) -> list[tuple[str, Column]]:
-    if log == "discards":
-        return [("quantity", F.col("number_of_units").isNull() | (X.strip_whitespace("number_of_units") == ""))]
-    return [("item", F.col("item_id").isNull()),
-            ("unit", F.col("unit_id").isNull()),
-            ("quantity", X.parse_quantity("number_of_units") == 0)]
+    """Entry rules of a log by its short name (``counts``, ``plantings``, ``discards``)."""
+    return entry_rules(_LOG_TABLES[log])
+
+
+def price_rules() -> list[tuple[str, Column]]:
+    """Entry rule of typed prices: the price must be positive."""
+    return [("price", F.coalesce(F.col("unit_price") <= 0, F.lit(True)))]
 
 
 def snapshot_diff(before: DataFrame, after: DataFrame, key: str, cols: Sequence[str] | None = None) -> DataFrame:

@@ -115,3 +115,13 @@ def test_append_rows_with_defaults(spark):
     rows = spark.createDataFrame([("b",), ("c",)], "name string")
     new, inserted = C.append_rows(df, rows, "k", ["name"], {"flag": F.lit(False)})
     assert sorted(tuple(r) for r in new.collect()) == [(3, "a", False), (4, "b", False), (5, "c", False)]
+
+
+def test_insert_rows_fills_defaults(spark):
+    import datetime as dt
+    from plantledger.functions.columns import ntz
+    counts = spark.createDataFrame([(7, dt.datetime(2024, 1, 1), 3)], "inventory_id long, date_counted timestamp_ntz, item_id long")
+    new = spark.createDataFrame([(4, None), (5, dt.datetime(2023, 5, 5))], "item_id long, date_counted timestamp_ntz")
+    table, inserted = C.insert_rows(counts, "stock_counts", new, ntz("2024-03-13 12:00:00"), ["item_id"])
+    got = sorted((r.inventory_id, r.item_id, r.date_counted) for r in table.collect())
+    assert got == [(7, 3, dt.datetime(2024, 1, 1)), (8, 4, dt.datetime(2024, 3, 13, 12)), (9, 5, dt.datetime(2023, 5, 5))]

@@ -116,3 +116,17 @@ def test_enforce_foreign_keys(spark):
                                  names={"item_id": "item", "unit_id": "unit", "location_id": "location"})
     assert [(r.accepted, r.violations) for r in got.collect()] == [(True, []), (False, ["item", "location"]), (True, [])]
     assert "violations" in got.columns and not any(c.startswith("__") for c in got.columns)
+
+
+def test_entry_rules_of_other_tables(spark):
+    import datetime as dt
+    orders = spark.createDataFrame([(1, None, None), (2, 5, dt.datetime(2024, 1, 1))],
+                                   "order_id long, supplier_id long, date_due timestamp_ntz")
+    got = [r.failed for r in I.validate_rows(orders, I.entry_rules("purchase_orders")).collect()]
+    assert got == [["supplier", "due_date"], []]
+    units = spark.createDataFrame([(1, "Pot", " "), (2, "Flat", '4"')], "unit_id long, unit_type string, unit_size string")
+    assert [r.accepted for r in I.validate_rows(units, I.entry_rules("pack_units")).collect()] == [False, True]
+    alloc = spark.createDataFrame([(1, 0), (2, None), (3, 4)], "order_item_destination_id long, count long")
+    assert [r.accepted for r in I.validate_rows(alloc, I.entry_rules("line_allocations")).collect()] == [False, False, True]
+    prices = spark.createDataFrame([(1, -1.0), (2, 2.5)], "price_id long, unit_price double")
+    assert [r.accepted for r in I.validate_rows(prices, I.price_rules()).collect()] == [False, True]
