@@ -22,7 +22,7 @@ from plantledger.schema import SCHEMAS
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "mode": "PERMISSIVE"}
+               "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
 
 
 def text_schema(n: int) -> T.StructType:
