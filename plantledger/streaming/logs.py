@@ -115,8 +115,8 @@ def follow_activity(stream: DataFrame, ts: str, key: str, out: str, checkpoint:
             touched = rows.select("month", "day").distinct()
             months = touched.select("month").distinct()
             stored = (spark.read.parquet(entries_path)
-                      .join(bounded_lookup(months, max_rows=TOUCHED_MAX_ROWS), "month", "left_semi")
-                      .join(bounded_lookup(touched, max_rows=TOUCHED_MAX_ROWS), ["month", "day"], "left_semi"))
+                      .join(bounded_lookup(months, touched, TOUCHED_MAX_ROWS), "month", "left_semi")
+                      .join(bounded_lookup(touched, touched, TOUCHED_MAX_ROWS), ["month", "day"], "left_semi"))
             (count_days(stored).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}"))
         finally:
