@@ -23,9 +23,18 @@ from plantledger.sources.tables import read_tables
 PRICE_STRUCT = "array<struct<unit_type:string,unit_size:string,unit_price:double,year:string>>"
 
 
-def label_price_list(db: Tables, prices: DataFrame | None = None) -> DataFrame:
-    """Per catalogue item: label attributes and all its priced rows with unit and year, by price key."""
+def label_price_list(db: Tables, prices: DataFrame | None = None, only_items: DataFrame | None = None) -> DataFrame:
+    """Per catalogue item: label attributes and all its priced rows with unit and year, by price key.
+
+    ``only_items`` (a frame with ``item_id``) restricts the list to those
+    items before any price is grouped, as label orders need only theirs.
+    """
     pr = (prices if prices is not None else typed_prices(db["price_list"])).where(F.col("unit_price").isNotNull())
+    items = db["plant_catalog"]
+    if only_items is not None:
+        wanted = only_items.select("item_id").distinct()
+        pr = pr.join(wanted, "item_id", "left_semi")
+        items = items.join(wanted, "item_id", "left_semi")
     units = lookup(db, "pack_units", "unit_id", "unit_type", "unit_size", rename={"unit_id": "u_unit_id"})
     per_item = (pr.join(units, F.col("unit_id") == F.col("u_unit_id"), "left")
                 .groupBy(F.col("item_id").alias("p_item_id"))
@@ -34,7 +43,6 @@ def label_price_list(db: Tables, prices: DataFrame | None = None) -> DataFrame:
                     lambda p: F.struct(p["unit_type"].alias("unit_type"), p["unit_size"].alias("unit_size"),
                                        p["unit_price"].alias("unit_price"), p["year"].alias("year"))).alias("prices")))
     types = lookup(db, "plant_types", "type_id", "type", rename={"type_id": "t_type_id"})
-    items = db["plant_catalog"]
     return (items.join(types, F.col("type_id") == F.col("t_type_id"), "left")
             .join(per_item, F.col("item_id") == F.col("p_item_id"), "left")
             .select("item_id", "item", "variety", "color", "type", "sun_conditions", "label_description",
