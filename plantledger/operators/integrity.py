@@ -28,12 +28,13 @@ def _parent_keys(parent: DataFrame, key: str, tag: str) -> DataFrame:
         .withColumn(tag, F.lit(True))
 
 
-def _mark_orphans(child: DataFrame, edges: Sequence[Edge], parents: Tables) -> tuple[DataFrame, list[Column]]:
+def _mark_orphans(child: DataFrame, edges: Sequence[Edge], parents: Tables,
+                  tag_prefix: str = "__m") -> tuple[DataFrame, list[Column]]:
     """Left-join each edge's parent keys; return the joined frame and one orphan flag per edge."""
     df = child
     flags = []
     for i, e in enumerate(edges):
-        tag = f"__m{i}"
+        tag = f"{tag_prefix}{i}"
         keys = _parent_keys(parents[e.parent], e.parent_key, tag)
         if e.parent in LOOKUPS:
             keys = bounded_lookup(keys, parents[e.parent], LOOKUP_MAX_ROWS)
@@ -49,22 +50,32 @@ def _edges_by_child(edges: Sequence[Edge]) -> dict[str, list[Edge]]:
     return out
 
 
-def orphan_audit(db: Tables, edges: Sequence[Edge] = EDGES, parents: Tables | None = None) -> DataFrame:
+def orphan_audit(db: Tables, edges: Sequence[Edge] = EDGES, parents: Tables | None = None,
+                 also_against: Tables | None = None) -> DataFrame:
     """Per edge: child rows whose non-NULL key has no parent row (repeated rows each counted).
 
     ``parents`` optionally supplies other versions of the parent tables
-    (for example repaired ones) to check ``db``'s children against.
+    (for example repaired ones) to check ``db``'s children against.  With
+    ``also_against``, a second count ``orphans_also`` checks the same child
+    rows against those parents in the same scan.
     """
     parents = parents or db
     parts = []
     for child, es in _edges_by_child(edges).items():
         cols = sorted({e.column for e in es})
         marked, flags = _mark_orphans(db[child].select(*cols), es, parents)
-        counts = marked.agg(*[F.count_if(f).alias(f"__c{i}") for i, f in enumerate(flags)])
-        rows = F.explode(F.array(*[
-            F.struct(F.lit(e.child).alias("child_table"), F.lit(e.column).alias("child_column"),
-                     F.lit(e.parent).alias("parent_table"), F.col(f"__c{i}").alias("orphans"))
-            for i, e in enumerate(es)]))
+        aggs = [F.count_if(f).alias(f"__c{i}") for i, f in enumerate(flags)]
+        if also_against is not None:
+            marked, more = _mark_orphans(marked, es, also_against, tag_prefix="__n")
+            aggs += [F.count_if(f).alias(f"__d{i}") for i, f in enumerate(more)]
+        counts = marked.agg(*aggs)
+
+        def fields(i: int, e: Edge) -> list[Column]:
+            out = [F.lit(e.child).alias("child_table"), F.lit(e.column).alias("child_column"),
+                   F.lit(e.parent).alias("parent_table"), F.col(f"__c{i}").alias("orphans")]
+            return out + ([F.col(f"__d{i}").alias("orphans_also")] if also_against is not None else [])
+
+        rows = F.explode(F.array(*[F.struct(*fields(i, e)) for i, e in enumerate(es)]))
         parts.append(counts.select(rows.alias("r")).select("r.*"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -127,16 +138,16 @@ def repair_and_verify(db: Tables, edges: Sequence[Edge] = EDGES, save=None) -> t
     original child rows that are orphans against the repaired parents (so an
     allocation of a dropped line is dropped too).
     """
-    before = orphan_audit(db, edges)
     repaired = repair(db, edges, save)
-    changed = orphan_audit(db, edges, parents=repaired)
+    # One scan of each original child counts its orphans against the original and the repaired parents.
+    before = orphan_audit(db, edges, also_against=repaired)
     after = orphan_audit(repaired, edges)
     k = ["child_table", "child_column"]
     action = before.sparkSession.createDataFrame(
         [(e.child, e.column, e.action) for e in edges], "child_table string, child_column string, action string")
     report = (action
-              .join(before.select(*k, F.col("orphans").alias("orphans_before")), k)
-              .join(changed.select(*k, F.col("orphans").alias("rows_changed")), k)
+              .join(before.select(*k, F.col("orphans").alias("orphans_before"),
+                                  F.col("orphans_also").alias("rows_changed")), k)
               .join(after.select(*k, F.col("orphans").alias("orphans_after")), k)
               .select("child_table", "child_column", "action", "orphans_before", "rows_changed", "orphans_after"))
     return repaired, report
