@@ -52,13 +52,17 @@ def inventory_browse(db: Tables, search: str | None = "blue", types: Sequence[st
 
 
 def inventory_kpis(db: Tables) -> DataFrame:
-    """Counts, distinct catalogue items and counts whose item is active (repeated rows once)."""
-    counts = db["stock_counts"].distinct()
+    """Counts, distinct catalogue items and counts whose item is active (repeated rows once).
+
+    Rows that share a count key are copies, so distinct rows are counted as
+    distinct keys: only the key and item columns are read and shuffled.
+    """
+    counts = db["stock_counts"].select("inventory_id", "item_id")
     cat = lookup(db, "plant_catalog", "item_id", "inactive", prefix="c_")
     j = counts.join(cat, F.col("item_id") == F.col("c_item_id"), "left")
-    return j.agg(F.count(F.lit(1)).alias("count_rows"),
+    return j.agg(F.countDistinct("inventory_id").alias("count_rows"),
                  F.countDistinct("c_item_id").alias("distinct_items"),
-                 F.count_if(F.col("c_inactive") == F.lit(False)).alias("active_rows"))
+                 F.countDistinct(F.when(F.col("c_inactive") == F.lit(False), F.col("inventory_id"))).alias("active_rows"))
 
 
 def plantings_browse(db: Tables, search: str | None = "", types: Sequence[str] | None = None,
