@@ -7,7 +7,7 @@ Permission levels are ``employee`` (1), ``admin`` (2) and ``superadmin``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions.columns import strip_whitespace
@@ -50,13 +50,13 @@ def register_accounts(users: DataFrame, requests: DataFrame, as_of: Column) -> t
     """
     r = requests.withColumn("email", normalize_email(F.col("email")))
     existing = users.select(normalize_email(F.col("email")).alias("__known")).distinct()
-    w = Window.partitionBy("email").orderBy("request_id")
-    r = r.withColumn("__rank", F.row_number().over(w))
+    first = r.groupBy(F.col("email").alias("__e")).agg(F.min("request_id").alias("__first"))
+    r = r.join(first, r["email"].eqNullSafe(F.col("__e")), "left")
     r = r.join(existing, F.col("email") == F.col("__known"), "left")
     level_ok = F.coalesce(F.col("self_registered"), F.lit(False)) | F.lower(F.col("permission_level")).isin(list(LEVELS))
     outcome = (F.when(F.col("email").isNull() | (F.col("email") == ""), F.lit("blank_email"))
                .when(F.col("__known").isNotNull(), F.lit("exists"))
-               .when(F.col("__rank") > 1, F.lit("duplicate_in_batch"))
+               .when(F.col("request_id") != F.col("__first"), F.lit("duplicate_in_batch"))
                .when(~level_ok, F.lit("unknown_level"))
                .otherwise(F.lit("registered")))
     r = r.withColumn("outcome", outcome)

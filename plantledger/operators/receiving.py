@@ -6,11 +6,11 @@ a batch of thousands of orders costs the same few shuffles as one order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions import columns as X
-from plantledger.operators.relational import assign_ids, encode_names, new_pairs
+from plantledger.operators.relational import assign_ids, encode_names, new_pairs, number_rows
 
 
 def receive_orders(orders: DataFrame, lines: DataFrame, receipts: DataFrame, as_of: Column,
@@ -112,9 +112,9 @@ def assign_destinations(lines: DataFrame, allocations: DataFrame, requests: Data
     lines whose split gave nothing to write.
     """
     fresh = new_pairs(requests, allocations, ["order_item_id", "location_id"])
-    w = Window.partitionBy("order_item_id")
-    fresh = (fresh.withColumn("__n", F.count(F.lit(1)).over(w))
-             .withColumn("__i", (F.row_number().over(w.orderBy("position", "location_id")) - 1)))
+    per_line = fresh.groupBy("order_item_id").agg(F.count(F.lit(1)).alias("__n"))
+    fresh = (number_rows(fresh, ["position", "location_id"], "__i", start=0, group=["order_item_id"])
+             .join(per_line, "order_item_id"))
     qty = lines.select("order_item_id", F.greatest(X.leading_count("number_of_units"), F.lit(0)).alias("__t"))
     first_unit = (allocations.join(fresh.select("order_item_id"), "order_item_id", "left_semi")
                   .groupBy("order_item_id")

@@ -209,23 +209,31 @@ def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str, start: int = 1,
-                buckets: int = 64) -> DataFrame:
-    """Add ``out``: consecutive numbers from ``start`` following ``order_by``.
-
-    A global ``row_number`` would pull every row into one task, so rows are
-    range-partitioned on the ordering, numbered within each partition, and
-    shifted by the count of rows in earlier partitions (a small aggregate of
-    at most ``buckets`` rows, broadcast back).
+                buckets: int = 64, group: Sequence[str] = ()) -> DataFrame:
+    """Add ``out``: consecutive numbers from ``start`` following ``order_by`` (within each ``group``).
+
+    A ``row_number`` over a whole table, or over one large group, would pull
+    all its rows into one task.  Instead rows are range-partitioned on
+    (group, ordering), numbered within each partition, and shifted by the
+    number of rows of the same group in earlier partitions.  Those offsets
+    come from a small aggregate of at most ``buckets`` rows per group.
     """
-    ranged = df.repartitionByRange(buckets, *order_by).withColumn("__part", F.spark_partition_id())
-    numbered = ranged.withColumn("__rn", F.row_number().over(Window.partitionBy("__part").orderBy(*order_by)))
-    sizes = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.withColumn(
-        "__off", F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0))).select("__part", "__off")
-    return (numbered.join(F.broadcast(offsets), "__part")
+    groups = list(group)
+    ranged = df.repartitionByRange(buckets, *groups, *order_by).withColumn("__part", F.spark_partition_id())
+    numbered = ranged.withColumn(
+        "__rn", F.row_number().over(Window.partitionBy("__part", *groups).orderBy(*order_by)))
+    sizes = numbered.groupBy("__part", *groups).agg(F.count(F.lit(1)).alias("__n"))
+    before = (Window.partitionBy(*groups) if groups else Window).orderBy("__part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col("__part").alias("__o_part"), *[F.col(g).alias(f"__o_{g}") for g in groups],
+                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    if not groups:
+        # At most ``buckets`` rows: one per range partition.
+        offsets = F.broadcast(offsets)
+    cond = [F.col("__part") == F.col("__o_part")] + [F.col(g).eqNullSafe(F.col(f"__o_{g}")) for g in groups]
+    return (numbered.join(offsets, cond, "inner")
             .withColumn(out, (F.lit(int(start) - 1) + F.col("__off") + F.col("__rn")).cast("bigint"))
-            .drop("__part", "__rn", "__off"))
+            .drop("__part", "__rn", "__off", "__o_part", *[f"__o_{g}" for g in groups]))
 
 
 def assign_ids(new: DataFrame, existing: DataFrame, key: str, order_by: Sequence[Column | str],

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.functions import columns as X
@@ -83,8 +83,7 @@ def merge_label_requests(requests: DataFrame, catalog: DataFrame) -> tuple[DataF
     accepted = checked.where(F.col("reason").isNull())
     merged = accepted.groupBy("label_order_id", "item_id").agg(
         F.sum("quantity").cast("bigint").alias("label_count"), F.min("sequence").alias("__first"))
-    w = Window.partitionBy("label_order_id").orderBy("__first", "item_id")
-    merged = merged.withColumn("position", F.row_number().over(w).cast("bigint")).drop("__first")
+    merged = R.number_rows(merged, ["__first", "item_id"], "position", group=["label_order_id"]).drop("__first")
     return merged, refused
 
 

@@ -114,3 +114,18 @@ def test_table_browse_presets(spark):
     assert [r.inventory_id for r in got.collect()] == [1]
     items = table_browse(db, "items", search="sal")
     assert [r.item_id for r in items.collect()] == [10]
+
+
+def test_number_rows_within_groups_with_a_hot_group(spark):
+    # One group holds most rows and one group key is NULL.
+    rows = [(1, i) for i in range(300)] + [(2, i) for i in range(5)] + [(None, i) for i in range(3)]
+    df = spark.createDataFrame(rows, "g long, v long").repartition(7)
+    got = R.number_rows(df, [F.col("v").desc()], "n", buckets=9, group=["g"]).collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.g, []).append((r.n, r.v))
+    for g, pairs in by_group.items():
+        pairs.sort()
+        assert [n for n, _ in pairs] == list(range(1, len(pairs) + 1))
+        assert [v for _, v in pairs] == sorted((v for _, v in pairs), reverse=True)
+    assert len(by_group[1]) == 300
