@@ -2,7 +2,7 @@
 
 Each view is a lazy DataFrame over a mapping ``db`` of table name to
 DataFrame.  Every join is LEFT, so a fact row survives a missing dimension
-row; dimension keys that the contracts take from the dimension are NULL then.
+row; dimension keys taken from the dimension row are NULL then.
 The small lookups (types, units, sites) are broadcast after a row count
 confirms they are small; the catalogue, suppliers, orders and allocations
 grow with the data and are left to the planner's size threshold and adaptive
