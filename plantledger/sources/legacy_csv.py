@@ -73,6 +73,19 @@ def read_legacy_csv(spark: SparkSession, path: str, table: str,
     return typed.drop("bad_values"), typed.select("bad_values")
 
 
+def legacy_issues(spark: SparkSession, path: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+    """Every non-empty field of a legacy export that failed to parse: the row's key text, column and raw value."""
+    schema = schema or SCHEMAS[table]
+    raw = spark.read.schema(text_schema(len(schema.fields))).options(**CSV_OPTIONS).csv(path)
+    failed = []
+    for i, f in enumerate(schema.fields):
+        r = F.col(f"_c{i}")
+        bad = X.empty_to_null(r).isNotNull() & parse_as(r, f.dataType).isNull()
+        failed.append(F.when(bad, F.struct(F.lit(f.name).alias("column"), r.alias("raw_value"))))
+    return (raw.select(F.col("_c0").alias("key_text"), F.explode(F.array_compact(F.array(*failed))).alias("i"))
+            .select("key_text", "i.column", "i.raw_value"))
+
+
 def export_csv(df: DataFrame, path: str, table: str | None = None, line_sep: str | None = None) -> None:
     """Write ``df`` as CSV with a header: declared columns first in order, extra columns after.
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from plantledger.schema import SCHEMAS
-from plantledger.sources.legacy_csv import export_csv, read_exported_csv, read_legacy_csv
+from plantledger.sources.legacy_csv import export_csv, legacy_issues, read_exported_csv, read_legacy_csv
 from plantledger.sources.price_sheet import load_price_sheet
 from plantledger.sources.store import restore_snapshot, same_rows, save_snapshot
 from plantledger.session import run_dir
@@ -38,6 +38,8 @@ def test_legacy_flags_and_dates(spark, tmp_path):
     got = {r.inventory_id: r.date_counted for r in rows.collect()}
     assert got == {5: dt.datetime(2024, 3, 5, 7, 5), 6: dt.datetime(1970, 1, 1), 7: None}
     assert issues.agg(F.sum("bad_values")).first()[0] == 1
+    detail = [tuple(r) for r in legacy_issues(spark, str(path), "stock_counts").collect()]
+    assert detail == [("7.0", "date_counted", "2/30/23")]
     flags = tmp_path / "items.csv"
     flags.write_text("h1,h2,h3\n1.0,1,Salvia\n2.0,0,Aster\n3.0,,Hosta\n")
     items, _ = read_legacy_csv(spark, str(flags), "plant_catalog")
