@@ -9,6 +9,7 @@ recovery after a lost executor cheap.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,24 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(db: Mapping[str, DataFrame], folder: str, threads: int = 4) -> dict[str, DataFrame]:
+    """Write each table to ``folder/<table>.parquet`` and read them back.
+
+    The tables are independent, so their jobs are submitted from a few
+    threads at once and small tables do not leave the cluster idle.
+    """
+    names = list(db)
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(names)))) as pool:
+        written = pool.map(lambda n: write_table(db[n], f"{folder}/{n}.parquet"), names)
+        return dict(zip(names, written))
+
+
 def save_tables(db: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each table to ``folder/<table>.parquet``; the folder must not exist yet."""
     spark = next(iter(db.values())).sparkSession
     if path_exists(spark, folder):
         raise FileExistsError(f"refusing to overwrite existing folder {folder}")
-    return {name: write_table(df, f"{folder}/{name}.parquet") for name, df in db.items()}
+    return write_tables(db, folder)
 
 
 def load_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
