@@ -107,16 +107,6 @@ def discards_view(db: Tables) -> DataFrame:
         F.col("u_unit_size").alias("unit_size"))
 
 
-ORDERS_VIEW_COLUMNS = (
-    "order_item_id", "item_id", "item_code", "unit", "unit_price", "number_of_units", "received",
-    "order_item_comments", "item", "variety", "color", "item_type_name", "order_item_destination_id",
-    "destination_count", "destination_unit_id", "destination_unit_type", "destination_unit_size",
-    "location_id", "location_name", "order_id", "date_placed", "date_due", "date_received",
-    "order_number", "tracking_number", "order_comments", "total_cost", "growing_season",
-    "supplier_id", "supplier", "supplier_type",
-)
-
-
 def orders_view(db: Tables, lines: DataFrame | None = None) -> DataFrame:
     """Order lines with item, type, allocations (site and unit), header and supplier.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plantledger.functions.columns import parse_key, parse_money
 from plantledger.operators.relational import first_row_per_key
+from plantledger.schema import PRICES_SCHEMA
 
 PRICE_COLUMNS = ("price_id", "item_id", "unit_id", "unit_price", "year")
 
@@ -69,5 +70,6 @@ def load_price_sheet(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def typed_prices(raw: DataFrame) -> DataFrame:
-    """Just the typed, de-duplicated prices of :func:`load_price_sheet`."""
-    return load_price_sheet(raw)[0]
+    """Just the typed, de-duplicated prices of :func:`load_price_sheet`, with the typed price schema."""
+    prices = load_price_sheet(raw)[0]
+    return prices.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PRICES_SCHEMA.fields])
