@@ -67,8 +67,10 @@ def orders_browse(db: Tables, as_of: str = ORDER_AS_OF, search: str | None = "fa
     headers = R.order_status_filter(headers, status, now)
     headers = R.date_range_filter(headers, "date_placed", start, end)
     headers = R.value_filter(headers, "growing_season", season)
+    if suppliers:
+        # Named suppliers become a key set on the headers, so only their orders' lines are counted.
+        headers = R.filter_by_dimension(headers, db["plant_suppliers"], "supplier_id", "supplier", list(suppliers))
     s = order_summary(db, headers)
-    s = R.value_filter(s, "supplier", suppliers)
     s = R.text_search(s, ["supplier", "order_number", "order_comments"], search)
     s = s.withColumn("status", X.order_status("date_received", "date_due", now))
     s = R.top_k(s, [F.col("date_placed").desc_nulls_last(), F.col("date_due").desc_nulls_last(),

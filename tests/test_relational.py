@@ -129,3 +129,15 @@ def test_number_rows_within_groups_with_a_hot_group(spark):
         assert [n for n, _ in pairs] == list(range(1, len(pairs) + 1))
         assert [v for _, v in pairs] == sorted((v for _, v in pairs), reverse=True)
     assert len(by_group[1]) == 300
+
+
+def test_orders_browse_supplier_filter(spark, small_dir):
+    from plantledger.plans.orders import orders_browse
+    from plantledger.sources.tables import read_tables
+    db = read_tables(spark, small_dir, ("purchase_orders", "po_lines", "plant_suppliers"))
+    names = [r.supplier for r in db["plant_suppliers"].where("supplier IS NOT NULL").limit(2).collect()]
+    got = orders_browse(db, search=None, suppliers=names, status=None, start=None, end=None, limit=1000)
+    rows = got.collect()
+    assert rows and all(r.supplier in names for r in rows)
+    everything = orders_browse(db, search=None, status=None, start=None, end=None, limit=100000)
+    assert len(rows) == everything.where(F.col("supplier").isin(names)).count()
