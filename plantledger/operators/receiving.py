@@ -118,12 +118,12 @@ def assign_destinations(lines: DataFrame, allocations: DataFrame, requests: Data
     qty = lines.select("order_item_id", F.greatest(X.leading_count("number_of_units"), F.lit(0)).alias("__t"))
     first_unit = (allocations.join(fresh.select("order_item_id"), "order_item_id", "left_semi")
                   .groupBy("order_item_id")
-                  .agg(F.min(F.struct("order_item_destination_id", "unit_id")).alias("__first")))
+                  .agg(F.min_by("unit_id", "order_item_destination_id").alias("__first_unit")))
     j = (fresh.join(qty, "order_item_id", "left").join(first_unit, "order_item_id", "left")
          .withColumn("__t", F.coalesce("__t", F.lit(1))))
     share = F.when(F.col("__n") == 1, F.greatest(F.col("__t"), F.lit(1))).otherwise(
         split_evenly(F.col("__t"), F.col("__n"), F.col("__i")))
-    unit = F.col("__first.unit_id")
+    unit = F.col("__first_unit")
     j = j.withColumn("count", share.cast("bigint")).withColumn(
         "unit_id", F.when(unit.isNotNull() & (unit != 0), unit).otherwise(F.lit(default_unit_id)).cast("bigint"))
     all_zero = (j.groupBy("order_item_id").agg(F.max("count").alias("__max"), F.first("__t").alias("quantity"),

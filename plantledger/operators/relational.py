@@ -198,6 +198,16 @@ def first_row_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequenc
     return picked.select(*[F.col(c) if c in keys else F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 
+def first_by_unique(df: DataFrame, key: str, unique_col: str) -> DataFrame:
+    """One row per ``key``: the row with the smallest ``unique_col`` (a column unique across rows).
+
+    The smallest value per key is a hash aggregation of two columns; the
+    rows are then picked with a semi join on that value.
+    """
+    firsts = df.groupBy(key).agg(F.min(unique_col).alias("__first"))
+    return df.join(firsts.select("__first"), F.col(unique_col) == F.col("__first"), "left_semi")
+
+
 def sort_recent(df: DataFrame, cols: Sequence[str], key: str) -> DataFrame:
     """Newest first: each of ``cols`` descending with NULLs last, ties broken by ``key``."""
     return df.orderBy(*[F.col(c).desc_nulls_last() for c in cols], F.col(key).asc())

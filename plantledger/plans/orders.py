@@ -107,9 +107,9 @@ def overdue_orders(db: Tables, as_of: str = ORDER_AS_OF) -> DataFrame:
 def overdue_by_supplier(db: Tables, as_of: str = ORDER_AS_OF) -> DataFrame:
     """Per supplier: overdue orders, their lines, exact header cost and the worst lateness."""
     o = overdue_orders(db, as_of)
-    return (o.groupBy("supplier_id")
-            .agg(F.max("supplier").alias("supplier"),
-                 F.count(F.lit(1)).alias("overdue_orders"),
+    # The name depends on the key, so grouping by both keeps a hash aggregation (no string buffers).
+    return (o.groupBy("supplier_id", "supplier")
+            .agg(F.count(F.lit(1)).alias("overdue_orders"),
                  F.sum("line_count").cast("bigint").alias("lines"),
                  money_sum("total_cost").alias("total_cost"),
                  F.max("days_late").alias("max_days_late")))
@@ -143,10 +143,10 @@ def first_allocation_site(db: Tables, lines: DataFrame, default: str = "?") -> D
     """Per line in ``lines``: the site name of its lowest-keyed allocation, ``default`` if none."""
     alloc = db["line_allocations"].join(lines.select("order_item_id"), "order_item_id", "left_semi")
     first = alloc.groupBy("order_item_id").agg(
-        F.min(F.struct("order_item_destination_id", "location_id")).alias("__first"))
+        F.min_by("location_id", "order_item_destination_id").alias("__first_loc"))
     sites = lookup(db, "grow_sites", "location_id", "location",
                    rename={"location_id": "__loc", "location": "__name"})
-    first = (first.join(sites, F.col("__first.location_id") == F.col("__loc"), "left")
+    first = (first.join(sites, F.col("__first_loc") == F.col("__loc"), "left")
              .select("order_item_id", F.col("__name").alias("__first_site")))
     return (lines.join(first, "order_item_id", "left")
             .withColumn("location_name", F.coalesce("__first_site", F.lit(default)))
@@ -249,7 +249,7 @@ def order_detail(db: Tables, order_id: int | None = None) -> DataFrame:
 
 def first_allocation_rows(db: Tables) -> DataFrame:
     """The orders view collapsed to one row per line, keeping its lowest allocation."""
-    first = R.first_row_per_key(db["line_allocations"], "order_item_id", ["order_item_destination_id"])
+    first = R.first_by_unique(db["line_allocations"], "order_item_id", "order_item_destination_id")
     v = orders_view({**db, "line_allocations": first})
     return v.select("order_item_id", "order_id", "order_item_destination_id", "location_id",
                     "destination_count")
