@@ -2,7 +2,8 @@
 
 The three logs are hand-entered.  Re-exported copies repeat a whole row
 under the same key, so reports that count entries either count distinct keys
-or drop repeated keys after their filters, when few rows are left.  Time
+or take distinct rows (a hash aggregation on the used columns), after their
+filters where they have any.  Time
 windows are given by an ``as_of`` instant instead of the wall clock.
 """
 
@@ -75,7 +76,7 @@ def plantings_browse(db: Tables, search: str | None = "", types: Sequence[str] |
     v = R.text_search(v, ["item", "variety", "color"], search)
     v = R.value_filter(v, "type", list(types) if types else None)
     v = R.value_filter(v, "planting_location", list(locations) if locations else None)
-    v = v.dropDuplicates(["planting_id"])
+    v = v.distinct()
     v = R.top_k(v, [F.col("date_planted").desc_nulls_last(), F.col("planting_id").desc()], limit)
     return v.select("planting_id", "date_planted", "item", "variety", "color", "type", "number_of_units",
                     "planting_location")
@@ -127,7 +128,7 @@ def activity_counts(db: Tables, as_of: str = LOG_AS_OF) -> DataFrame:
 
 def today_discards(db: Tables, as_of: str = LOG_AS_OF, limit: int = 20) -> DataFrame:
     """Today's discards (no upper bound) with item, variety and reason class, newest first."""
-    d = R.recent_filter(db["discard_log"], "date_pitched", X.ntz(as_of), 0).dropDuplicates(["pitch_id"])
+    d = R.recent_filter(db["discard_log"], "date_pitched", X.ntz(as_of), 0).distinct()
     cat = lookup(db, "plant_catalog", "item_id", "item", "variety", prefix="c_")
     d = R.top_k(d, [F.col("date_pitched").desc(), F.col("pitch_id").desc()], limit)
     return (d.join(cat, F.col("item_id") == F.col("c_item_id"), "left")
@@ -138,7 +139,7 @@ def today_discards(db: Tables, as_of: str = LOG_AS_OF, limit: int = 20) -> DataF
 
 def today_plantings(db: Tables, as_of: str = LOG_AS_OF, limit: int = 20) -> DataFrame:
     """Today's plantings (no upper bound) with item, variety and site, newest first."""
-    p = R.recent_filter(db["planting_log"], "date_planted", X.ntz(as_of), 0).dropDuplicates(["planting_id"])
+    p = R.recent_filter(db["planting_log"], "date_planted", X.ntz(as_of), 0).distinct()
     p = R.top_k(p, [F.col("date_planted").desc(), F.col("planting_id").desc()], limit)
     cat = lookup(db, "plant_catalog", "item_id", "item", "variety", prefix="c_")
     sites = lookup(db, "grow_sites", "location_id", "location", prefix="s_")
@@ -153,7 +154,7 @@ def discard_reason_classes(db: Tables) -> DataFrame:
     """Discards and discarded quantity per month and reason class (repeated keys once)."""
     d = (db["discard_log"].where(F.col("date_pitched").isNotNull())
          .select("pitch_id", "date_pitched", "number_of_units", "pitch_reason")
-         .dropDuplicates(["pitch_id"]))
+         .distinct())
     return (d.select(F.trunc(F.to_date("date_pitched"), "month").alias("month"),
                      X.discard_reason_class("pitch_reason").alias("reason_class"),
                      X.parse_quantity("number_of_units").alias("qty"))
@@ -181,8 +182,8 @@ def quantity_normalize(db: Tables) -> DataFrame:
         rows = (long.select(F.lit(table).alias("source_table"), "entry_id", "q.column_name", "q.raw")
                 .where(F.col("raw").isNotNull()))
         if table in REPEATING_KEY_TABLES:
-            # Re-exported copies repeat their key; each entry counts once.
-            rows = rows.dropDuplicates(["entry_id", "column_name"])
+            # Re-exported copies repeat their key with the same values; each entry counts once.
+            rows = rows.distinct()
         parts.append(rows)
     out = parts[0]
     for p in parts[1:]:
