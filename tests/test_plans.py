@@ -94,3 +94,21 @@ def test_window_check_flags_single_task_windows(spark):
     assert unpartitioned_windows(plan_text(df))
     ok = spark.range(10).withColumn("rn", F.row_number().over(Window.partitionBy(F.col("id") % 2).orderBy("id")))
     assert not unpartitioned_windows(plan_text(ok))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    def run():
+        return {
+            "weekly": sorted(tuple(r) for r in orders.run_weekly_timeline(spark, small_dir).collect()),
+            "activity": sorted(tuple(r) for r in field_logs.run_activity_counts(spark, small_dir).collect()),
+            "overdue": sorted(tuple(r) for r in orders.run_overdue_orders(spark, small_dir).collect()),
+        }
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        first = run()
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        assert run() == first
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
