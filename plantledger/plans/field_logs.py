@@ -159,7 +159,9 @@ def discard_reason_classes(db: Tables) -> DataFrame:
                      X.discard_reason_class("pitch_reason").alias("reason_class"),
                      X.parse_quantity("number_of_units").alias("qty"))
             .groupBy("month", "reason_class")
-            .agg(F.count(F.lit(1)).alias("discards"), F.sum("qty").alias("quantity")))
+            # Summed as exact decimals, so the total does not depend on the order rows arrive in.
+            .agg(F.count(F.lit(1)).alias("discards"),
+                 F.sum(F.col("qty").cast("decimal(38,10)")).cast("double").alias("quantity")))
 
 
 #: Quantity text columns per table: (table, key, columns).
@@ -379,7 +381,8 @@ DISCARD_REASON_CLASSES_SQL = f"""
 WITH d AS (SELECT DISTINCT pitch_id, date_pitched, number_of_units, pitch_reason FROM discard_log
            WHERE date_pitched IS NOT NULL)
 SELECT CAST(date_trunc('month', date_pitched) AS DATE) AS month, {REASON_CLASS_SQL} AS reason_class,
-       count(*) AS discards, sum(coalesce({quantity_sql('number_of_units')}, 0.0)) AS quantity
+       count(*) AS discards,
+       CAST(sum(CAST(coalesce({quantity_sql('number_of_units')}, 0.0) AS DECIMAL(38,10))) AS DOUBLE) AS quantity
 FROM d GROUP BY 1, 2
 """
 
