@@ -112,9 +112,7 @@ def assign_destinations(lines: DataFrame, allocations: DataFrame, requests: Data
     lines whose split gave nothing to write.
     """
     fresh = new_pairs(requests, allocations, ["order_item_id", "location_id"])
-    per_line = fresh.groupBy("order_item_id").agg(F.count(F.lit(1)).alias("__n"))
-    fresh = (number_rows(fresh, ["position", "location_id"], "__i", start=0, group=["order_item_id"])
-             .join(per_line, "order_item_id"))
+    fresh = number_rows(fresh, ["position", "location_id"], "__i", start=0, group=["order_item_id"], count_out="__n")
     qty = lines.select("order_item_id", F.greatest(X.leading_count("number_of_units"), F.lit(0)).alias("__t"))
     first_unit = (allocations.join(fresh.select("order_item_id"), "order_item_id", "left_semi")
                   .groupBy("order_item_id")

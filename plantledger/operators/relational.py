@@ -219,7 +219,7 @@ def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str, start: int = 1,
-                buckets: int = 64, group: Sequence[str] = ()) -> DataFrame:
+                buckets: int = 64, group: Sequence[str] = (), count_out: str | None = None) -> DataFrame:
     """Add ``out``: consecutive numbers from ``start`` following ``order_by`` (within each ``group``).
 
     A ``row_number`` over a whole table, or over one large group, would pull
@@ -227,6 +227,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str, start
     (group, ordering), numbered within each partition, and shifted by the
     number of rows of the same group in earlier partitions.  Those offsets
     come from a small aggregate of at most ``buckets`` rows per group.
+    ``count_out`` also adds the number of rows of the row's group.
     """
     groups = list(group)
     ranged = df.repartitionByRange(buckets, *groups, *order_by).withColumn("__part", F.spark_partition_id())
@@ -235,8 +236,10 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str, start
     sizes = numbered.groupBy("__part", *groups).agg(F.count(F.lit(1)).alias("__n"))
     before = (Window.partitionBy(*groups) if groups else Window).orderBy("__part").rowsBetween(
         Window.unboundedPreceding, -1)
+    totals = [F.sum("__n").over(Window.partitionBy(*groups) if groups else Window.partitionBy())
+              .alias(count_out)] if count_out else []
     offsets = sizes.select(F.col("__part").alias("__o_part"), *[F.col(g).alias(f"__o_{g}") for g in groups],
-                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+                           F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"), *totals)
     if not groups:
         # At most ``buckets`` rows: one per range partition.
         offsets = F.broadcast(offsets)
