@@ -9,10 +9,11 @@ from __future__ import annotations
 import weakref
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantledger.functions.columns import ntz
+from plantledger.session import shared_dir
 
 
 # --- lookups and joins ------------------------------------------------------------
@@ -218,8 +219,24 @@ def top_k(df: DataFrame, order_by: Sequence[Column | str], k: int) -> DataFrame:
     return df.orderBy(*order_by).limit(k)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's ``spark.sql.shuffle.partitions``, or the default parallelism if it is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", None)
+    try:
+        return max(int(value), 1)
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the context's checkpoints at the session's shared folder if they have no folder yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
 def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str, start: int = 1,
-                buckets: int = 64, group: Sequence[str] = (), count_out: str | None = None) -> DataFrame:
+                buckets: int | None = None, group: Sequence[str] = (), count_out: str | None = None) -> DataFrame:
     """Add ``out``: consecutive numbers from ``start`` following ``order_by`` (within each ``group``).
 
     A ``row_number`` over a whole table, or over one large group, would pull
@@ -227,10 +244,18 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str, start
     (group, ordering), numbered within each partition, and shifted by the
     number of rows of the same group in earlier partitions.  Those offsets
     come from a small aggregate of at most ``buckets`` rows per group.
+    ``buckets`` defaults to ``spark.sql.shuffle.partitions``, which is sized
+    for the data, so each numbering task holds one shuffle partition's share.
     ``count_out`` also adds the number of rows of the row's group.
     """
+    buckets = buckets or shuffle_partitions(df.sparkSession)
     groups = list(group)
-    ranged = df.repartitionByRange(buckets, *groups, *order_by).withColumn("__part", F.spark_partition_id())
+    # The range bounds are sampled from the input, so the partition of each row
+    # is fixed once in the shared checkpoint folder: the row numbers and the
+    # offsets below must both see the same partitions.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (df.repartitionByRange(buckets, *groups, *order_by)
+              .withColumn("__part", F.spark_partition_id()).checkpoint())
     numbered = ranged.withColumn(
         "__rn", F.row_number().over(Window.partitionBy("__part", *groups).orderBy(*order_by)))
     sizes = numbered.groupBy("__part", *groups).agg(F.count(F.lit(1)).alias("__n"))
@@ -241,7 +266,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str, start
     offsets = sizes.select(F.col("__part").alias("__o_part"), *[F.col(g).alias(f"__o_{g}") for g in groups],
                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"), *totals)
     if not groups:
-        # At most ``buckets`` rows: one per range partition.
+        # At most ``buckets`` rows of three numbers: one per range partition.
         offsets = F.broadcast(offsets)
     cond = [F.col("__part") == F.col("__o_part")] + [F.col(g).eqNullSafe(F.col(f"__o_{g}")) for g in groups]
     return (numbered.join(offsets, cond, "inner")
@@ -250,7 +275,7 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str, start
 
 
 def assign_ids(new: DataFrame, existing: DataFrame, key: str, order_by: Sequence[Column | str],
-               buckets: int = 64) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """Give ``new`` consecutive keys from ``max(existing key) + 1`` (1 for an empty table), by ``order_by``."""
     base = existing.agg(F.max(key)).first()[0] or 0
     return number_rows(new, order_by, key, int(base) + 1, buckets)

@@ -202,8 +202,7 @@ def filter_facets(db: Tables) -> DataFrame:
     out = None
     for name, values, descending in facets:
         v = values.where(F.col("value").isNotNull()).distinct()
-        ranked = R.number_rows(v, [F.col("value").desc() if descending else F.col("value").asc()], "rank",
-                               buckets=8)
+        ranked = R.number_rows(v, [F.col("value").desc() if descending else F.col("value").asc()], "rank")
         ranked = ranked.select(F.lit(name).alias("facet"), "value", "rank")
         out = ranked if out is None else out.unionByName(ranked)
     return out

@@ -66,6 +66,14 @@ def test_number_rows_is_dense_across_partitions(spark):
     assert all(r.n == r.v + 1 for r in got)
 
 
+def test_number_rows_spreads_over_the_shuffle_partitions(spark):
+    df = spark.range(0, 100).select((F.col("id") * 3 % 100).alias("v"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert R.shuffle_partitions(spark) == parts
+    numbered = R.number_rows(df, ["v"], "n")
+    assert sorted(r.n for r in numbered.collect()) == list(range(1, 101))
+
+
 def test_first_row_per_key(spark):
     df = spark.createDataFrame([(1, 30, "c"), (1, 10, "a"), (2, 20, "b"), (1, 20, "x")], "k long, o long, v string")
     got = sorted((r.k, r.v) for r in R.first_row_per_key(df, "k", ["o"]).collect())
@@ -141,3 +149,18 @@ def test_orders_browse_supplier_filter(spark, small_dir):
     assert rows and all(r.supplier in names for r in rows)
     everything = orders_browse(db, search=None, status=None, start=None, end=None, limit=100000)
     assert len(rows) == everything.where(F.col("supplier").isin(names)).count()
+
+
+def test_number_rows_after_a_shuffle_of_unordered_input(spark):
+    # Input arrives from a round-robin shuffle and a join, so its order within partitions varies between reads.
+    rows = [(g, p, p * 3 % 7) for g in range(300) for p in range(g % 5 + 1)]
+    df = (spark.createDataFrame(rows, "g long, position long, location_id long").repartition(5)
+          .join(spark.range(300).withColumnRenamed("id", "g"), "g"))
+    got = R.number_rows(df, ["position", "location_id"], "i", start=0, group=["g"], count_out="n").collect()
+    by_group = {}
+    for r in got:
+        by_group.setdefault(r.g, []).append((r.position, r.i, r.n))
+    for g, v in by_group.items():
+        v.sort()
+        assert [i for _, i, _ in v] == list(range(len(v)))
+        assert all(n == len(v) for _, _, n in v)
