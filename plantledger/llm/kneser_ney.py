@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,7 +34,7 @@ ORDER = 2
 #: Bytes of training text for each shard.
 SHARD_BYTES = 16 << 20
 #: Tokens that a task gathers before it passes on what it has counted.
-TASK_TOKENS = 4 << 20
+TASK_TOKENS = 2 << 20
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _CODE = (1 << 40) - 1
 START, END = 1, 2
@@ -115,19 +116,19 @@ def _split(kind: str, grams: np.ndarray, counts: np.ndarray, shard: np.ndarray)
 
 
 def _count_texts(texts: DataFrame, order: int, frequent: np.ndarray, shards: int) -> DataFrame:
-    def counted(codes: list[int]) -> pa.RecordBatch:
-        grams = np.lib.stride_tricks.sliding_window_view(np.array(codes, dtype=_U), order)
+    def counted(codes: array) -> pa.RecordBatch:
+        grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(codes, dtype=_U), order)
         grams, counts = _distinct(grams[grams[:, -1] != START], np.ones(int((grams[:, -1] != START).sum()), dtype=np.int64))
         return _batch(list(_split("gram", grams, counts, _shards(grams, frequent, shards))))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes: list[int] = []
+        codes = array("Q")
         for batch in batches:
             for text in batch.column(0):
-                codes += [START] * (order - 1) + token_codes(text.as_py())
+                codes.extend([START] * (order - 1) + token_codes(text.as_py()))
                 if len(codes) >= TASK_TOKENS:
                     yield counted(codes)
-                    codes = []
+                    codes = array("Q")
         if codes:
             yield counted(codes)
 
@@ -352,9 +353,9 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def scored(ids: list, codes: list[int], starts: list[int]) -> pa.RecordBatch:
+    def scored(ids: list, codes: array, starts: list[int]) -> pa.RecordBatch:
         model = shared.value
-        stream = np.array(codes, dtype=_U)
+        stream = np.frombuffer(codes, dtype=_U)
         grams = np.lib.stride_tricks.sliding_window_view(stream, model.order)
         own = grams[:, -1] != START
         at = np.cumsum(np.concatenate([[0], own]))[starts]
@@ -370,14 +371,14 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead = [START] * (shared.value.order - 1)
         for batch in batches:
-            ids, codes, starts = [], [], []
+            ids, codes, starts = [], array("Q"), []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids.append(doc)
                 starts.append(len(codes))
-                codes += lead + token_codes(text.as_py())
+                codes.extend(lead + token_codes(text.as_py()))
                 if len(codes) >= TASK_TOKENS // 4:
                     yield scored(ids, codes, starts)
-                    ids, codes, starts = [], [], []
+                    ids, codes, starts = [], array("Q"), []
             if ids:
                 yield scored(ids, codes, starts)
 
