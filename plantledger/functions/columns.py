@@ -45,8 +45,9 @@ def parse_flag(c: ColumnOrName) -> Column:
     return F.coalesce(F.lower(_c(c)).isin("true", "1"), F.lit(False))
 
 
-#: Whole numbers, optionally written with a zero fraction as exported floats do.
-KEY_TEXT = r"^\s*([0-9]+)(\.0*)?\s*$"
+#: Whole numbers, optionally written with the fraction ``.0`` as exported floats do.
+KEY_TEXT = r"^\s*([0-9]+)(\.0)?\s*$"
+INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(\.0)?\s*$"
 
 
 def parse_key(c: ColumnOrName) -> Column:
@@ -55,6 +56,12 @@ def parse_key(c: ColumnOrName) -> Column:
     return F.when(c.rlike(KEY_TEXT), F.regexp_extract(c, KEY_TEXT, 1).try_cast("bigint"))
 
 
+def parse_integer(c: ColumnOrName) -> Column:
+    """A whole number with an optional sign, written as ``-12`` or ``-12.0``; otherwise NULL."""
+    c = _c(c)
+    return F.when(c.rlike(INTEGER_TEXT), F.regexp_extract(c, INTEGER_TEXT, 1).try_cast("bigint"))
+
+
 def parse_money(c: ColumnOrName) -> Column:
     """A decimal amount after removing one leading ``$``; NULL when unreadable."""
     text = F.regexp_replace(F.trim(_c(c)), r"^\$", "")

@@ -41,8 +41,8 @@ def register_accounts(users: DataFrame, requests: DataFrame, as_of: Column) -> t
 
     ``requests`` has ``request_id, email, role, permission_level,
     self_registered``.  Emails are trimmed and lower-cased; blank ones, ones
-    already registered and repeats within the batch (after the first request)
-    are refused.  A self-registration is a pending ``employee``; an admin entry
+    already registered and repeats within the batch (after the first valid
+    request) are refused.  A self-registration is a pending ``employee``; an admin entry
     needs a known permission level and is active.
 
     Returns ``(new_users, outcomes)``; outcomes have ``request_id, email,
@@ -50,14 +50,16 @@ def register_accounts(users: DataFrame, requests: DataFrame, as_of: Column) -> t
     """
     r = requests.withColumn("email", normalize_email(F.col("email")))
     existing = users.select(normalize_email(F.col("email")).alias("__known")).distinct()
-    first = r.groupBy(F.col("email").alias("__e")).agg(F.min("request_id").alias("__first"))
-    r = r.join(first, r["email"].eqNullSafe(F.col("__e")), "left")
+    level_ok = F.coalesce(F.col("self_registered"), F.lit(False)) | F.coalesce(
+        F.lower(F.col("permission_level")).isin(list(LEVELS)), F.lit(False))
+    first = (r.where(level_ok & (F.col("email") != "")).groupBy(F.col("email").alias("__e"))
+             .agg(F.min("request_id").alias("__first")))
+    r = r.join(first, F.col("email") == F.col("__e"), "left")
     r = r.join(existing, F.col("email") == F.col("__known"), "left")
-    level_ok = F.coalesce(F.col("self_registered"), F.lit(False)) | F.lower(F.col("permission_level")).isin(list(LEVELS))
     outcome = (F.when(F.col("email").isNull() | (F.col("email") == ""), F.lit("blank_email"))
                .when(F.col("__known").isNotNull(), F.lit("exists"))
-               .when(F.col("request_id") != F.col("__first"), F.lit("duplicate_in_batch"))
                .when(~level_ok, F.lit("unknown_level"))
+               .when(F.col("request_id") != F.col("__first"), F.lit("duplicate_in_batch"))
                .otherwise(F.lit("registered")))
     r = r.withColumn("outcome", outcome)
     ok = r.where(F.col("outcome") == "registered")

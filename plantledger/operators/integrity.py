@@ -16,16 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantledger.functions import columns as X
-from plantledger.schema import EDGES, LOOKUP_MAX_ROWS, LOOKUPS, Edge, key_of
+from plantledger.schema import EDGES, LOOKUP_MAX_ROWS, LOOKUPS, REPEATING_KEY_TABLES, SCHEMAS, Edge, key_of
 from plantledger.operators.relational import bounded_lookup
 
 Tables = Mapping[str, DataFrame]
 
 
-def _parent_keys(parent: DataFrame, key: str, tag: str) -> DataFrame:
-    """Distinct non-NULL keys of a parent, with a marker column ``tag`` that is true on match."""
-    return parent.select(F.col(key).alias(f"{tag}_k")).where(F.col(f"{tag}_k").isNotNull()).distinct() \
-        .withColumn(tag, F.lit(True))
+def _parent_keys(parent: DataFrame, edge: Edge, tag: str) -> DataFrame:
+    """The non-NULL keys of a parent, each once, with a marker column ``tag`` that is true on match.
+
+    Keys that the schema declares unique aren't aggregated, which leaves adaptive
+    execution free to split the join at a key that many child rows share.
+    """
+    keys = parent.select(F.col(edge.parent_key).alias(f"{tag}_k")).where(F.col(f"{tag}_k").isNotNull())
+    unique = edge.parent in SCHEMAS and edge.parent not in REPEATING_KEY_TABLES and edge.parent_key == key_of(edge.parent)
+    if not unique:
+        keys = keys.distinct()
+    return keys.withColumn(tag, F.lit(True))
 
 
 def _mark_orphans(child: DataFrame, edges: Sequence[Edge], parents: Tables,
@@ -35,7 +42,7 @@ def _mark_orphans(child: DataFrame, edges: Sequence[Edge], parents: Tables,
     flags = []
     for i, e in enumerate(edges):
         tag = f"{tag_prefix}{i}"
-        keys = _parent_keys(parents[e.parent], e.parent_key, tag)
+        keys = _parent_keys(parents[e.parent], e, tag)
         if e.parent in LOOKUPS:
             keys = bounded_lookup(keys, parents[e.parent], LOOKUP_MAX_ROWS)
         df = df.join(keys, F.col(e.column) == F.col(f"{tag}_k"), "left").drop(f"{tag}_k")
@@ -57,7 +64,8 @@ def orphan_audit(db: Tables, edges: Sequence[Edge] = EDGES, parents: Tables | No
     ``parents`` optionally supplies other versions of the parent tables
     (for example repaired ones) to check ``db``'s children against.  With
     ``also_against``, a second count ``orphans_also`` checks the same child
-    rows against those parents in the same scan.
+    rows against those parents in the same scan; rows that another edge drops
+    don't count on an edge that remaps.
     """
     parents = parents or db
     parts = []
@@ -67,7 +75,9 @@ def orphan_audit(db: Tables, edges: Sequence[Edge] = EDGES, parents: Tables | No
         aggs = [F.count_if(f).alias(f"__c{i}") for i, f in enumerate(flags)]
         if also_against is not None:
             marked, more = _mark_orphans(marked, es, also_against, tag_prefix="__n")
-            aggs += [F.count_if(f).alias(f"__d{i}") for i, f in enumerate(more)]
+            dropped = reduce(Column.__or__, [f for e, f in zip(es, more) if e.action == "drop"], F.lit(False))
+            aggs += [F.count_if(f if e.action == "drop" else f & ~dropped).alias(f"__d{i}")
+                     for i, (e, f) in enumerate(zip(es, more))]
         counts = marked.agg(*aggs)
 
         def fields(i: int, e: Edge) -> list[Column]:
@@ -136,7 +146,7 @@ def repair_and_verify(db: Tables, edges: Sequence[Edge] = EDGES, save=None) -> t
 
     ``rows_changed`` counts the rows each edge deleted or remapped: the
     original child rows that are orphans against the repaired parents (so an
-    allocation of a dropped line is dropped too).
+    allocation of a dropped line is dropped too), a dropped row only where it was dropped.
     """
     repaired = repair(db, edges, save)
     # One scan of each original child counts its orphans against the original and the repaired parents.

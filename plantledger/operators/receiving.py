@@ -6,22 +6,47 @@ a batch of thousands of orders costs the same few shuffles as one order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantledger.functions import columns as X
-from plantledger.operators.relational import assign_ids, encode_names, new_pairs, number_rows
+from plantledger.operators.relational import assign_ids, encode_names, new_pairs
 
 
-def receive_orders(orders: DataFrame, lines: DataFrame, receipts: DataFrame, as_of: Column,
-                   line_receipts: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def receive_lines(orders: DataFrame, lines: DataFrame, receipts: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame]:
+    """Receive single lines of pending orders, leaving the orders open.
+
+    ``receipts`` has ``receipt_id, order_item_id, received, note`` and applies in
+    the order of ``receipt_id``.  The last ``received`` that isn't NULL becomes
+    the line's flag (false unticks it), and every note with text is appended,
+    dated ``as_of``, to the line's comments.  Receipts of unknown lines and of
+    lines whose order is missing or received change nothing.
+
+    Returns ``(new_lines, received)``; ``received`` has ``order_item_id, order_id,
+    received, order_comments`` of each line with a receipt that applied.
+    """
+    pending = orders.where(F.col("date_received").isNull()).select("order_id")
+    open_lines = lines.join(pending, "order_id", "left_semi").select("order_item_id")
+    note = F.struct("receipt_id", "note")
+    merged = (receipts.join(open_lines, "order_item_id", "left_semi").groupBy(F.col("order_item_id").alias("__lid"))
+              .agg(F.max_by("received", F.when(F.col("received").isNotNull(), F.col("receipt_id"))).alias("__flag"),
+                   F.array_sort(F.collect_list(F.when(F.col("note") != "", note))).alias("__notes")))
+    j = lines.join(merged, F.col("order_item_id") == F.col("__lid"), "left")
+    comments = F.when(F.size("__notes") > 0, F.aggregate(
+        "__notes", F.coalesce("order_comments", F.lit("")), lambda text, n: X.append_dated_note(text, n["note"], as_of))) \
+        .otherwise(F.col("order_comments"))
+    changed = {"received": F.coalesce("__flag", "received"), "order_comments": comments}
+    j = j.select("__lid", *[changed.get(c, F.col(c)).alias(c) for c in lines.columns])
+    received = j.where(F.col("__lid").isNotNull()).select("order_item_id", "order_id", "received", "order_comments")
+    return j.select(*lines.columns), received
+
+
+def receive_orders(orders: DataFrame, lines: DataFrame, receipts: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Receive pending orders.
 
     ``receipts`` has ``order_id`` and ``note``: "receive all" for that order,
     which dates the header at ``as_of``, appends a dated note to the header's
-    comments and ticks every line.  ``line_receipts`` (``order_item_id``,
-    ``note``) tick single lines and append the note to the line's comments
-    without dating the header.  Orders already received are left untouched.
+    comments and ticks every line.  Orders already received are left untouched.
 
     Returns ``(new_orders, new_lines, received)``; ``received`` has one row per
     received order with ``order_id, date_received, order_comments,
@@ -40,20 +65,10 @@ def receive_orders(orders: DataFrame, lines: DataFrame, receipts: DataFrame, as_
 
     lj = lines.join(rec.select("__rid"), F.col("order_id") == F.col("__rid"), "left")
     tick_all = F.col("__rid").isNotNull()
-    if line_receipts is not None:
-        lr = line_receipts.select(F.col("order_item_id").alias("__lid"), F.col("note").alias("__lnote"))
-        lj = lj.join(lr, F.col("order_item_id") == F.col("__lid"), "left")
-        tick_one = F.col("__lid").isNotNull()
-        note = F.when(tick_one, X.append_dated_note(F.col("order_comments"), F.col("__lnote"), as_of)) \
-            .otherwise(F.col("order_comments"))
-    else:
-        tick_one = F.lit(False)
-        note = F.col("order_comments")
-    tick = tick_all | tick_one
     lj = lj.withColumn("__was", F.col("received"))
     new_lines = lj.select(*[
-        (F.when(tick, F.lit(True)).otherwise(F.col(c)) if c == "received"
-         else note if c == "order_comments" else F.col(c)).alias(c) for c in lines.columns])
+        (F.when(tick_all, F.lit(True)).otherwise(F.col(c)) if c == "received" else F.col(c)).alias(c)
+        for c in lines.columns])
 
     ticked = (lj.where(tick_all & ~F.coalesce(F.col("__was"), F.lit(False)))
               .groupBy(F.col("__rid").alias("order_id")).agg(F.count(F.lit(1)).alias("lines_ticked")))
@@ -112,7 +127,9 @@ def assign_destinations(lines: DataFrame, allocations: DataFrame, requests: Data
     lines whose split gave nothing to write.
     """
     fresh = new_pairs(requests, allocations, ["order_item_id", "location_id"])
-    fresh = number_rows(fresh, ["position", "location_id"], "__i", start=0, group=["order_item_id"], count_out="__n")
+    line = Window.partitionBy("order_item_id")  # a line is asked for at a few sites at most
+    fresh = (fresh.withColumn("__i", F.row_number().over(line.orderBy("position", "location_id")) - 1)
+             .withColumn("__n", F.count(F.lit(1)).over(line)))
     qty = lines.select("order_item_id", F.greatest(X.leading_count("number_of_units"), F.lit(0)).alias("__t"))
     first_unit = (allocations.join(fresh.select("order_item_id"), "order_item_id", "left_semi")
                   .groupBy("order_item_id")

@@ -25,13 +25,12 @@ def within_rows(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows.
 
     At most ``max_rows + 1`` rows are counted (every task stops after that
-    many), and the answer is remembered for the DataFrame.
+    many), and the answer is remembered for the DataFrame and the bound.
     """
-    known = _ROW_BOUNDS.get(df)
-    if known is None:
-        known = df.limit(max_rows + 1).count() <= max_rows
-        _ROW_BOUNDS[df] = known
-    return known
+    known = _ROW_BOUNDS.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
 
 
 def bounded_lookup(df: DataFrame, source: DataFrame | None = None, max_rows: int = 10_000) -> DataFrame:
@@ -87,9 +86,11 @@ def encode_names(requests: DataFrame, name_col: str, dim: DataFrame, dim_name: s
     shared by many keys cannot fan out the requests.
     """
     pick = F.max if keep == "last" else F.min
+    ensure_checkpoint_dir(dim.sparkSession)
+    # The names are stored before the join, which can then be split at a name that many requests share.
     resolved = (dim.where(F.col(dim_name).isNotNull())
                 .groupBy(F.col(dim_name).alias("__name"))
-                .agg(pick(dim_key).alias("__key"), F.count(F.lit(1)).alias("__n")))
+                .agg(pick(dim_key).alias("__key"), F.count(F.lit(1)).alias("__n"))).checkpoint()
     return (requests.join(resolved, requests[name_col] == resolved["__name"], "left")
             .withColumn(dim_key, F.col("__key"))
             .withColumn("key_count", F.coalesce(F.col("__n"), F.lit(0)).cast("bigint"))
@@ -254,10 +255,14 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str, start
     # is fixed once in the shared checkpoint folder: the row numbers and the
     # offsets below must both see the same partitions.
     ensure_checkpoint_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(buckets, *groups, *order_by)
-              .withColumn("__part", F.spark_partition_id()).checkpoint())
-    numbered = ranged.withColumn(
-        "__rn", F.row_number().over(Window.partitionBy("__part", *groups).orderBy(*order_by)))
+    ranged = df.repartitionByRange(buckets, *groups, *order_by).withColumn("__part", F.spark_partition_id())
+    if groups:
+        numbered = ranged.checkpoint().withColumn(
+            "__rn", F.row_number().over(Window.partitionBy("__part", *groups).orderBy(*order_by)))
+    else:
+        # A sorted partition's rows carry ascending ids from its own start, so no second shuffle is needed.
+        numbered = ranged.sortWithinPartitions(*order_by).withColumn(
+            "__rn", F.monotonically_increasing_id() % F.lit(1 << 33) + 1).checkpoint()
     sizes = numbered.groupBy("__part", *groups).agg(F.count(F.lit(1)).alias("__n"))
     before = (Window.partitionBy(*groups) if groups else Window).orderBy("__part").rowsBetween(
         Window.unboundedPreceding, -1)

@@ -26,7 +26,8 @@ from plantledger.sources.tables import read_tables
 def dead_items_of_year(db: Tables, year: int = 2026) -> DataFrame:
     """Distinct items discarded in ``year`` with a reason of class ``dead``."""
     d = db["discard_log"]
-    return (d.where((F.year("date_pitched") == year) & (X.discard_reason_class("pitch_reason") == "dead")
+    return (d.where((F.col("date_pitched") >= X.ntz(f"{year}-01-01")) & (F.col("date_pitched") < X.ntz(f"{year + 1}-01-01"))
+                    & (X.discard_reason_class("pitch_reason") == "dead")
                     & F.col("item_id").isNotNull())
             .select("item_id").distinct())
 
@@ -44,7 +45,7 @@ def future_entry_keys(db: Tables, table: str, since: str = "2028-01-01 00:00:00"
 
 def dormant_suppliers(db: Tables, since: str = "2024-01-01 00:00:00") -> DataFrame:
     """Suppliers with no order placed on or after ``since`` (undated orders are not recent)."""
-    recent = db["purchase_orders"].where(F.col("date_placed") >= X.ntz(since)).select("supplier_id")
+    recent = db["purchase_orders"].where(F.col("date_placed") >= X.ntz(since)).select("supplier_id").distinct()
     return db["plant_suppliers"].select("supplier_id").join(recent, "supplier_id", "left_anti")
 
 
@@ -121,6 +122,16 @@ def run_delete_detach(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def run_receive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply receipts of single lines; write the new lines and return the changed ones."""
+    db = read_tables(spark, data_dir, ("purchase_orders", "po_lines"))
+    out = job_output(spark, "receive_lines")
+    lines, received = RC.receive_lines(db["purchase_orders"], db["po_lines"],
+                                    spark.read.parquet(f"{data_dir}/line_receipts.parquet"), X.ntz(ORDER_AS_OF))
+    lines.write.parquet(f"{out}/po_lines.parquet")
+    return write_table(received, f"{out}/received.parquet")
+
+
 def run_set_order_received(spark: SparkSession, data_dir: str) -> DataFrame:
     db = read_tables(spark, data_dir, ("purchase_orders", "po_lines"))
     out = job_output(spark, "set_order_received")

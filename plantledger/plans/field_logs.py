@@ -46,10 +46,10 @@ def inventory_browse(db: Tables, search: str | None = "blue", types: Sequence[st
         v = R.flag_filter(v, "inactive", True)
     elif status == "should_stock":
         v = R.flag_filter(v, "should_stock", True)
-    v = v.distinct()
-    v = R.top_k(v, [F.col("date_counted").desc_nulls_last(), F.col("inventory_id").asc()], limit)
-    return v.select("inventory_id", "date_counted", "item", "variety", "color", "type", "unit_type",
-                    "unit_size", "number_of_units", "location")
+    # Only the page's columns are compared to remove re-exported copies.
+    v = v.select("inventory_id", "date_counted", "item", "variety", "color", "type", "unit_type",
+                 "unit_size", "number_of_units", "location").distinct()
+    return R.top_k(v, [F.col("date_counted").desc_nulls_last(), F.col("inventory_id").asc()], limit)
 
 
 def inventory_kpis(db: Tables) -> DataFrame:
@@ -76,10 +76,9 @@ def plantings_browse(db: Tables, search: str | None = "", types: Sequence[str] |
     v = R.text_search(v, ["item", "variety", "color"], search)
     v = R.value_filter(v, "type", list(types) if types else None)
     v = R.value_filter(v, "planting_location", list(locations) if locations else None)
-    v = v.distinct()
-    v = R.top_k(v, [F.col("date_planted").desc_nulls_last(), F.col("planting_id").desc()], limit)
-    return v.select("planting_id", "date_planted", "item", "variety", "color", "type", "number_of_units",
-                    "planting_location")
+    v = v.select("planting_id", "date_planted", "item", "variety", "color", "type", "number_of_units",
+                 "planting_location").distinct()
+    return R.top_k(v, [F.col("date_planted").desc_nulls_last(), F.col("planting_id").desc()], limit)
 
 
 def planting_kpis(db: Tables) -> DataFrame:
@@ -134,7 +133,8 @@ def today_discards(db: Tables, as_of: str = LOG_AS_OF, limit: int = 20) -> DataF
     return (d.join(cat, F.col("item_id") == F.col("c_item_id"), "left")
             .select("pitch_id", "date_pitched", F.col("c_item").alias("item"),
                     F.col("c_variety").alias("variety"), "number_of_units", "pitch_reason",
-                    X.discard_reason_class("pitch_reason").alias("reason_class")))
+                    X.discard_reason_class("pitch_reason").alias("reason_class"))
+            .orderBy(F.col("date_pitched").desc(), F.col("pitch_id").desc()))
 
 
 def today_plantings(db: Tables, as_of: str = LOG_AS_OF, limit: int = 20) -> DataFrame:
@@ -147,7 +147,8 @@ def today_plantings(db: Tables, as_of: str = LOG_AS_OF, limit: int = 20) -> Data
             .join(sites, F.col("location_id") == F.col("s_location_id"), "left")
             .select("planting_id", "date_planted", F.col("c_item").alias("item"),
                     F.col("c_variety").alias("variety"), "number_of_units",
-                    F.col("s_location").alias("location")))
+                    F.col("s_location").alias("location"))
+            .orderBy(F.col("date_planted").desc(), F.col("planting_id").desc()))
 
 
 def discard_reason_classes(db: Tables) -> DataFrame:

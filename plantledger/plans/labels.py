@@ -73,16 +73,17 @@ def merge_label_requests(requests: DataFrame, catalog: DataFrame) -> tuple[DataF
     ``label_order_id, item_id, label_count, position``; ``refused`` has the
     request columns and ``reason``.
     """
-    known = catalog.select(F.col("item_id").alias("__known"))
+    known = catalog.select(F.col("item_id").alias("__known")).where(F.col("__known").isNotNull())
     checked = requests.join(known, F.col("item_id") == F.col("__known"), "left")
     reason = (F.when(F.col("item_id").isNull(), F.lit("no_item"))
               .when(F.col("__known").isNull(), F.lit("unknown_item"))
               .when(F.col("quantity").isNull() | (F.col("quantity") < 1), F.lit("bad_quantity")))
     checked = checked.withColumn("reason", reason).drop("__known")
     refused = checked.where(F.col("reason").isNotNull())
-    accepted = checked.where(F.col("reason").isNull())
-    merged = accepted.groupBy("label_order_id", "item_id").agg(
-        F.sum("quantity").cast("bigint").alias("label_count"), F.min("sequence").alias("__first"))
+    # Requests are summed before the catalogue is asked, so an item in very many requests is one row by then.
+    merged = (requests.where(F.col("item_id").isNotNull() & (F.col("quantity") >= 1)).groupBy("label_order_id", "item_id")
+              .agg(F.sum("quantity").cast("bigint").alias("label_count"), F.min("sequence").alias("__first"))
+              .join(known, F.col("item_id") == F.col("__known"), "left_semi"))
     merged = R.number_rows(merged, ["__first", "item_id"], "position", group=["label_order_id"]).drop("__first")
     return merged, refused
 
@@ -130,28 +131,25 @@ def write_label_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_exported_csv(rows.sparkSession, path, schema=LABEL_CSV_SCHEMA)
 
 
-def label_json_documents(merged: DataFrame, price_list: DataFrame, created: str) -> DataFrame:
-    """One nested JSON-ready document per label order: a header and its items with prices."""
-    pl = price_list.select(F.col("item_id").alias("p_item_id"), "item", "variety", "color", "type",
+def label_json_records(merged: DataFrame, price_list: DataFrame, created: str) -> DataFrame:
+    """JSON-ready records of label orders: a header at position 0, then one record per item with its prices.
+
+    A record never holds more than one item, so a label order may name the whole catalogue.
+    """
+    pl = price_list.select(F.col("item_id").alias("p_item_id"), F.col("item").alias("item_name"), "variety", "color", "type",
                            "sun_conditions", "label_description", "definition", "picture_link",
                            "picture_layout", "prices")
-    rows = merged.join(pl, F.col("item_id") == F.col("p_item_id"), "left")
-    item = F.struct("position", "item_id", "label_count", F.col("item").alias("item_name"), "variety", "color",
-                    "type", "sun_conditions", "label_description", "definition", "picture_link",
-                    "picture_layout", "prices")
-    docs = rows.groupBy("label_order_id").agg(
-        F.sort_array(F.collect_list(item)).alias("__items"),
-        F.sum("label_count").cast("bigint").alias("total_labels"),
-        F.count(F.lit(1)).alias("total_items"))
-    return docs.select(
-        "label_order_id",
-        F.struct(X.ntz(created).alias("created"), "total_labels", "total_items").alias("label_order"),
-        F.transform("__items", lambda i: i.dropFields("position")).alias("items"))
+    items = merged.join(pl, F.col("item_id") == F.col("p_item_id"), "left").select(
+        "label_order_id", "position", F.struct("item_id", "label_count", *[c for c in pl.columns if c != "p_item_id"]).alias("item"))
+    headers = label_order_totals(merged).select(
+        "label_order_id", F.lit(0).cast("bigint").alias("position"),
+        F.struct(X.ntz(created).alias("created"), "total_labels", "total_items").alias("label_order"))
+    return headers.unionByName(items, allowMissingColumns=True)
 
 
-def write_label_json(docs: DataFrame, path: str) -> None:
-    """Write label documents as JSON lines, keeping NULL fields."""
-    docs.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
+def write_label_json(records: DataFrame, path: str) -> None:
+    """Write label records as JSON lines, keeping NULL fields."""
+    records.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
 
 
 # --- prices -----------------------------------------------------------------------
@@ -179,12 +177,11 @@ def roll_prices_forward(prices: DataFrame, from_year: str = "2026", to_year: str
     follow (item_id, unit_id, source price key), NULLs last, from the current
     maximum key plus one.  Returns only the new rows, with ``source_price_id``.
     """
-    money = "decimal(18,2)"
     src = prices.where((F.col("year") == from_year) & F.col("unit_price").isNotNull() & (F.col("unit_price") > 0))
     factor = F.lit(str(1 + rate)).cast("decimal(10,4)")
     new = src.select(
         F.col("price_id").alias("source_price_id"), "item_id", "unit_id",
-        F.round(F.col("unit_price").cast(money) * factor, 2).cast("double").alias("unit_price"),
+        F.round(F.col("unit_price").cast("decimal(20,8)") * factor, 2).cast("double").alias("unit_price"),
         F.lit(to_year).alias("year"))
     keyed = R.assign_ids(new, prices, "price_id", [F.col("item_id").asc_nulls_last(),
                                                    F.col("unit_id").asc_nulls_last(), "source_price_id"])
@@ -255,8 +252,8 @@ def run_filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reference SQL (DuckDB dialect) for tests ----------------------------------------
 
 def _key_sql(col: str) -> str:
-    return (f"CASE WHEN regexp_matches({col}, '^\\s*([0-9]+)(\\.0*)?\\s*$') "
-            f"THEN TRY_CAST(regexp_extract({col}, '^\\s*([0-9]+)(\\.0*)?\\s*$', 1) AS BIGINT) END")
+    return (f"CASE WHEN regexp_matches({col}, '^\\s*([0-9]+)(\\.0)?\\s*$') "
+            f"THEN TRY_CAST(regexp_extract({col}, '^\\s*([0-9]+)(\\.0)?\\s*$', 1) AS BIGINT) END")
 
 
 def _money_sql(col: str) -> str:

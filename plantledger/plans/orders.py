@@ -106,13 +106,18 @@ def overdue_orders(db: Tables, as_of: str = ORDER_AS_OF) -> DataFrame:
 
 def overdue_by_supplier(db: Tables, as_of: str = ORDER_AS_OF) -> DataFrame:
     """Per supplier: overdue orders, their lines, exact header cost and the worst lateness."""
-    o = overdue_orders(db, as_of)
-    # The name depends on the key, so grouping by both keeps a hash aggregation (no string buffers).
-    return (o.groupBy("supplier_id", "supplier")
-            .agg(F.count(F.lit(1)).alias("overdue_orders"),
-                 F.sum("line_count").cast("bigint").alias("lines"),
-                 money_sum("total_cost").alias("total_cost"),
-                 F.max("days_late").alias("max_days_late")))
+    now = X.ntz(as_of)
+    late = db["purchase_orders"].where(F.col("date_received").isNull() & (F.col("date_due") < now)).select(
+        "order_id", "supplier_id", "date_due", "total_cost")
+    counts = (db["po_lines"].join(late.select("order_id"), "order_id", "left_semi")
+              .groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count")))
+    # Names are joined to one row per supplier, so one with very many orders needs no task of its own.
+    totals = (late.join(counts, "order_id").groupBy("supplier_id")
+              .agg(F.count(F.lit(1)).alias("overdue_orders"), F.sum("line_count").cast("bigint").alias("lines"),
+                   money_sum("total_cost").alias("total_cost"), F.max(X.days_late("date_due", now)).alias("max_days_late")))
+    names = db["plant_suppliers"].select(F.col("supplier_id").alias("s_supplier_id"), "supplier")
+    return totals.join(names, F.col("supplier_id") == F.col("s_supplier_id"), "left").select(
+        "supplier_id", "supplier", "overdue_orders", "lines", "total_cost", "max_days_late")
 
 
 def weekly_timeline(db: Tables, as_of: str = ORDER_AS_OF) -> DataFrame:
@@ -155,7 +160,8 @@ def first_allocation_site(db: Tables, lines: DataFrame, default: str = "?") -> D
 
 def _open_2026_lines(db: Tables, search: str | None) -> DataFrame:
     headers = db["purchase_orders"].where(
-        F.col("date_received").isNull() & (F.year("date_placed") == 2026)).select("order_id")
+        F.col("date_received").isNull() & (F.col("date_placed") >= X.ntz("2026-01-01"))
+        & (F.col("date_placed") < X.ntz("2027-01-01"))).select("order_id")
     lines = R.lines_of_orders(db["po_lines"], headers).select(
         "order_item_id", "order_id", "item_id", "item_code", "number_of_units", "received")
     cat = lookup(db, "plant_catalog", "item_id", "item", "variety", rename={"item_id": "c_item_id"})
@@ -171,7 +177,7 @@ def order_lines_browse(db: Tables, search: str | None = "salvia|blue", limit: in
     lines = R.top_k(lines, ["order_id", "order_item_id"], limit)
     out = first_allocation_site(db, lines)
     return out.select("order_item_id", "order_id", "item", "variety", "item_code", "number_of_units",
-                      "received", "location_name")
+                      "received", "location_name").orderBy("order_id", "order_item_id")
 
 
 def line_match_counts(db: Tables, search: str | None = "salvia|blue") -> DataFrame:
@@ -249,10 +255,34 @@ def order_detail(db: Tables, order_id: int | None = None) -> DataFrame:
 
 def first_allocation_rows(db: Tables) -> DataFrame:
     """The orders view collapsed to one row per line, keeping its lowest allocation."""
-    first = R.first_by_unique(db["line_allocations"], "order_item_id", "order_item_destination_id")
-    v = orders_view({**db, "line_allocations": first})
-    return v.select("order_item_id", "order_id", "order_item_destination_id", "location_id",
-                    "destination_count")
+    first = R.first_by_unique(db["line_allocations"], "order_item_id", "order_item_destination_id").select(
+        F.col("order_item_id").alias("__line"), "order_item_destination_id", F.col("location_id").alias("__site"),
+        F.col("count").alias("destination_count"))
+    orders = db["purchase_orders"].select(F.col("order_id").alias("__order"))
+    sites = lookup(db, "grow_sites", "location_id")
+    return (db["po_lines"].select("order_item_id", F.col("order_id").alias("__of"))
+            .join(orders, F.col("__of") == F.col("__order"), "left").join(first, F.col("order_item_id") == F.col("__line"), "left")
+            .join(sites, F.col("__site") == F.col("location_id"), "left")
+            .select("order_item_id", F.col("__order").alias("order_id"), "order_item_destination_id", "location_id",
+                    "destination_count"))
+
+
+def order_summary_extended(db: Tables) -> DataFrame:
+    """Per order with lines: its supplier's comments and the received flag of the first line that has one."""
+    flags = (db["po_lines"].where(F.col("order_id").isNotNull()).groupBy(F.col("order_id").alias("__order"))
+             .agg(F.min_by("received", F.when(F.col("received").isNotNull(), F.col("order_item_id"))).alias("first_line_received")))
+    notes = db["plant_suppliers"].select(F.col("supplier_id").alias("__supplier"), "supplier_comments")
+    return (db["purchase_orders"].select("order_id", "supplier_id").join(flags, F.col("order_id") == F.col("__order"))
+            .join(notes, F.col("supplier_id") == F.col("__supplier"), "left")
+            .select("order_id", "supplier_comments", "first_line_received"))
+
+
+def lines_by_key(db: Tables, keys: DataFrame) -> DataFrame:
+    """The order lines with the distinct non-NULL ``order_item_id`` of ``keys``; ``found`` is false for unknown ones."""
+    lines = db["po_lines"].select(F.col("order_item_id").alias("__line"), "order_id", "item_id", "unit", "number_of_units", "received")
+    asked = keys.where(F.col("order_item_id").isNotNull()).select("order_item_id").distinct()
+    return asked.join(lines, F.col("order_item_id") == F.col("__line"), "left").select(
+        "order_item_id", F.col("__line").isNotNull().alias("found"), "order_id", "item_id", "unit", "number_of_units", "received")
 
 
 def lines_in_season(db: Tables, season: str = "2025") -> DataFrame:
@@ -339,6 +369,30 @@ def run_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_view(read_tables(spark, data_dir, VIEW_TABLES))
 
 
+def run_order_summary_extended(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_summary_extended(read_tables(spark, data_dir, ("purchase_orders", "po_lines", "plant_suppliers")))
+
+
+def run_line_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up the order lines that line receipts name."""
+    return lines_by_key(read_tables(spark, data_dir, ("po_lines",)), spark.read.parquet(f"{data_dir}/line_receipts.parquet"))
+
+
+ORDER_SUMMARY_EXTENDED_SQL = """
+SELECT o.order_id, s.supplier_comments, l.received AS first_line_received
+FROM purchase_orders o
+JOIN (SELECT order_id, arg_min(received, order_item_id) FILTER (WHERE received IS NOT NULL) AS received
+      FROM po_lines GROUP BY order_id) l ON l.order_id = o.order_id
+LEFT JOIN plant_suppliers s ON s.supplier_id = o.supplier_id
+"""
+
+LINE_LOOKUP_SQL = """
+SELECT k.order_item_id, l.order_item_id IS NOT NULL AS found, l.order_id, l.item_id, l.unit, l.number_of_units, l.received
+FROM (SELECT DISTINCT order_item_id FROM line_receipts WHERE order_item_id IS NOT NULL) k
+LEFT JOIN po_lines l ON l.order_item_id = k.order_item_id
+"""
+
+
 def run_first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_allocation_rows(read_tables(spark, data_dir, VIEW_TABLES))
 

@@ -171,23 +171,3 @@ def label_view(db: Tables, prices: DataFrame | None = None) -> DataFrame:
         "item_id", "item", "variety", "color", "sun_conditions", "label_description", "definition",
         "picture_link", "picture_layout", "inactive", "should_stock", "type_id", "type",
         "price_id", "unit_id", "unit_price", "year", "unit_type", "unit_size", "unit_category_id")
-
-
-#: Column presets of the display grids (inventory, plantings, labels, order lines), in display order.
-DISPLAY_PRESETS: dict[str, tuple[str, ...]] = {
-    "inventory": ("number_of_units", "date_counted", "item", "variety", "color", "type", "sun_conditions",
-                  "unit_size", "unit_type", "inactive", "should_stock", "label_description", "inventory_comments"),
-    "plantings": ("planting_id", "number_of_units", "item", "variety", "color", "date_planted", "planting_comments",
-                  "item_id", "unit_type", "unit_size", "unit_category"),
-    "labels": ("item", "variety", "color", "type", "label_description", "unit_price", "sun_conditions"),
-    "orders": ("supplier", "broker", "shipper", "date_placed", "date_due", "date_received", "received", "to_order",
-               "item_code", "item_id", "unit", "number_of_units", "unit_price", "order_note_code",
-               "order_note_decode", "order_item_comments", "order_comments", "leftover", "order_item_id", "order_id",
-               "growing_season", "order_item_type", "order_number", "tracking_number", "total_cost",
-               "broker_comments", "shipper_comments", "supplier_comments"),
-}
-
-
-def display_projection(df: DataFrame, preset: str) -> DataFrame:
-    """The columns of a display preset, in its order; columns the frame lacks are skipped."""
-    return df.select(*[c for c in DISPLAY_PRESETS[preset] if c in df.columns])

@@ -8,7 +8,6 @@ from the session and only set here when it is unset on a local master.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import UTC, datetime
@@ -69,18 +68,8 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/plantledger/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on any file system Hadoop can reach."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
+    """Whether ``path`` exists on the file system that Spark would read it from."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -20,9 +20,11 @@ from pyspark.sql import types as T
 from plantledger.functions import columns as X
 from plantledger.schema import SCHEMAS
 
+#: Timestamps in exports, to the microsecond.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
+               "mode": "PERMISSIVE", "timestampNTZFormat": TIMESTAMP_FORMAT, "recursiveFileLookup": "true"}
 
 
 def text_schema(n: int) -> T.StructType:
@@ -33,7 +35,7 @@ def parse_as(raw: Column, dtype: T.DataType) -> Column:
     """Parse a text field into ``dtype``; an empty field is NULL."""
     v = X.empty_to_null(raw)
     if isinstance(dtype, T.LongType):
-        return X.parse_key(v)
+        return X.parse_integer(v)
     if isinstance(dtype, T.BooleanType):
         return F.when(v.isNotNull(), X.parse_flag(v))
     if isinstance(dtype, T.TimestampNTZType):
@@ -97,7 +99,7 @@ def export_csv(df: DataFrame, path: str, table: str | None = None, line_sep: str
         declared = [f.name for f in SCHEMAS[table].fields if f.name in cols]
         cols = declared + [c for c in cols if c not in declared]
     w = (df.select(*cols).write.mode("errorifexists")
-         .option("header", True).option("quote", '"').option("escape", '"')
+         .option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT).option("quote", '"').option("escape", '"')
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if line_sep:
         w = w.option("lineSep", line_sep)

@@ -13,8 +13,8 @@ them, each restartable from its checkpoint:
   touched it.  Because no watermark drops rows, entries that arrive late, or
   after a far-future date, are still counted, and the result equals the
   batch count over the whole log;
-* keyed upserts: each micro-batch replaces the rows of its keys in a table
-  range-partitioned by key, rewriting only the partitions it touched.
+* keyed upserts: each micro-batch adds its versions of rows in a folder of its
+  own, and reading the table picks the last version of each key.
 
 Every write of a micro-batch is idempotent, so a batch replayed after a
 failure leaves the same result.
@@ -22,7 +22,7 @@ failure leaves the same result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +31,10 @@ from pyspark.sql.streaming import StreamingQuery
 from plantledger.operators.relational import bounded_lookup
 from plantledger.plans.views import discards_view, plantings_view
 from plantledger.schema import SCHEMAS
-from plantledger.session import path_exists
 
 
-#: Days, months or key ranges touched by one micro-batch that may still be broadcast
-#: (after counting them) to prune the stored partitions.
+#: Days touched by one micro-batch that may still be broadcast
+#: (after counting them) to pick them from the stored months.
 TOUCHED_MAX_ROWS = 100_000
 
 
@@ -113,9 +112,9 @@ def follow_activity(stream: DataFrame, ts: str, key: str, out: str, checkpoint:
             # Re-appending a replayed batch only adds duplicates, which distinct counts ignore.
             rows.write.mode("append").partitionBy("month").parquet(entries_path)
             touched = rows.select("month", "day").distinct()
-            months = touched.select("month").distinct()
-            stored = (spark.read.parquet(entries_path)
-                      .join(bounded_lookup(months, touched, TOUCHED_MAX_ROWS), "month", "left_semi")
+            # Months are few; as literals they keep the scan to their partitions.
+            months = [r.month for r in touched.select("month").distinct().collect()]
+            stored = (spark.read.parquet(entries_path).where(F.col("month").isin(months))
                       .join(bounded_lookup(touched, touched, TOUCHED_MAX_ROWS), ["month", "day"], "left_semi"))
             (count_days(stored).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}"))
@@ -136,41 +135,36 @@ def current_activity(spark: SparkSession, out: str) -> DataFrame:
 
 # --- keyed upserts ----------------------------------------------------------------------
 
-def follow_upserts(stream: DataFrame, key: str, out: str, checkpoint: str, bucket_width: int = 100_000,
+def latest_rows(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One row per key: the one that comes last by ``order``, and by its other values if that is equal."""
+    rest = [c for c in rows.columns if c != key and c not in order]
+    return rows.groupBy(key).agg(F.max(F.struct(*order, *rest)).alias("__row")).select(key, "__row.*")
+
+
+def follow_upserts(stream: DataFrame, key: str, out: str, checkpoint: str, order_by: Sequence[str] = (),
                    available_now: bool = True) -> StreamingQuery:
-    """Merge arriving rows into a table keyed by ``key``: a re-sent key replaces the stored row.
+    """Collect arriving versions of rows keyed by ``key``; :func:`current_table` gives the ones that stand.
 
-    The table is partitioned by key range (``key div bucket_width``); a
-    micro-batch stages the merged rows of the ranges it touches, then
-    overwrites just those partitions.
+    Each micro-batch writes the last version of each of its keys, by
+    ``order_by``, to a folder of its own and touches nothing stored before, so a
+    crash at any point loses no row and a replay writes the same folder again.
     """
-    table = f"{out}/table"
-    staging = f"{out}/staging"
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        b = (batch.dropDuplicates([key])
-             .withColumn("bucket", F.floor(F.col(key) / F.lit(bucket_width)).cast("bigint")).persist())
-        try:
-            merged = b
-            if path_exists(spark, table):
-                touched = b.select("bucket").distinct()
-                current = spark.read.parquet(table).join(bounded_lookup(touched, max_rows=TOUCHED_MAX_ROWS),
-                                                         "bucket", "left_semi")
-                kept = current.join(b.select(key), key, "left_anti")
-                merged = kept.unionByName(b)
-            stage = f"{staging}/batch={batch_id}"
-            merged.write.mode("overwrite").parquet(stage)
-            (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(table))
-        finally:
-            b.unpersist()
+        latest_rows(batch, key, order_by).write.mode("overwrite").parquet(f"{out}/versions/batch={batch_id}")
 
     w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def current_table(spark: SparkSession, out: str) -> DataFrame:
-    """The keyed table kept by :func:`follow_upserts`."""
-    return spark.read.parquet(f"{out}/table").drop("bucket")
+def current_table(spark: SparkSession, out: str, key: str, order_by: Sequence[str] = (),
+                  stored: DataFrame | None = None) -> DataFrame:
+    """The rows that stand: per key the last version by ``order_by``, and by arrival where that is equal.
+
+    ``stored`` is the table that the versions change, if there was one; its rows
+    come before all versions.
+    """
+    versions = spark.read.parquet(f"{out}/versions")
+    if stored is not None:
+        versions = versions.unionByName(stored, allowMissingColumns=True)
+    return latest_rows(versions, key, [*order_by, "batch"]).drop("batch")

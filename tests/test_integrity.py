@@ -130,3 +130,22 @@ def test_entry_rules_of_other_tables(spark):
     assert [r.accepted for r in I.validate_rows(alloc, I.entry_rules("line_allocations")).collect()] == [False, False, True]
     prices = spark.createDataFrame([(1, -1.0), (2, 2.5)], "price_id long, unit_price double")
     assert [r.accepted for r in I.validate_rows(prices, I.price_rules()).collect()] == [False, True]
+
+
+def test_a_dropped_row_counts_only_where_it_was_dropped(spark):
+    # Line 2 misses both its order and its item; line 3 only its item.
+    db = {"purchase_orders": spark.createDataFrame([(1,)], "order_id long"), "plant_catalog": spark.createDataFrame([(5,)], "item_id long"),
+          "po_lines": spark.createDataFrame([(1, 1, 5), (2, 9, 8), (3, 1, 8)], "order_item_id long, order_id long, item_id long")}
+    edges = [e for e in EDGES if e.child == "po_lines" and e.parent in db]
+    repaired, report = I.repair_and_verify(db, edges)
+    assert {r.child_column: r.rows_changed for r in report.collect()} == {"order_id": 1, "item_id": 1}
+    assert sorted(map(tuple, repaired["po_lines"].collect())) == [(1, 1, 5), (3, 1, 0)]
+
+
+def test_a_hot_item_can_be_split(spark):
+    """The audit's join reads the parent's unique keys as they are, so no aggregation binds its partitions."""
+    db = {"plant_catalog": spark.range(10).withColumnRenamed("id", "item_id"),
+          "po_lines": spark.range(10).selectExpr("id AS order_item_id", "id AS item_id")}
+    edges = [e for e in EDGES if e.child == "po_lines" and e.parent == "plant_catalog"]
+    marked, _ = I._mark_orphans(db["po_lines"], edges, db)
+    assert "Aggregate" not in marked._jdf.queryExecution().optimizedPlan().toString()

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from plantledger.functions import columns as X
 from plantledger.schema import SCHEMAS
 from plantledger.sources.legacy_csv import export_csv, legacy_issues, read_exported_csv, read_legacy_csv
 from plantledger.sources.price_sheet import load_price_sheet
@@ -84,3 +85,11 @@ def test_snapshot_refuses_overwrite(spark):
     except FileExistsError:
         pass
     assert os.path.basename(folder) == "backup-20261230T120000"
+
+
+def test_microseconds_and_negative_keys_survive(spark, tmp_path):
+    rows = spark.sql("SELECT CAST(-5 AS BIGINT) AS inventory_id, TIMESTAMP_NTZ '2026-01-02 03:04:05.123456' AS date_counted")
+    export_csv(rows, str(tmp_path / "out"))
+    assert read_exported_csv(spark, str(tmp_path / "out"), schema=rows.schema).collect() == rows.collect()
+    legacy = spark.sql("SELECT '-5.0' AS a, '12.' AS b")
+    assert tuple(legacy.select(X.parse_integer("a"), X.parse_key("a"), X.parse_key("b")).first()) == (-5, None, None)

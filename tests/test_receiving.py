@@ -50,14 +50,17 @@ def test_receive_orders(spark):
     assert {r.order_item_id: r.received for r in new_l.collect()} == {10: True, 11: True, 20: True, 30: False}
 
 
-def test_tick_lines_without_dating(spark):
-    o = spark.createDataFrame([(1, None, None, 1, 1.0, None)], ORDER_COLS)
-    lines = spark.createDataFrame([(10, 1, False, None)], "order_item_id long, order_id long, received boolean, order_comments string")
-    empty = spark.createDataFrame([], "order_id long, note string")
-    one = spark.createDataFrame([(10, "ok")], "order_item_id long, note string")
-    new_o, new_l, _ = RC.receive_orders(o, lines, empty, ntz("2024-03-13 12:00:00"), one)
-    assert new_o.first().date_received is None
-    assert new_l.first().received is True and new_l.first().order_comments == "[03/13/24] ok"
+def test_receipts_of_single_lines_apply_in_order(spark):
+    o = spark.createDataFrame([(1, None, None, 1, 1.0, None), (3, dt.datetime(2024, 1, 1), None, 1, 1.0, None)], ORDER_COLS)
+    lines = spark.createDataFrame([(10, 1, False, None), (11, 1, True, "old "), (12, 1, None, "as is "), (30, 3, False, None)],
+                                  "order_item_id long, order_id long, received boolean, order_comments string")
+    receipts = spark.createDataFrame(
+        [(2, 10, None, "two"), (1, 10, True, "one"), (3, 11, False, None), (4, 12, None, ""), (5, 30, True, "late"), (6, 99, True, "?")],
+        "receipt_id long, order_item_id long, received boolean, note string")
+    new, changed = RC.receive_lines(o, lines, receipts, ntz("2024-03-13 12:00:00"))
+    expected = {10: (True, "[03/13/24] one\n[03/13/24] two"), 11: (False, "old "), 12: (None, "as is ")}
+    assert {r.order_item_id: (r.received, r.order_comments) for r in changed.collect()} == expected
+    assert {r.order_item_id: (r.received, r.order_comments) for r in new.collect()} == expected | {30: (False, None)}
 
 
 def test_order_summary_grain_and_kpis(spark):

@@ -102,11 +102,6 @@ def test_sort_recent_and_top_k(spark):
     assert [r.k for r in R.top_k(df, [F.col("d").desc_nulls_last(), "k"], 2).collect()] == [4, 1]
 
 
-def test_display_projection_skips_absent_columns(spark):
-    from plantledger.plans.views import display_projection
-    df = spark.createDataFrame([(1, "a", "b")], "planting_id long, item string, extra string")
-    assert display_projection(df, "plantings").columns == ["planting_id", "item"]
-
 
 def test_table_browse_presets(spark):
     import datetime as dt

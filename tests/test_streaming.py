@@ -77,11 +77,29 @@ def test_upserts_replace_resent_rows(spark):
 
     def start(landing, out):
         stream = S.read_log_stream(spark, landing, "discard_log", max_files_per_trigger=1)
-        return S.follow_upserts(stream, "pitch_id", f"{out}/state", f"{out}/ck", bucket_width=2)
+        return S.follow_upserts(stream, "pitch_id", f"{out}/state", f"{out}/ck")
 
     out = land_and_run(spark, log, start)
     resent.coalesce(1).write.parquet(f"{out}/landing/c")
     start(f"{out}/landing/*", out).awaitTermination()
-    table = {r.pitch_id: r.number_of_units for r in S.current_table(spark, f"{out}/state").collect()}
+    table = {r.pitch_id: r.number_of_units for r in S.current_table(spark, f"{out}/state", "pitch_id").collect()}
     assert len(table) == 7
     assert table[1] == "9" and table[2] == "1"
+
+
+def test_the_last_version_stands_in_any_order_of_arrival(spark):
+    rows = [(2, 1, "b"), (1, 1, "a"), (3, 2, "x"), (3, 2, "x"), (4, 7, "y")]
+    stored = spark.createDataFrame([(1, "old"), (9, "kept")], "pitch_id long, value string")
+
+    def start(landing, out):
+        stream = spark.readStream.schema("seq long, pitch_id long, value string").option("maxFilesPerTrigger", 1).parquet(landing)
+        return S.follow_upserts(stream, "pitch_id", f"{out}/state", f"{out}/ck", ["seq"])
+
+    out = land_and_run(spark, spark.createDataFrame(rows, "seq long, pitch_id long, value string"), start)
+    spark.createDataFrame([(1, 1, "late")], "seq long, pitch_id long, value string").write.parquet(f"{out}/landing/late")
+    start(f"{out}/landing/*", out).awaitTermination()
+    # a batch that is written again after a crash leaves the same table
+    first = spark.read.parquet(f"{out}/state/versions/batch=0").collect()
+    spark.createDataFrame(first, "pitch_id long, seq long, value string").write.mode("overwrite").parquet(f"{out}/state/versions/batch=0")
+    table = S.current_table(spark, f"{out}/state", "pitch_id", ["seq"], stored).collect()
+    assert sorted((r.pitch_id, r.value) for r in table) == [(1, "b"), (2, "x"), (7, "y"), (9, "kept")]
