@@ -180,6 +180,7 @@ def run_archive_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 ARCHIVE_ROUNDTRIP_SQL = """
 WITH p AS (SELECT page_id, strlen(coalesce(html, '')) AS n, sha256(coalesce(html, '')) AS digest FROM pages),
 f AS (SELECT *, CASE WHEN n >= 100 THEN min(page_id) OVER (PARTITION BY digest) ELSE page_id END AS first FROM p)
-SELECT page_id, n, digest, CASE WHEN page_id = first THEN 'response' ELSE 'revisit' END,
-       CASE WHEN page_id <> first THEN first END FROM f
+SELECT page_id, n AS payload_bytes, digest AS payload_digest,
+       CASE WHEN page_id = first THEN 'response' ELSE 'revisit' END AS record_type,
+       CASE WHEN page_id <> first THEN first END AS refers_to FROM f
 """
