@@ -7,13 +7,16 @@ over one table and the names of its dimensions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.functions import columns as X
 from plantledger.operators import relational as R
+from plantledger.plans.labels import PRICE_BROWSE_SQL, price_browse
 from plantledger.plans.views import Tables, lookup
+from plantledger.schema import SCHEMAS, key_of
 from plantledger.sources.tables import read_tables
 
 #: Site names hidden from site pickers (compared ignoring case).
@@ -136,6 +139,34 @@ def table_browse(db: Tables, preset: str, search: str | None = None, equals: dic
     return df
 
 
+def filtered_pages(db: Tables, items: Sequence[str] = ("Salvia", "Hosta"), start: str = "2026-01-01", end: str = "2026-06-30",
+                   supplier_types: Sequence[str] = ("Seed", "Plug", "Bulb")) -> DataFrame:
+    """``table_name, row_key`` of the rows that each admin page shows under its standing filters.
+
+    Pages of rows with an item show those named ``items``, dated pages those
+    from ``start`` to ``end``, and orders those of suppliers whose name a
+    supplier of one of ``supplier_types`` bears.
+    """
+    named = dict(start=start, end=end, item_names=items)
+    of_type = R.value_filter(db["plant_suppliers"], "supplier_type", list(supplier_types)).select("supplier").distinct()
+    suppliers = db["plant_suppliers"].join(of_type, "supplier", "left_semi").select("supplier_id")
+    notes = R.filter_by_dimension(db["season_notes"], db["plant_catalog"], "item_id", "item", list(items))
+    pages = {
+        "plant_catalog": item_catalog_browse(db), "plant_suppliers": supplier_browse(db), "price_list": price_browse(db),
+        "line_allocations": allocation_browse(db),
+        "purchase_orders": table_browse(db, "orders", start=start, end=end).join(suppliers, "supplier_id", "left_semi")
+        .select("order_id"),
+        "po_lines": R.flag_filter(table_browse(db, "order_lines", item_names=items), "received", False),
+        "stock_counts": table_browse(db, "inventory", **named), "planting_log": table_browse(db, "plantings", **named),
+        "discard_log": table_browse(db, "discards", **named), "season_notes": R.flag_filter(notes, "greenhouse", True).select("note_id"),
+        "pack_units": table_browse(db, "units", "pot|cell"), "plant_types": table_browse(db, "item_types", "un|2"),
+        "grow_sites": table_browse(db, "locations", "un|2"),
+    }
+    keys = [page.select(F.lit(name).alias("table_name"), F.col(key_of(name) if name in SCHEMAS else page.columns[0]).alias("row_key"))
+            for name, page in pages.items()]
+    return reduce(DataFrame.unionByName, keys).distinct()
+
+
 def fill_display_defaults(df: DataFrame, defaults: dict[str, str] | None = None) -> DataFrame:
     """Show placeholders for missing values: supplier ``Unknown``, order number ``N/A``, site ``Unassigned``."""
     defaults = defaults or {"supplier": "Unknown", "order_number": "N/A", "location": "Unassigned"}
@@ -144,6 +175,42 @@ def fill_display_defaults(df: DataFrame, defaults: dict[str, str] | None = None)
 
 # --- jobs over a data folder ------------------------------------------------------
 
+def run_filtered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    notes = spark.read.parquet(f"{data_dir}/season_notes.parquet")
+    return filtered_pages({**read_tables(spark, data_dir), "season_notes": notes})
+
+
+_NAMED_SQL = "item_id IN (SELECT item_id FROM plant_catalog WHERE item IN ('Salvia', 'Hosta'))"
+
+
+def _dated_sql(column: str) -> str:
+    return f"{column} BETWEEN TIMESTAMP '2026-01-01' AND TIMESTAMP '2026-06-30'"
+
+
+FILTERED_PAGES_SQL = f"""
+SELECT DISTINCT * FROM (
+SELECT 'plant_catalog' AS table_name, item_id AS row_key FROM plant_catalog c JOIN plant_types t USING (type_id)
+WHERE regexp_matches(concat_ws(chr(10), item, variety, color), 'blue|gold', 'i') AND t.type IN ('Annual', 'Perennial')
+  AND NOT inactive AND should_stock
+UNION ALL SELECT 'plant_suppliers', supplier_id FROM plant_suppliers
+WHERE regexp_matches(concat_ws(chr(10), supplier, city, contact_person), 'farm', 'i') AND supplier_type = 'Seed'
+UNION ALL SELECT 'price_list', price_id FROM ({PRICE_BROWSE_SQL})
+UNION ALL SELECT 'line_allocations', order_item_destination_id FROM line_allocations
+WHERE count >= 10 AND location_id IN (SELECT location_id FROM grow_sites WHERE location IN ('Greenhouse 1', 'Field 3'))
+UNION ALL SELECT 'purchase_orders', order_id FROM purchase_orders WHERE {_dated_sql('date_placed')} AND supplier_id IN (
+  SELECT supplier_id FROM plant_suppliers WHERE supplier IN (
+    SELECT supplier FROM plant_suppliers WHERE supplier_type IN ('Seed', 'Plug', 'Bulb')))
+UNION ALL SELECT 'po_lines', order_item_id FROM po_lines WHERE {_NAMED_SQL} AND NOT received
+UNION ALL SELECT 'stock_counts', inventory_id FROM stock_counts WHERE {_NAMED_SQL} AND {_dated_sql('date_counted')}
+UNION ALL SELECT 'planting_log', planting_id FROM planting_log WHERE {_NAMED_SQL} AND {_dated_sql('date_planted')}
+UNION ALL SELECT 'discard_log', pitch_id FROM discard_log WHERE {_NAMED_SQL} AND {_dated_sql('date_pitched')}
+UNION ALL SELECT 'season_notes', note_id FROM season_notes WHERE {_NAMED_SQL} AND greenhouse
+UNION ALL SELECT 'pack_units', unit_id FROM pack_units WHERE regexp_matches(concat_ws(chr(10), unit_type, unit_size), 'pot|cell', 'i')
+UNION ALL SELECT 'plant_types', type_id FROM plant_types WHERE regexp_matches(type, 'un|2', 'i')
+UNION ALL SELECT 'grow_sites', location_id FROM grow_sites WHERE regexp_matches(location, 'un|2', 'i'))
+"""
+
+
 def run_unit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return unit_labels(read_tables(spark, data_dir, ("pack_units",)))
 
