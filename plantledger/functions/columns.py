@@ -272,6 +272,16 @@ def parse_id_list(c: ColumnOrName) -> Column:
     return F.filter(F.transform(F.split(_c(c), ","), lambda x: parse_key(x)), lambda x: x.isNotNull())
 
 
+def typed_keys(c: ColumnOrName) -> Column:
+    """Comma-separated whole numbers as an array of distinct bigints; NULL if any part is something else.
+
+    A number that no key can reach is left out.
+    """
+    parts = F.transform(F.split(_c(c), ","), lambda x: strip_whitespace(x))
+    keys = F.array_distinct(F.array_compact(F.transform(parts, lambda x: x.try_cast("bigint"))))
+    return F.when(F.forall(parts, lambda x: x.rlike(r"^[+-]?[0-9]+$")), keys)
+
+
 def positive_or_null(c: ColumnOrName) -> Column:
     """A price or cost that is not positive becomes NULL."""
     return F.when(_c(c) > 0, _c(c))

@@ -7,7 +7,7 @@ Permission levels are ``employee`` (1), ``admin`` (2) and ``superadmin``
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantledger.functions.columns import strip_whitespace
@@ -119,6 +119,38 @@ def apply_account_events(users: DataFrame, events: DataFrame, as_of: Column) ->
     return new_users, ev.select("user_id", "seq", "event", "outcome")
 
 
+def status_history(users: DataFrame, events: DataFrame) -> DataFrame:
+    """Periods of one status per account: ``user_id, valid_from, valid_to, status``.
+
+    ``events`` has ``user_id, at, seq, event``.  Of the status events of one
+    instant the one with the highest ``seq`` counts, and successive events that
+    set the same status form one period.  The last period is open.  Events
+    without a time, of unknown accounts or without an effect on the status are
+    ignored.
+
+    Events are put in order month by month.  Only the status at the end of each
+    month, and the first change in it, is carried to the next one, so an account
+    with very many events is spread over tasks.
+    """
+    label = F.lit(None).cast("string")
+    for name, code in EVENT_STATUS.items():
+        label = F.when(F.lower("event") == name, F.lit(STATUS_LABELS[code])).otherwise(label)
+    month = ["user_id", "month"]
+    within, across = Window.partitionBy(*month).orderBy("valid_from"), Window.partitionBy("user_id").orderBy("month")
+    steps = (events.withColumn("status", label).where(F.col("status").isNotNull() & F.col("at").isNotNull())
+             .groupBy("user_id", F.col("at").alias("valid_from")).agg(F.max_by("status", "seq").alias("status"))
+             .join(users.select("user_id").distinct(), "user_id", "left_semi")
+             .withColumn("month", F.last_day("valid_from")))
+    before = (steps.groupBy(*month).agg(F.max_by("status", "valid_from").alias("ends"))
+              .select(*month, F.lag("ends").over(across).alias("before")))
+    changes = (steps.withColumn("previous", F.lag("status").over(within)).join(before, month)
+               .where(~F.col("status").eqNullSafe(F.coalesce("previous", "before"))).select(*month, "valid_from", "status"))
+    after = (changes.groupBy(*month).agg(F.min("valid_from").alias("starts"))
+             .select(*month, F.lead("starts").over(across).alias("after")))
+    return (changes.withColumn("next", F.lead("valid_from").over(within)).join(after, month)
+            .select("user_id", "valid_from", F.coalesce("next", "after").alias("valid_to"), "status"))
+
+
 def account_roster(users: DataFrame, status: int | None = None, min_level: int | None = None) -> DataFrame:
     """Accounts with readable status and level, filtered by status and minimum level."""
     label = F.lit("Unknown")

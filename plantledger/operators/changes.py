@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantledger.functions.columns import typed_keys
 from plantledger.operators.relational import assign_ids
 from plantledger.schema import key_of
 
@@ -113,6 +114,44 @@ def bulk_set(df: DataFrame, key: str, ids: DataFrame, values: Mapping[str, objec
     return new, rep.select(*cols)
 
 
+def typed_edits(catalog: DataFrame, types: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply bulk edits of the catalogue that were typed as lists of item keys.
+
+    ``edits`` has ``edit_id`` (the order in which they apply), ``item_ids``
+    (comma-separated), ``action`` and ``type_id``.  ``inactive`` takes the
+    items out of use, ``type`` gives them a type, the last one standing.  An
+    edit with an unreadable list or an unknown type is refused as a whole, and
+    keys missing from the catalogue are skipped.
+
+    Returns ``(new_catalog, changed, outcomes)``.  ``changed`` has ``item_id,
+    inactive, type_id, edit_count`` for every item that an accepted edit names;
+    ``outcomes`` has ``edit_id, outcome`` (``applied``, ``unreadable_items``,
+    ``unknown_type`` or ``unknown_action``) and the keys ``requested`` and
+    ``matched``.
+    """
+    known = types.select(F.col("type_id").alias("__type")).distinct()
+    outcome = (F.when(F.col("keys").isNull(), "unreadable_items")
+               .when((F.col("action") == "type") & F.col("__type").isNull(), "unknown_type")
+               .when(F.col("action").isin("type", "inactive"), "applied").otherwise("unknown_action"))
+    checked = (edits.withColumn("keys", typed_keys("item_ids")).join(known, F.col("type_id") == F.col("__type"), "left")
+               .select("edit_id", "action", "type_id", "keys", outcome.alias("outcome")))
+    named = (checked.where(F.col("outcome") == "applied").withColumn("item_id", F.explode("keys"))
+             .select("edit_id", "action", F.col("type_id").alias("new_type"), "item_id"))
+    matched = (named.join(catalog.select("item_id"), "item_id", "left_semi")
+               .groupBy("edit_id").agg(F.count(F.lit(1)).alias("matched")))
+    outcomes = checked.join(matched, "edit_id", "left").select(
+        "edit_id", "outcome", F.coalesce(F.size("keys"), F.lit(0)).cast("bigint").alias("requested"),
+        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"))
+    per_item = named.groupBy(F.col("item_id").alias("__item")).agg(
+        F.count(F.lit(1)).alias("edit_count"), F.bool_or(F.col("action") == "inactive").alias("__off"),
+        F.max_by("new_type", F.when(F.col("action") == "type", F.col("edit_id"))).alias("__new_type"))
+    edited = (catalog.join(per_item, F.col("item_id") == F.col("__item"), "left")
+              .withColumn("inactive", F.when(F.col("__off"), F.lit(True)).otherwise(F.col("inactive")))
+              .withColumn("type_id", F.coalesce("__new_type", "type_id")))
+    changed = edited.where(F.col("__item").isNotNull()).select("item_id", "inactive", "type_id", "edit_count")
+    return edited.select(*catalog.columns), changed, outcomes
+
+
 def delete_rows(df: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Delete every row whose key is in ``ids`` (copies included).
 

@@ -67,6 +67,15 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+#: Notes, destinations of plantings and batches of changes.  Single jobs read them; loads and audits do not.
+SIDE_SCHEMAS: dict[str, T.StructType] = {
+    "season_notes": _struct(("note_id", L), ("item_id", L), ("growing_season_id", L), ("greenhouse", B), ("note", S),
+                            ("last_update", TS)),
+    "planting_destinations": _struct(("planting_destination_id", L), ("planting_id", L), ("location_id", L),
+                                     ("units_destined", S), ("purpose_comments", S)),
+    "count_sends": _struct(("send_id", L), *((f.name, f.dataType) for f in SCHEMAS["stock_counts"].fields)),
+}
+
 #: The typed price table that the price sheet loads into.
 PRICES_SCHEMA = _struct(("price_id", L), ("item_id", L), ("unit_id", L), ("unit_price", D), ("year", S))
 
