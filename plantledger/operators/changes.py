@@ -33,7 +33,8 @@ def apply_patch(df: DataFrame, key: str, patches: DataFrame, allowed: Sequence[s
     ``patches`` has ``key``, a ``set_columns`` array naming the columns each
     patch sets, and a value column for each of them (NULL clears).  With an
     optional ``seq`` column, several patches to one key resolve per column to
-    the highest ``seq`` that sets it.  Columns outside ``allowed`` are ignored,
+    the highest ``seq`` that sets it; without one, a checksum of the patches
+    takes its place, so that a key still has one result.  Columns outside ``allowed`` are ignored,
     or void the whole patch when ``strict``.  ``preprocessors`` map a column
     to a function run on its new value; a non-NULL value turned into NULL
     voids the patch.  A patch for a missing key inserts nothing.
@@ -43,11 +44,12 @@ def apply_patch(df: DataFrame, key: str, patches: DataFrame, allowed: Sequence[s
     ``changed``, the changed columns in alphabetical order.
     """
     value_cols = [c for c in patches.columns if c not in (key, "set_columns", "seq") and c in df.columns]
-    if "seq" in patches.columns:
-        agg = [F.array_distinct(F.flatten(F.collect_list("set_columns"))).alias("set_columns")]
-        for c in value_cols:
-            agg.append(F.max_by(c, F.when(F.array_contains("set_columns", c), F.col("seq"))).alias(c))
-        patches = patches.groupBy(key).agg(*agg)
+    if "seq" not in patches.columns:
+        patches = patches.withColumn("seq", F.xxhash64(*patches.columns))
+    agg = [F.array_distinct(F.flatten(F.collect_set("set_columns"))).alias("set_columns")]
+    for c in value_cols:
+        agg.append(F.max_by(c, F.when(F.array_contains("set_columns", c), F.col("seq"))).alias(c))
+    patches = patches.groupBy(key).agg(*agg)
     p = patches.select(F.col(key).alias("__pk"), "set_columns", *[F.col(c).alias(f"__new_{c}") for c in value_cols])
 
     bad = F.lit(False)

@@ -45,47 +45,35 @@ def parse_as(raw: Column, dtype: T.DataType) -> Column:
     return v
 
 
-def _parsed_columns(schema: T.StructType) -> list[Column]:
-    parsed = []
-    bad = []
-    for i, f in enumerate(schema.fields):
-        r = F.col(f"_c{i}")
-        v = parse_as(r, f.dataType)
-        parsed.append(v.alias(f.name))
-        bad.append(F.when(X.empty_to_null(r).isNotNull() & v.isNull(), 1).otherwise(0))
-    return parsed + [sum(bad[1:], bad[0]).alias("bad_values")]
-
-
 def parse_legacy_csv(spark: SparkSession, path: str, table: str,
                      schema: T.StructType | None = None) -> DataFrame:
-    """Legacy export rows bound by position to ``table``'s declared schema, plus ``bad_values``.
+    """Legacy export rows bound by position to ``table``'s declared schema, plus ``issues``.
 
-    ``bad_values`` counts the row's non-empty fields that failed to parse.
-    Writing this once and splitting it afterwards parses each file only once.
+    ``issues`` lists the row's non-empty fields that failed to parse, as
+    ``key_text, column, raw_value``.  Write the result once and take rows and
+    issues from what was written, so that each file is parsed only once.
     """
     schema = schema or SCHEMAS[table]
     raw = spark.read.schema(text_schema(len(schema.fields))).options(**CSV_OPTIONS).csv(path)
-    return raw.select(*_parsed_columns(schema))
+    parsed, failed = [], []
+    for i, f in enumerate(schema.fields):
+        r = F.col(f"_c{i}")
+        v = parse_as(r, f.dataType)
+        parsed.append(v.alias(f.name))
+        failed.append(F.when(X.empty_to_null(r).isNotNull() & v.isNull(), F.struct(
+            F.col("_c0").alias("key_text"), F.lit(f.name).alias("column"), r.alias("raw_value"))))
+    return raw.select(*parsed, F.array_compact(F.array(*failed)).alias("issues"))
 
 
-def read_legacy_csv(spark: SparkSession, path: str, table: str,
-                    schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read one legacy export; returns ``(rows, issues)`` where ``issues`` has ``bad_values`` per row."""
-    typed = parse_legacy_csv(spark, path, table, schema)
-    return typed.drop("bad_values"), typed.select("bad_values")
+def split_issues(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of :func:`parse_legacy_csv`, and every field that failed to parse as a row of its own."""
+    return parsed.drop("issues"), parsed.select(F.explode("issues").alias("i")).select("i.*")
 
 
-def legacy_issues(spark: SparkSession, path: str, table: str, schema: T.StructType | None = None) -> DataFrame:
-    """Every non-empty field of a legacy export that failed to parse: the row's key text, column and raw value."""
-    schema = schema or SCHEMAS[table]
-    raw = spark.read.schema(text_schema(len(schema.fields))).options(**CSV_OPTIONS).csv(path)
-    failed = []
-    for i, f in enumerate(schema.fields):
-        r = F.col(f"_c{i}")
-        bad = X.empty_to_null(r).isNotNull() & parse_as(r, f.dataType).isNull()
-        failed.append(F.when(bad, F.struct(F.lit(f.name).alias("column"), r.alias("raw_value"))))
-    return (raw.select(F.col("_c0").alias("key_text"), F.explode(F.array_compact(F.array(*failed))).alias("i"))
-            .select("key_text", "i.column", "i.raw_value"))
+def read_legacy_csv(spark: SparkSession, path: str, table: str,
+                    schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read one legacy export; returns ``(rows, issues)`` as :func:`split_issues` does."""
+    return split_issues(parse_legacy_csv(spark, path, table, schema))
 
 
 def export_csv(df: DataFrame, path: str, table: str | None = None, line_sep: str | None = None) -> None:

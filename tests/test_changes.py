@@ -125,3 +125,13 @@ def test_insert_rows_fills_defaults(spark):
     table, inserted = C.insert_rows(counts, "stock_counts", new, ntz("2024-03-13 12:00:00"), ["item_id"])
     got = sorted((r.inventory_id, r.item_id, r.date_counted) for r in table.collect())
     assert got == [(7, 3, dt.datetime(2024, 1, 1)), (8, 4, dt.datetime(2024, 3, 13, 12)), (9, 5, dt.datetime(2023, 5, 5))]
+
+
+def test_patches_without_a_sequence_never_repeat_a_row(spark):
+    orders = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "order_id long, order_number string, tracking_number string")
+    patches = spark.createDataFrame([(1, ["order_number"], "c", None), (1, ["order_number"], "d", None), (1, ["tracking_number"], None, None)],
+                                    "order_id long, set_columns array<string>, order_number string, tracking_number string")
+    new, outcomes = C.apply_patch(orders, "order_id", patches)
+    first, second = sorted(tuple(r) for r in new.collect())
+    assert first in [(1, "c", None), (1, "d", None)] and second == (2, "b", "y")
+    assert [tuple(r) for r in outcomes.collect()] == [(1, "updated", ["order_number", "tracking_number"])]

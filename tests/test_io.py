@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantledger.functions import columns as X
 from plantledger.schema import SCHEMAS
-from plantledger.sources.legacy_csv import export_csv, legacy_issues, read_exported_csv, read_legacy_csv
+from plantledger.sources.legacy_csv import export_csv, read_exported_csv, read_legacy_csv
 from plantledger.sources.price_sheet import load_price_sheet
 from plantledger.sources.store import restore_snapshot, same_rows, save_snapshot
 from plantledger.session import run_dir
@@ -28,7 +28,7 @@ def test_legacy_file_with_bom_crlf_and_no_final_newline(spark, tmp_path):
     got = sorted((tuple(r) for r in rows.collect()), key=lambda r: (r[0] is None, r[0] or 0))
     # A line end inside a quoted field comes back as a plain newline.
     assert got == [(0, "Unknown", "a\nb", None), (1, "Pot", '4"', 2), (2, "Flat, large", None, 0), (None, "Bag", "1", 3)]
-    assert issues.agg(F.sum("bad_values")).first()[0] == 1
+    assert issues.count() == 1
 
 
 def test_legacy_flags_and_dates(spark, tmp_path):
@@ -38,8 +38,8 @@ def test_legacy_flags_and_dates(spark, tmp_path):
     rows, issues = read_legacy_csv(spark, str(path), "stock_counts")
     got = {r.inventory_id: r.date_counted for r in rows.collect()}
     assert got == {5: dt.datetime(2024, 3, 5, 7, 5), 6: dt.datetime(1970, 1, 1), 7: None}
-    assert issues.agg(F.sum("bad_values")).first()[0] == 1
-    detail = [tuple(r) for r in legacy_issues(spark, str(path), "stock_counts").collect()]
+    assert issues.count() == 1
+    detail = [tuple(r) for r in issues.collect()]
     assert detail == [("7.0", "date_counted", "2/30/23")]
     flags = tmp_path / "items.csv"
     flags.write_text("h1,h2,h3\n1.0,1,Salvia\n2.0,0,Aster\n3.0,,Hosta\n")
