@@ -7,12 +7,13 @@ import io
 
 import pytest
 
-from plantledger.plans import admin, catalog, field_logs, labels, orders, sql
+from plantledger.plans import admin, catalog, field_logs, labels, orders, purchasing, sql
 
 READ_ONLY = {
     **{n: getattr(orders, n) for n in dir(orders) if n.startswith("run_")},
     **{n: getattr(field_logs, n) for n in dir(field_logs) if n.startswith("run_")},
     **{n: getattr(catalog, n) for n in dir(catalog) if n.startswith("run_")},
+    **{n: getattr(purchasing, n) for n in dir(purchasing) if n.startswith("run_")},
     "run_label_view": labels.run_label_view,
     "run_label_price_list": labels.run_label_price_list,
     "run_label_search": labels.run_label_search,
