@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from plantledger.plans import admin, catalog, changes, field_logs, labels, orders, sql
+from plantledger.plans import admin, catalog, changes, cleaning, field_logs, labels, orders, purchasing, sql
 from plantledger.session import build_session
 
-MODULES = (orders, field_logs, labels, catalog, admin, changes, sql)
+MODULES = (orders, purchasing, field_logs, labels, catalog, admin, changes, cleaning, sql)
 
 
 def jobs() -> dict:
