@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from plantledger.llm.tables import read_table, stored
 from plantledger.session import run_dir
 
-ORDER = 2
+ORDER = 3
 #: Bytes of training text for each shard.
 SHARD_BYTES = 16 << 20
 #: Tokens that a task gathers before it passes on what it has counted.

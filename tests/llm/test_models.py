@@ -67,6 +67,13 @@ def test_large_counts_and_an_empty_corpus(spark):
     assert kneser_ney.score_texts(docs.limit(0), model).count() == 0
 
 
+def test_scores_use_two_words_of_context_by_default(spark):
+    docs = spark.createDataFrame([(1, "x a b"), (2, "y a c"), (3, "x a c")], "doc_id long, text string")
+    model = kneser_ney.fit_ngrams(docs.where("doc_id < 3"))
+    score = {r.id: r.score for r in kneser_ney.score_texts(docs, model).collect()}
+    assert score[1] > score[3] + 0.1
+
+
 def test_languages_of_held_out_texts(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     found = language_id.run_language_id(spark, small_dir).join(docs, "doc_id").where("held_out").collect()
