@@ -13,11 +13,12 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_WORD = re.compile(r"[^\W\d_]{3,}")
+_WORD = re.compile(r"[^\W\d_]{2,}")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -74,55 +75,59 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _outside(found: list[tuple[str, int, int]]) -> Callable[[int], bool]:
+    """Whether a word that starts at a place is in none of the entities; words within one go with it anyway."""
+    inside = sorted((a, b) for _, a, b in found)
+    begins = [a for a, _ in inside]
+
+    def outside(at: int) -> bool:
+        k = bisect_right(begins, at) - 1
+        return k < 0 or inside[k][1] <= at
+
+    return outside
+
+
 def _contexts(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
     """The words around each entity; ``context`` identifies them, so that copies of a passage can be told."""
     if not found:
         return []
     words = [m.span() for m in _WORD.finditer(text)]
-    starts, inside, out = [a for a, _ in words], sorted((a, b) for _, a, b in found), []
-    begins = [a for a, _ in inside]
+    starts, outside, out = [a for a, _ in words], _outside(found), []
     for kind, start, end in found:
-        at, near = bisect_right(starts, start), []
-        for a, b in words[max(0, at - CONTEXT_WORDS):bisect_right(starts, end) + CONTEXT_WORDS]:
-            k = bisect_right(begins, a) - 1
-            if k < 0 or inside[k][1] <= a:  # words within an entity go with it anyway
-                near.append((text[a:b].lower(), a, b))
+        at = bisect_right(starts, start)
+        near = [text[a:b].lower() for a, b in words[max(0, at - CONTEXT_WORDS):bisect_right(starts, end) + CONTEXT_WORDS] if outside(a)]
         entity = xxhash.xxh64_intdigest(f"{kind}:{text[start:end].lower()}") >> 1
-        context = xxhash.xxh64_intdigest(" ".join(w for w, _, _ in near)) >> 1
-        out += [{"entity": entity, "context": context, "term": w, "first": a, "last": b} for w, a, b in near]
+        context = xxhash.xxh64_intdigest(" ".join(near)) >> 1
+        out += [{"entity": entity, "context": context, "term": w} for w in near]
     return out
 
 
 _SPAN = pa.struct([("kind", pa.string()), ("first", pa.int64()), ("last", pa.int64())])
-_NEAR = pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.string()), ("first", pa.int64()), ("last", pa.int64())])
+_NEAR = pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.string())])
 
 
 def _scan(docs: DataFrame) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spans, near = [], []
-            for text in batch.column(2):
+            for text in batch.column(1):
                 text = text.as_py()
                 found = entities(text)
                 spans.append([{"kind": k, "first": a, "last": b} for k, a, b in found])
                 near.append(_contexts(text, found))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, pa.list_(_SPAN)),
-                                              pa.array(near, pa.list_(_NEAR)), batch.column(3)], ["row", "id", "base", "near", "text_hash"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(_SPAN)), pa.array(near, pa.list_(_NEAR)),
+                                              batch.column(2)], ["id", "base", "near", "text_hash"])
 
-    return docs.mapInArrow(work, "row long, id long, base array<struct<kind: string, first: long, last: long>>, near array<struct<"
-                                 "entity: long, context: long, term: string, first: long, last: long>>, text_hash long")
+    return docs.mapInArrow(work, "id long, base array<struct<kind: string, first: long, last: long>>, near array<struct<"
+                                 "entity: long, context: long, term: string>>, text_hash long")
 
 
 def _filter_bit(term: str) -> int:
     return xxhash.xxh64_intdigest(term) % _FILTER_BITS
 
 
-def _word_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """How often each of ``terms`` occurs in ``texts``, and under the NULL term how often any word does.
-
-    Workers get the terms as a bit filter of fixed size; words that it lets
-    through by chance fall out in the join with the terms.
-    """
+def _term_filter(terms: DataFrame) -> Broadcast[np.ndarray]:
+    """``terms`` as a bit filter of fixed size, which lets some other words through by chance."""
     wanted = np.zeros(_FILTER_BITS, dtype=bool)
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +136,15 @@ def _word_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
     for r in terms.select("term").mapInArrow(bits, "bit long").distinct().toLocalIterator():
         wanted[r.bit] = True
-    packed = texts.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    return terms.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+
+def _word_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """How often each of ``terms`` occurs in ``texts``, and under the NULL term how often any word does.
+
+    Words that the filter lets through by chance fall out in the join with the terms.
+    """
+    packed = _term_filter(terms)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, total, counts = np.unpackbits(packed.value), 0, Counter()
@@ -148,6 +161,38 @@ def _word_counts(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return texts.mapInArrow(work, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
+def _occurrences(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """``id, text_hash, term, first, last`` for every place in the texts of ``rows`` where one of ``terms`` stands outside entities.
+
+    Some other words are among them, which fall out in the join with the terms.
+    """
+    packed = _term_filter(terms)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part, known, places = batch.slice(at, 1000), {}, []
+                for doc, text, text_hash in zip(part.column(0).to_pylist(), part.column(1), part.column(2).to_pylist(), strict=True):
+                    text, hits = text.as_py(), []
+                    for m in _WORD.finditer(text):
+                        term = known.get(m[0])
+                        if term is None:
+                            lower = m[0].lower()
+                            term = known[m[0]] = lower if wanted[_filter_bit(lower)] else ""
+                        if term:
+                            hits.append((doc, text_hash, term, *m.span()))
+                    if hits:
+                        outside = _outside(entities(text))
+                        places += [h for h in hits if outside(h[3])]
+                columns = zip(*places, strict=True) if places else [[]] * 5
+                kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                                 ["id", "text_hash", "term", "first", "last"])
+
+    return rows.mapInArrow(work, "id long, text_hash long, term string, first long, last long")
+
+
 def disclosing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
     """``entity, term, disclosure`` for the terms that reveal an entity beyond :data:`GENERALISE`.
 
@@ -176,19 +221,23 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``base`` holds the spans (``kind, first, last``, in code points, ``last``
     exclusive) found by form, ``terms`` those of disclosing terms with their
-    ``disclosure``; a term is only marked beside the entity it discloses.  NULL
-    texts count as empty.  ``text_hash`` tells rows apart that repeat an id.
+    ``disclosure``.  A term is marked wherever it occurs, also far from the entity
+    it discloses and in texts without one.  NULL texts count as empty.  ``text_hash`` tells rows apart that repeat an id.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text"),
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"),
                        F.xxhash64(text).alias("text_hash"))
     scanned = stored(_scan(rows), "pii-spans")
-    near = scanned.select("row", F.explode("near").alias("near")).select("row", "near.*")
-    telling = stored(disclosing_terms(near, docs.select(text.alias("text"))), "pii-terms")
-    marked = (near.join(telling, ["entity", "term"]).groupBy("row", "first", "last").agg(F.max("disclosure").alias("disclosure"))
-              .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("first", "last", "disclosure"))).alias("terms")))
+    near = scanned.select(F.explode("near").alias("near")).select("near.*")
+    telling = stored(disclosing_terms(near, rows.select("text")).groupBy("term").agg(F.max("disclosure").alias("disclosure")), "pii-terms")
     none = F.expr("cast(array() AS array<struct<first: long, last: long, disclosure: double>>)")
-    return scanned.join(marked, "row", "left").select("id", "text_hash", "base", F.coalesce("terms", none).alias("terms"))
+    if telling.isEmpty():
+        return scanned.select("id", "text_hash", "base", none.alias("terms"))
+    marked = stored(_occurrences(rows, telling).join(telling, "term").select("id", "text_hash", "first", "last", "disclosure").distinct()
+                    .groupBy("id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("first", "last", "disclosure"))).alias("terms"))
+                    .withColumnsRenamed({"id": "_id", "text_hash": "_hash"}), "pii-marked")
+    return (scanned.join(marked, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+            .select("id", "text_hash", "base", F.coalesce("terms", none).alias("terms")))
 
 
 def _cleaned(text: str | None, base: list | None, terms: list | None) -> str | None:
@@ -209,7 +258,7 @@ def _cleaned(text: str | None, base: list | None, terms: list | None) -> str | N
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data replaced by its kind, and disclosing terms generalised or removed."""
-    found = private_spans(docs, id_col, text_col).where("size(base) > 0").distinct().select(
+    found = private_spans(docs, id_col, text_col).where("size(base) > 0 OR size(terms) > 0").distinct().select(
         F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("base").alias("_base"), F.col("terms").alias("_terms"))
     clean = F.udf(_cleaned, "string", useArrow=False)
     key = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash"))

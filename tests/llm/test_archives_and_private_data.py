@@ -76,6 +76,19 @@ def test_telling_terms_are_marked_and_cleaned(spark):
     assert sum("<email>" in (r.text or "") for r in clean) == 12 and sum(r.text is None for r in clean) == 1
 
 
+def test_telling_terms_are_marked_wherever_they_occur(spark):
+    # names and addresses made up for the test
+    pick, plain = random.Random(9), ["stone", "river", "cloud", "table", "green", "house", "light", "paper", "music", "glass"]
+    some = lambda n: " ".join(pick.choice(plain) for _ in range(n))
+    texts = [f"{some(9)} Zebediah 王芳 zeb@mail.example {some(9)}" for _ in range(30)] + [some(60) for _ in range(400)]
+    texts += [f"{texts[0]} {some(30)} Zebediah", f"{some(20)} zebediah and 王芳 {some(3)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marked = {r.id: [texts[r.id][s["first"]:s["last"]] for s in r.terms] for r in pii.private_spans(docs).collect()}
+    assert marked[430] == ["Zebediah", "王芳", "Zebediah"] and marked[431] == ["zebediah", "王芳"] and not marked[100]
+    clean = pii.sanitise(docs).where("doc_id >= 430").collect()
+    assert len(clean) == 2 and not any("zeb" in r.text.lower() or "王芳" in r.text for r in clean)
+
+
 def test_copies_of_a_passage_are_no_evidence(spark):
     # an address made up for the test
     docs = spark.createDataFrame([(k, "only here do these words stand beside one@mail.example in a text") for k in range(20)], "doc_id long, text string")
