@@ -42,21 +42,26 @@ class Encoder:
 
     The file is one of the ``tokenizers`` library, whose ids in such a file are
     the ranks of their merges, so that the faster engine of ``tiktoken`` gives
-    the same ids.  Strings of special tokens are ordinary text.  No token spans a
-    single space that a visible character follows, so texts are cut there and
-    the ids of the parts are remembered.
+    the same ids.  Added tokens, such as the one that ends a text, are recognised
+    wherever their strings stand and get their own ids.  No other token spans a
+    single space that a visible character follows, so texts are cut there and the
+    ids of the parts are remembered.
     """
 
     def __init__(self, vocabulary: str):
         with open(vocabulary, encoding="utf-8") as f:
             spec = json.load(f)
-        special, byte_of = {t["content"] for t in spec["added_tokens"]}, _byte_of()
-        ranks = {bytes(byte_of[c] for c in token): k for token, k in spec["model"]["vocab"].items() if token not in special}
+        self.added, byte_of = {t["content"]: array("I", [t["id"]]).tobytes() for t in spec["added_tokens"]}, _byte_of()
+        self.marks = re.compile(f"({'|'.join(map(re.escape, sorted(self.added, key=len, reverse=True))) or '(?!)'})")
+        ranks = {bytes(byte_of[c] for c in token): k for token, k in spec["model"]["vocab"].items() if token not in self.added}
         self.encode = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
         self.irregular, self.cut = re.compile(r" \s"), re.compile(r" (?=\S)")
 
     def ids(self, text: str) -> bytes:
+        return b"".join(self.added[part] if k % 2 else self._plain(part) for k, part in enumerate(self.marks.split(text)))
+
+    def _plain(self, text: str) -> bytes:
         first, *rest = self.cut.split(text) if self.irregular.search(text) else text.split(" ")
         if rest and not rest[-1]:  # a space at the very end has nothing after it
             rest.pop()

@@ -61,13 +61,12 @@ def test_a_benchmark_in_parts_gives_the_same(spark):
     assert none.where("n_hit > 0").count() == 0 and none.count() == docs.count()
 
 
-TEXTS = [None, "", " ", "  ", "a", " a", "a ", "a  b", "a \n b", "a\n \nb  ", "it's I'LL don't", "<|endoftext|> x", "x  y 　z",
+TEXTS = [None, "", " ", "  ", "a", " a", "a ", "a  b", "a \n b", "a\n \nb  ", "it's I'LL don't", "<|endoftext|> x", "a <|endoftext|><|endoftext|>  b <|endoftext|", "x  y 　z",
          "é日本 ½ ²x_1", "a \x1cb", "word, " * 700, "\r\n\r\nx\t y", "x" * 3000]
 
 
 def test_ids_are_those_of_the_tokenizer():
     reference = Tokenizer.from_file(VOCABULARY)
-    reference.encode_special_tokens = True
     encode = packing.Encoder(VOCABULARY).ids
     pick = random.Random(1)
     made_up = ["".join(pick.choice([" ", " ", "\n", "a", "the", "'s", "7", ".", "é", "_"]) for _ in range(40)) for _ in range(300)]
