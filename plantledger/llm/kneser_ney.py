@@ -2,9 +2,9 @@
 
 Spark counts the n-grams.  Each shard of the counts becomes a sorted array of
 64-bit hashes on shared storage, which workers map into memory and search, so a
-worker holds only the pages that its texts touch.  Words are known by 40 bits of
-their hash; an entry keeps 56 bits of its n-gram's hash and 8 bits of the count,
-and the few larger counts have an array of their own.
+worker holds only the pages that its texts touch.  Words are known by their whole
+64-bit hash and n-grams by a whole 64-bit hash of these; counts take a byte each,
+and the few larger ones have an array of their own.
 
 Between tasks n-grams travel as packed arrays, one for each shard, in which
 every n-gram stands once.  A shard holds the n-grams that follow the same words,
@@ -36,15 +36,14 @@ SHARD_BYTES = 16 << 20
 #: Tokens that a task gathers before it passes on what it has counted.
 TASK_TOKENS = 2 << 20
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-_CODE = (1 << 40) - 1
 START, END = 1, 2
 _U = np.uint64
 
 
 def token_codes(text: bytes | None) -> list[int]:
-    """The words of a UTF-8 text, with A-Z lower-cased and split at ASCII white space, and an end, as 40-bit codes."""
+    """The words of a UTF-8 text, with A-Z lower-cased and split at ASCII white space, and an end, as 64-bit codes."""
     digest = xxhash.xxh64_intdigest
-    return [digest(w) & _CODE for w in (text or b"").translate(_LOWER).split()] + [END]
+    return [digest(w) for w in (text or b"").translate(_LOWER).split()] + [END]
 
 
 def _hash(grams: np.ndarray) -> np.ndarray:
@@ -78,15 +77,12 @@ def _distinct(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _packed(codes: np.ndarray) -> bytes:
-    """Codes in five bytes each, column by column."""
-    return np.ascontiguousarray(codes.T).view(np.uint8).reshape(-1, 8)[:, :5].T.tobytes()
+    """Codes column by column."""
+    return codes.T.tobytes()
 
 
 def _unpacked(data: bytes, words: int) -> np.ndarray:
-    parts = np.frombuffer(data, dtype=np.uint8).reshape(5, -1)
-    codes = np.zeros((parts.shape[1], 8), dtype=np.uint8)
-    codes[:, :5] = parts.T
-    return codes.view(_U).reshape(words, -1).T if len(codes) else np.zeros((0, words), dtype=_U)
+    return np.frombuffer(data, dtype=_U).reshape(words, -1).T
 
 
 def _numbers(counts: np.ndarray) -> bytes:
@@ -148,11 +144,10 @@ def _save(folder: str, name: str, arrays: list[np.ndarray]) -> None:
 
 
 def _save_counts(folder: str, name: str, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Sorted entries of 56 bits of hash and 8 bits of count; counts from 255 on follow in full."""
-    entries = keys & ~_U(255) | np.minimum(counts, 255).astype(_U)
-    order = np.argsort(entries)
+    """Sorted keys, then those with counts from 255 on and these counts, and at the end a byte for each key's count."""
+    order = np.argsort(keys)
     large = order[counts[order] >= 255]
-    _save(folder, name, [entries[order], entries[large], counts[large].astype(np.int64)])
+    _save(folder, name, [keys[order], keys[large], counts[large].astype(np.int64), np.minimum(counts[order], 255).astype(np.uint8)])
 
 
 def _merge(parts: DataFrame, words: int, folder: str, name: str, shards: int, frequent: np.ndarray | None) -> DataFrame:
@@ -239,10 +234,9 @@ class NgramModel:
             mapped = _mapped(self.folder, f"{name}-{s}")
             if mapped is None:
                 continue
-            (entries, large, full), wanted = mapped, keys[rows] & ~_U(255)
-            at = np.searchsorted(entries, wanted)
-            entry = entries[np.minimum(at, len(entries) - 1)]
-            counts = np.where(entry & ~_U(255) == wanted, entry & _U(255), _U(0)).astype(np.int64)
+            (entries, large, full, small), wanted = mapped, keys[rows]
+            at = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
+            counts = np.where(entries[at] == wanted, small[at], 0).astype(np.int64)
             if len(big := np.flatnonzero(counts == 255)):
                 counts[big] = full[np.searchsorted(large, wanted[big])]
             out[rows] = counts
@@ -308,7 +302,7 @@ def _mapped(folder: str, name: str) -> list[np.ndarray] | None:
         width = (len(data) - 40 - 8 * int(lengths[0]))
         kinds = [_U] + [np.uint32 if width == 16 * int(lengths[0]) else np.int64] * 4
     else:
-        lengths, kinds = data[:24].view(np.int64), [_U, _U, np.int64]
+        lengths, kinds = data[:32].view(np.int64), [_U, _U, np.int64, np.uint8]
     at, arrays = 8 * len(kinds), []
     for n, kind in zip(lengths.tolist(), kinds, strict=True):
         arrays.append(data[at:at + n * np.dtype(kind).itemsize].view(kind))

@@ -74,6 +74,14 @@ def test_scores_use_two_words_of_context_by_default(spark):
     assert score[1] > score[3] + 0.1
 
 
+def test_words_with_similar_hashes_stay_apart(spark):
+    # the lower 40 bits of the two words' hashes are equal
+    docs = spark.createDataFrame([(1, "w109741"), (2, "w536098")], "doc_id long, text string")
+    model = kneser_ney.fit_ngrams(docs.where("doc_id = 1"))
+    assert {r.id: r.n_known for r in kneser_ney.score_texts(docs, model).collect()} == {1: 2, 2: 1}
+    assert kneser_ney.fit_ngrams(docs).distinct == 3
+
+
 def test_languages_of_held_out_texts(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     found = language_id.run_language_id(spark, small_dir).join(docs, "doc_id").where("held_out").collect()
