@@ -13,7 +13,7 @@ from plantledger.llm.tables import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language the classifier can't tell."""
+    """Drop documents without a letter, for which the classifier names no language."""
     return language_id.drop_unknown_languages(docs, language_id.fit_languages(docs.where(~language_id.held_out())))
 
 

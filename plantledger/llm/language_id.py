@@ -196,17 +196,19 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
         work, "id long, lang string, score double")
 
 
-#: Score below which the language of a document counts as unknown.
-MIN_SCORE = 0.5
-
-
 def drop_unknown_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                           min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` without the texts that have no letter or whose best language scores less than ``min_score``."""
+                           min_score: float = 0.0) -> DataFrame:
+    """``docs`` without the texts that have no letter or whose best language scores less than ``min_score``.
+
+    By default every text with a letter stays, since scores are low where labels
+    are few.  A model that knows no language rejects only texts without a letter.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
+        if not shared.value.languages:
+            return pd.Series([ngram_counts(text) is not None for text in texts], dtype=bool)
         found = map(shared.value.predict, texts)
         return pd.Series([lang != UNKNOWN and score >= min_score for lang, score in found], dtype=bool)
 

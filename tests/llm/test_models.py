@@ -99,6 +99,9 @@ def test_texts_without_letters_and_models_without_labels(spark):
     assert sorted(r.doc_id for r in language_id.drop_unknown_languages(docs, model, min_score=0).collect()) == [1, 2, 6]
     nothing = language_id.fit_languages(docs.where("lang IS NULL"))
     assert {r.lang for r in language_id.predict_languages(docs, nothing).collect()} == {"und"}
+    unsure = language_id.LanguageModel(["de", "en", "fr"], np.zeros((language_id.FEATURES, 3)), np.zeros(3), np.ones(language_id.FEATURES))
+    for weak in (nothing, unsure):
+        assert sorted(r.doc_id for r in language_id.drop_unknown_languages(docs, weak).collect()) == [1, 2, 6]
 
 
 def test_long_texts_count_the_same_in_steps(monkeypatch):
