@@ -143,7 +143,8 @@ def judge_addresses(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url_col:
     judged = (pages.select(*others, F.coalesce(F.col(url_col), F.lit("")).alias("_url"), host.alias("host"), path.alias("path"))
               .withColumn("_decided", _deciding(rules)))
     examples = judged.where("_decided IS NOT NULL").select(F.col("_decided.verdict").alias("verdict"), F.col("_url").alias("url"))
-    sizes = {r.verdict: r["count"] for r in examples.groupBy("verdict").count().collect()}
+    addresses = examples.select("verdict", F.xxhash64("url")).distinct()
+    sizes = {r.verdict: r["count"] for r in addresses.groupBy("verdict").count().collect()}
     model = None
     if len(sizes) == 2:
         draw = F.pmod(F.xxhash64("url"), F.lit(1 << 30)) / (1 << 30)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plantledger.llm import kneser_ney, language_id, transcripts, url_filter
 
@@ -133,6 +134,8 @@ def test_classifier_tells_unlike_addresses_apart(spark):
     assert [found[u].verdict for u in new] == ["allow", "block"] and found[new[0]].score > 0.5 > found[new[1]].score
     alone = url_filter.judge_addresses(spark.createDataFrame([(u,) for u in good + new], "url string"))
     assert {r.verdict for r in alone.collect()} == {"allow"}
+    repeated = url_filter.judge_addresses(spark.createDataFrame([(u,) for u in (good + bad) * 200 + new], "url string"), sample_per_verdict=60)
+    assert {r.url: r.verdict for r in repeated.where(F.col("url").isin(new)).collect()} == {new[0]: "allow", new[1]: "block"}
     chances = url_filter.CharacterModel(["abab", "abba"])
     assert sum(math.exp(chances.log_likelihood("a" + c) - chances.log_likelihood("a")) for c in "ab") < 1
 
