@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from plantledger.functions import columns as X
 from plantledger.schema import SCHEMAS
+from plantledger.sources.csv_records import read_records
 
 #: Timestamps in exports, to the microsecond.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -54,7 +55,7 @@ def parse_legacy_csv(spark: SparkSession, path: str, table: str,
     issues from what was written, so that each file is parsed only once.
     """
     schema = schema or SCHEMAS[table]
-    raw = spark.read.schema(text_schema(len(schema.fields))).options(**CSV_OPTIONS).csv(path)
+    raw = read_records(spark, path, text_schema(len(schema.fields)), CSV_OPTIONS)
     parsed, failed = [], []
     for i, f in enumerate(schema.fields):
         r = F.col(f"_c{i}")
