@@ -279,6 +279,30 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], out: str, start
             .drop("__part", "__rn", "__off", "__o_part", *[f"__o_{g}" for g in groups]))
 
 
+def last_before(df: DataFrame, group: Sequence[str], order_by: str, values: dict[str, Column],
+                buckets: int | None = None) -> DataFrame:
+    """Add, for each of ``values``, its last non-NULL value among earlier rows of the same ``group``.
+
+    Rows are earlier by ``order_by``, a column whose values are unique within a
+    group.  As in :func:`number_rows`, a group may hold most of the table: rows
+    are range-partitioned on (group, ordering), looked up within each partition,
+    and completed by the last values of earlier partitions.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (df.withColumns({f"__v_{name}": value for name, value in values.items()})
+              .repartitionByRange(buckets or shuffle_partitions(df.sparkSession), *group, order_by)
+              .withColumn("__part", F.spark_partition_id()).checkpoint())
+    inner = Window.partitionBy("__part", *group).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
+    outer = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.groupBy("__part", *group).agg(*[
+        F.max_by(f"__v_{name}", F.when(F.col(f"__v_{name}").isNotNull(), F.col(order_by))).alias(f"__e_{name}") for name in values])
+    earlier = ends.select(F.col("__part").alias("__o_part"), *[F.col(g).alias(f"__o_{g}") for g in group],
+                          *[F.last(f"__e_{name}", ignorenulls=True).over(outer).alias(f"__c_{name}") for name in values])
+    cond = [F.col("__part") == F.col("__o_part")] + [F.col(g).eqNullSafe(F.col(f"__o_{g}")) for g in group]
+    found = ranged.withColumns({name: F.last(f"__v_{name}", ignorenulls=True).over(inner) for name in values}).join(earlier, cond)
+    return found.select(*df.columns, *[F.coalesce(name, f"__c_{name}").alias(name) for name in values])
+
+
 def assign_ids(new: DataFrame, existing: DataFrame, key: str, order_by: Sequence[Column | str],
                buckets: int | None = None) -> DataFrame:
     """Give ``new`` consecutive keys from ``max(existing key) + 1`` (1 for an empty table), by ``order_by``."""

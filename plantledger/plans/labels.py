@@ -88,6 +88,42 @@ def merge_label_requests(requests: DataFrame, catalog: DataFrame) -> tuple[DataF
     return merged, refused
 
 
+def apply_label_edits(edits: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Build label orders from their edits.  Returns ``(entries, refused)``.
+
+    ``edits`` has ``label_order_id, sequence, item_id, action, quantity``; each
+    sequence number occurs once, and edits apply in that order.  ``add`` adds to
+    the item's entry, or appends one at the end of the label order; ``set``
+    replaces an entry's quantity; ``remove`` deletes it.  ``entries`` has the
+    columns of :func:`merge_label_requests`.  ``refused`` has the edits that
+    changed nothing, with the ``reason``: no label order or item, an unknown
+    item, an unknown action, a quantity below 1, or no entry to set or remove.
+    """
+    known = catalog.select(F.col("item_id").alias("__known")).where(F.col("__known").isNotNull())
+    reason = (F.when(F.col("label_order_id").isNull(), "no_label_order").when(F.col("item_id").isNull(), "no_item")
+              .when(F.col("__known").isNull(), "unknown_item")
+              .when(~F.coalesce(F.col("action").isin("add", "set", "remove"), F.lit(False)), "unknown_action")
+              .when((F.col("action") != "remove") & ~F.coalesce(F.col("quantity") >= 1, F.lit(False)), "bad_quantity"))
+    checked = edits.join(known, F.col("item_id") == F.col("__known"), "left").withColumn("reason", reason).drop("__known")
+    key = ["label_order_id", "item_id"]
+    # An entry exists if the last edit that adds or removes it added it, whatever was set or refused in between.
+    adds = F.when(F.col("action") != "set", F.col("action") == "add")
+    valid = R.last_before(checked.where("reason IS NULL").drop("reason"), key, "sequence", {"exists": adds})
+    valid = valid.withColumn("exists", F.coalesce("exists", F.lit(False)))
+    accepted = valid.where("exists OR action = 'add'")
+    missing = valid.where("NOT exists AND action <> 'add'").drop("exists").withColumn("reason", F.lit("no_entry"))
+    # Quantities add up from the last edit that appended, set or removed the entry.
+    restart = F.when(~F.col("exists") | (F.col("action") != "add"), F.col("sequence"))
+    sums = (R.last_before(accepted, key, "sequence", {"since": restart}).withColumn("since", F.coalesce(restart, "since"))
+            .groupBy(*key, "since").agg(F.sum("quantity").alias("label_count"), F.bool_or(F.col("action") == "remove").alias("removed"),
+                                        F.max(F.when(~F.col("exists"), F.col("sequence"))).alias("appended")))
+    entries = (sums.groupBy(*key).agg(F.max_by("label_count", "since").cast("bigint").alias("label_count"),
+                                      F.max_by("removed", "since").alias("removed"), F.max("appended").alias("appended"))
+               .where("NOT removed").select(*key, "label_count", "appended"))
+    entries = R.number_rows(entries, ["appended"], "position", group=["label_order_id"]).drop("appended")
+    return entries, checked.where("reason IS NOT NULL").unionByName(missing)
+
+
 def label_order_totals(merged: DataFrame) -> DataFrame:
     """Total labels and number of items per label order."""
     return merged.groupBy("label_order_id").agg(
