@@ -74,3 +74,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def subfolders(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The numbers N, ascending, of the completely written folders ``column=N`` below ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    found = [s.getPath() for s in fs.listStatus(hpath)]
+    return sorted(int(p.getName().split("=", 1)[1]) for p in found
+                  if p.getName().startswith(f"{column}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))

@@ -24,6 +24,21 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_for_lookup(df: DataFrame, path: str, key: str, also: Iterable[str] = (), row_group_mb: int = 16) -> DataFrame:
+    """Write ``df`` so that single rows are found fast, and return the table read back.
+
+    Rows are sorted by ``key`` over all files, so the smallest and largest key of
+    a row group rule out nearly all others.  ``also`` names further columns to
+    search by; their Bloom filters rule out row groups that lack a value.
+    """
+    writer = (df.repartitionByRange(key).sortWithinPartitions(key).write.mode("errorifexists")
+              .option("parquet.block.size", row_group_mb << 20))
+    for c in (key, *also):
+        writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_tables(db: Mapping[str, DataFrame], folder: str, threads: int = 4) -> dict[str, DataFrame]:
     """Write each table to ``folder/<table>.parquet`` and read them back.
 

@@ -6,15 +6,15 @@ them, each restartable from its checkpoint:
 * enrichment: each new entry is joined to the static catalogue, types, units
   and sites and appended to a Parquet sink (exactly once, by the file sink's
   commit log);
-* activity counts per day, or per rolling window of days: each micro-batch
-  appends its distinct (day, entry, item) rows to a table partitioned by month,
-  then recounts only the days it touched and writes those counts under its
-  batch id.  The current count of a day is the one of the latest batch that
-  touched it.  Because no watermark drops rows, entries that arrive late, or
-  after a far-future date, are still counted, and the result equals the
-  batch count over the whole log;
+* activity counts per day, or per rolling window of days: the state store
+  remembers which entries and items each day has had, so a micro-batch passes on
+  only new ones and writes how many there are, without reading stored entries
+  again.  Because no watermark drops rows, entries that arrive late, or after a
+  far-future date, are still counted, and the sums equal the batch count over
+  the whole log;
 * keyed upserts: each micro-batch adds its versions of rows in a folder of its
-  own, and reading the table picks the last version of each key.
+  own, and reading the table picks the last version of each key.  Older versions
+  can be merged into a base table, from which readers then start.
 
 Every write of a micro-batch is idempotent, so a batch replayed after a
 failure leaves the same result.
@@ -28,14 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from plantledger.operators.relational import bounded_lookup
 from plantledger.plans.views import discards_view, plantings_view
 from plantledger.schema import SCHEMAS
-
-
-#: Days touched by one micro-batch that may still be broadcast
-#: (after counting them) to pick them from the stored months.
-TOUCHED_MAX_ROWS = 100_000
+from plantledger.session import subfolders
 
 
 def read_log_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,8 +67,8 @@ def start_append(df: DataFrame, sink: str, checkpoint: str, available_now: bool
 
 # --- activity counts ------------------------------------------------------------------
 
-def day_entries(rows: DataFrame, ts: str, key: str, span_days: int = 1) -> DataFrame:
-    """Distinct (day, entry_id, item_id) rows; with ``span_days`` > 1 each entry counts on the days it spans.
+def day_entries(rows: DataFrame, ts: str, key: str, span_days: int = 1, distinct: bool = True) -> DataFrame:
+    """The (day, entry_id, item_id) rows, each once unless ``distinct`` is off; with ``span_days`` > 1 each entry counts on the days it spans.
 
     An entry dated on day ``d`` belongs to the windows of days ``d`` to
     ``d + span_days - 1`` (a window of day D runs from D - (span_days - 1)
@@ -85,7 +80,7 @@ def day_entries(rows: DataFrame, ts: str, key: str, span_days: int = 1) -> DataF
     else:
         r = r.select(F.explode(F.sequence("__d", F.date_add("__d", span_days - 1))).alias("day"),
                      "entry_id", "item_id")
-    return r.distinct()
+    return r.distinct() if distinct else r
 
 
 def count_days(entries: DataFrame) -> DataFrame:
@@ -101,36 +96,30 @@ def activity_by_day(log: DataFrame, ts: str, key: str, span_days: int = 1) -> Da
 
 def follow_activity(stream: DataFrame, ts: str, key: str, out: str, checkpoint: str, span_days: int = 1,
                     available_now: bool = True) -> StreamingQuery:
-    """Keep day counts current while a log streams in; see the module notes."""
-    entries_path = f"{out}/entries"
-    counts_path = f"{out}/counts"
+    """Keep day counts current while a log streams in; see the module notes.
+
+    The state has a row for each entry and each item of a day, spread over the
+    state partitions by all its columns, so a busy day is no burden to one task.
+    For histories beyond memory, let ``spark.sql.streaming.stateStore.providerClass``
+    name the RocksDB provider.
+    """
+    seen = day_entries(stream, ts, key, span_days, distinct=False).select("day", F.explode(F.array(
+        F.struct(F.lit("entry").alias("kind"), F.col("entry_id").alias("id")),
+        F.struct(F.lit("item").alias("kind"), F.col("item_id").alias("id")))).alias("x")).select("day", "x.*")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = day_entries(batch, ts, key, span_days).withColumn("month", F.trunc("day", "month")).persist()
-        try:
-            # Re-appending a replayed batch only adds duplicates, which distinct counts ignore.
-            rows.write.mode("append").partitionBy("month").parquet(entries_path)
-            touched = rows.select("month", "day").distinct()
-            # Months are few; as literals they keep the scan to their partitions.
-            months = [r.month for r in touched.select("month").distinct().collect()]
-            stored = (spark.read.parquet(entries_path).where(F.col("month").isin(months))
-                      .join(bounded_lookup(touched, touched, TOUCHED_MAX_ROWS), ["month", "day"], "left_semi"))
-            (count_days(stored).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}"))
-        finally:
-            rows.unpersist()
+        # A replayed batch gets the same rows from the state store and writes the same folder again.
+        (batch.groupBy("day").agg(F.count_if(F.col("kind") == "entry").alias("entries"), F.count_if(F.col("kind") == "item").alias("items"))
+         .write.mode("overwrite").parquet(f"{out}/new/batch={batch_id}"))
 
-    w = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    w = seen.where("id IS NOT NULL").dropDuplicates().writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def current_activity(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count of every day kept by :func:`follow_activity`."""
-    counts = spark.read.parquet(f"{out}/counts")
-    return counts.groupBy("day").agg(F.max_by(F.struct("entries", "items"), "batch_id").alias("c")) \
-        .select("day", F.col("c.entries").alias("entries"), F.col("c.items").alias("items"))
+    """The count of every day kept by :func:`follow_activity`."""
+    return spark.read.parquet(f"{out}/new").groupBy("day").agg(F.sum("entries").alias("entries"), F.sum("items").alias("items"))
 
 
 # --- keyed upserts ----------------------------------------------------------------------
@@ -157,6 +146,32 @@ def follow_upserts(stream: DataFrame, key: str, out: str, checkpoint: str, order
     return w.start()
 
 
+def merge_versions(spark: SparkSession, out: str, key: str, order_by: Sequence[str] = ()) -> int | None:
+    """Merge all versions stored so far into a base table; returns the number of the last batch in it.
+
+    Readers start from the newest complete base, and later batches are added as
+    before, so this can run while the stream does.  Nothing is deleted: folders
+    of merged batches and older bases are no longer read and may be removed.
+    """
+    batches = subfolders(spark, f"{out}/versions", "batch")
+    if not batches:
+        return None
+    last = batches[-1]
+    base, versions = _stored_versions(spark, out, last)
+    rows = versions if base is None else versions.unionByName(base) if versions is not None else base
+    latest_rows(rows, key, [*order_by, "batch"]).write.mode("overwrite").parquet(f"{out}/base/upto={last}")
+    return last
+
+
+def _stored_versions(spark: SparkSession, out: str, last: int | None = None) -> tuple[DataFrame | None, DataFrame | None]:
+    """The newest base table, and the versions of later batches, up to batch ``last`` if given."""
+    upto = max((b for b in subfolders(spark, f"{out}/base", "upto") if last is None or b < last), default=-1)
+    later = [b for b in subfolders(spark, f"{out}/versions", "batch") if b > upto and (last is None or b <= last)]
+    base = spark.read.parquet(f"{out}/base/upto={upto}") if upto >= 0 else None
+    versions = spark.read.option("basePath", f"{out}/versions").parquet(*[f"{out}/versions/batch={b}" for b in later]) if later else None
+    return base, versions if versions is None else versions.withColumn("batch", F.col("batch").cast("long"))
+
+
 def current_table(spark: SparkSession, out: str, key: str, order_by: Sequence[str] = (),
                   stored: DataFrame | None = None) -> DataFrame:
     """The rows that stand: per key the last version by ``order_by``, and by arrival where that is equal.
@@ -164,7 +179,10 @@ def current_table(spark: SparkSession, out: str, key: str, order_by: Sequence[st
     ``stored`` is the table that the versions change, if there was one; its rows
     come before all versions.
     """
-    versions = spark.read.parquet(f"{out}/versions")
     if stored is not None:
-        versions = versions.unionByName(stored, allowMissingColumns=True)
-    return latest_rows(versions, key, [*order_by, "batch"]).drop("batch")
+        stored = stored.withColumn("batch", F.lit(None).cast("long"))
+    found = [df for df in (*_stored_versions(spark, out), stored) if df is not None]
+    rows = found[0]
+    for more in found[1:]:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return latest_rows(rows, key, [*order_by, "batch"]).drop("batch")

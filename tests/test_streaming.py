@@ -103,3 +103,40 @@ def test_the_last_version_stands_in_any_order_of_arrival(spark):
     spark.createDataFrame(first, "pitch_id long, seq long, value string").write.mode("overwrite").parquet(f"{out}/state/versions/batch=0")
     table = S.current_table(spark, f"{out}/state", "pitch_id", ["seq"], stored).collect()
     assert sorted((r.pitch_id, r.value) for r in table) == [(1, "b"), (2, "x"), (7, "y"), (9, "kept")]
+
+
+def test_merged_versions_give_the_same_table(spark):
+    out = run_dir(spark, "test_merge")
+    schema = "pitch_id long, seq long, value string"
+
+    def arrive(batch, rows):
+        spark.createDataFrame(rows, schema).write.parquet(f"{out}/versions/batch={batch}")
+
+    def table():
+        return sorted(tuple(r) for r in S.current_table(spark, out, "pitch_id", ["seq"]).collect())
+
+    assert S.merge_versions(spark, out, "pitch_id", ["seq"]) is None
+    arrive(0, [(1, 1, "a"), (2, 5, "b")])
+    arrive(9, [(1, 3, "c")])
+    before = table()
+    assert S.merge_versions(spark, out, "pitch_id", ["seq"]) == 9 and table() == before == [(1, 3, "c"), (2, 5, "b")]
+    assert not any("versions" in f for f in S.current_table(spark, out, "pitch_id", ["seq"]).inputFiles())
+    arrive(10, [(1, 2, "late"), (2, 5, "again"), (3, 1, "new")])
+    after = table()
+    assert after == [(1, 3, "c"), (2, 5, "again"), (3, 1, "new")]
+    assert S.merge_versions(spark, out, "pitch_id", ["seq"]) == 10 and table() == after
+
+
+def test_activity_reads_no_stored_entries_again(spark):
+    log = discards(spark)
+
+    def start(landing, out):
+        stream = S.read_log_stream(spark, landing, "discard_log", max_files_per_trigger=1)
+        query = S.follow_activity(stream, "date_pitched", "pitch_id", f"{out}/state", f"{out}/ck")
+        query.awaitTermination()
+        inputs.append(query.lastProgress["numInputRows"])
+        return query
+
+    inputs = []
+    land_and_run(spark, log, start)
+    assert inputs == [4, 4]
