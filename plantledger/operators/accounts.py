@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantledger.functions.columns import strip_whitespace
-from plantledger.operators.relational import assign_ids
+from plantledger.operators.relational import assign_ids, last_before, number_rows
 
 USERS_SCHEMA = ("user_id bigint, role string, permission_level string, email string, active int, "
                 "created_at timestamp_ntz, updated_at timestamp_ntz")
@@ -119,6 +119,44 @@ def apply_account_events(users: DataFrame, events: DataFrame, as_of: Column) ->
     return new_users, ev.select("user_id", "seq", "event", "outcome")
 
 
+#: Events that open an account, with its first status.
+OPENING_STATUS = {"register": 0, "create": 1}
+
+
+def replay_account_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rebuild the accounts from the log of everything done to them.  Returns ``(accounts, refused)``.
+
+    ``log`` has ``seq, email, event`` and, for events that set them, ``role`` and
+    ``permission_level``; it applies in the order of ``seq``, which is unique.
+    ``register`` and ``create`` open an account, ``delete`` removes it and frees
+    its email, ``role`` and the status events change it.  Emails are trimmed
+    and lower-cased.  An event is refused if it has no email, opens an account that
+    exists, or needs one that doesn't.  ``accounts`` has ``user_id, email, role,
+    permission_level, active``; keys count the accepted openings in order,
+    also those of accounts deleted later.
+    """
+    status = F.lit(None).cast("long")
+    for name, code in (OPENING_STATUS | EVENT_STATUS).items():
+        status = F.when(F.col("event") == name, F.lit(code).cast("long")).otherwise(status)
+    opens = F.col("event").isin(list(OPENING_STATUS))
+    rows = log.withColumn("email", F.nullif(normalize_email(F.col("email")), F.lit("")))
+    # An account exists if the last event that opens or deletes it opens it, whether or not that was refused.
+    known = last_before(rows.where("email IS NOT NULL"), ["email"], "seq", {"exists": F.when(opens | (F.col("event") == "delete"), opens)})
+    known = known.withColumn("exists", F.coalesce("exists", F.lit(False)))
+    accepted = known.where(opens != F.col("exists"))
+    reason = F.when(F.col("email").isNull(), "no_email").when(opens, "exists").otherwise("no_account")
+    refused = rows.where("email IS NULL").unionByName(known.where(opens == F.col("exists")).drop("exists")).withColumn("reason", reason)
+    sets_role = opens | (F.col("event") == "role")
+    left = accepted.groupBy("email").agg(
+        F.max_by("role", F.when(sets_role, F.col("seq"))).alias("role"),
+        F.max_by("permission_level", F.when(sets_role, F.col("seq"))).alias("permission_level"),
+        F.max_by(status, F.when(status.isNotNull(), F.col("seq"))).alias("active"),
+        F.max(F.when(opens, F.col("seq"))).alias("opened"), F.max(F.when(F.col("event") == "delete", F.col("seq"))).alias("deleted"))
+    keys = number_rows(accepted.where(opens).select(F.col("seq").alias("opened")), ["opened"], "user_id")
+    accounts = left.where("deleted IS NULL OR deleted < opened").join(keys, "opened")
+    return accounts.select("user_id", "email", "role", "permission_level", "active"), refused
+
+
 def status_history(users: DataFrame, events: DataFrame) -> DataFrame:
     """Periods of one status per account: ``user_id, valid_from, valid_to, status``.
 

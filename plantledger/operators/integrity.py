@@ -64,8 +64,8 @@ def orphan_audit(db: Tables, edges: Sequence[Edge] = EDGES, parents: Tables | No
     ``parents`` optionally supplies other versions of the parent tables
     (for example repaired ones) to check ``db``'s children against.  With
     ``also_against``, a second count ``orphans_also`` checks the same child
-    rows against those parents in the same scan; rows that another edge drops
-    don't count on an edge that remaps.
+    rows against those parents in the same scan; rows that another edge drops,
+    and keys that are 0 already, don't count on an edge that remaps.
     """
     parents = parents or db
     parts = []
@@ -76,7 +76,7 @@ def orphan_audit(db: Tables, edges: Sequence[Edge] = EDGES, parents: Tables | No
         if also_against is not None:
             marked, more = _mark_orphans(marked, es, also_against, tag_prefix="__n")
             dropped = reduce(Column.__or__, [f for e, f in zip(es, more) if e.action == "drop"], F.lit(False))
-            aggs += [F.count_if(f if e.action == "drop" else f & ~dropped).alias(f"__d{i}")
+            aggs += [F.count_if(f if e.action == "drop" else f & (F.col(e.column) != 0) & ~dropped).alias(f"__d{i}")
                      for i, (e, f) in enumerate(zip(es, more))]
         counts = marked.agg(*aggs)
 

@@ -82,9 +82,10 @@ def receive_orders(orders: DataFrame, lines: DataFrame, receipts: DataFrame, as_
 def set_order_received(orders: DataFrame, changes: DataFrame, as_of: Column) -> tuple[DataFrame, DataFrame]:
     """Set (``received`` true) or clear (false) the header's received date; lines are untouched.
 
-    Returns ``(new_orders, outcomes)`` with ``order_id, date_received, outcome``.
+    If the changes to an order contradict each other, it is set.  Returns
+    ``(new_orders, outcomes)`` with ``order_id, date_received, outcome``.
     """
-    ch = changes.select(F.col("order_id").alias("__cid"), F.col("received").alias("__set")).distinct()
+    ch = changes.groupBy(F.col("order_id").alias("__cid")).agg(F.max("received").alias("__set"))
     o = orders.join(ch, F.col("order_id") == F.col("__cid"), "left")
     new_value = F.when(F.col("__set"), as_of).otherwise(F.lit(None).cast("timestamp_ntz"))
     hit = F.col("__cid").isNotNull()
@@ -151,6 +152,41 @@ def assign_destinations(lines: DataFrame, allocations: DataFrame, requests: Data
     return new_alloc, inserted, all_zero
 
 
+def allocate_entries(lines: DataFrame, allocations: DataFrame, sites: DataFrame, entries: DataFrame,
+                     default_unit_id: int = 1) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Allocate lines to sites in the quantities typed for them.
+
+    ``entries`` has ``entry_id, order_item_id, quantity, location``; site names
+    match exactly, and of sites with one name the highest key counts.  Of several
+    entries for one line and site only the last one counts.  It is refused if
+    the line or site doesn't exist, the site has key 0, the quantity is below 1 or
+    the line is already allocated there.  Units and new keys are found as in
+    :func:`assign_destinations`, keys by line and site.
+
+    Returns ``(new_allocations, inserted, refused)``.
+    """
+    named = encode_names(entries, "location", sites, "location", "location_id").drop("key_count")
+    pair = ["order_item_id", "location_id"]
+    last = named.groupBy(*pair).agg(F.max("entry_id").alias("entry_id"), F.max_by("quantity", "entry_id").alias("quantity"))
+    known = lines.select(F.col("order_item_id").alias("__lid"))
+    stored = allocations.select(F.col("order_item_id").alias("__aid"), F.col("location_id").alias("__site")).distinct()
+    checked = (last.join(known, F.col("order_item_id") == F.col("__lid"), "left")
+               .join(stored, (F.col("order_item_id") == F.col("__aid")) & (F.col("location_id") == F.col("__site")), "left")
+               .withColumn("reason", F.when(F.col("__lid").isNull(), "unknown_line")
+                           .when(F.coalesce("location_id", F.lit(0)) == 0, "unknown_site")
+                           .when(~F.coalesce(F.col("quantity") >= 1, F.lit(False)), "bad_quantity")
+                           .when(F.col("__aid").isNotNull(), "allocated_already")))
+    fresh = checked.where("reason IS NULL").select(*pair, F.col("quantity").cast("bigint").alias("count"))
+    units = (allocations.join(fresh.select("order_item_id"), "order_item_id", "left_semi").groupBy("order_item_id")
+             .agg(F.min_by("unit_id", "order_item_destination_id").alias("unit_id")))
+    fresh = fresh.join(units, "order_item_id", "left").withColumn(
+        "unit_id", F.coalesce(F.nullif("unit_id", F.lit(0)), F.lit(default_unit_id)).cast("bigint"))
+    inserted = assign_ids(fresh, allocations, "order_item_destination_id", pair).select(
+        "order_item_destination_id", *pair, "count", "unit_id")
+    refused = checked.where("reason IS NOT NULL").select("entry_id", *pair, "quantity", "reason")
+    return allocations.unionByName(inserted.select(*allocations.columns)), inserted, refused
+
+
 def create_orders(orders: DataFrame, lines: DataFrame, suppliers: DataFrame, headers: DataFrame,
                   new_lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Place new orders from requests, resolving supplier names to keys and assigning keys.

@@ -74,6 +74,7 @@ SIDE_SCHEMAS: dict[str, T.StructType] = {
     "planting_destinations": _struct(("planting_destination_id", L), ("planting_id", L), ("location_id", L),
                                      ("units_destined", S), ("purpose_comments", S)),
     "count_sends": _struct(("send_id", L), *((f.name, f.dataType) for f in SCHEMAS["stock_counts"].fields)),
+    "line_receipts": _struct(("receipt_id", L), ("order_item_id", L), ("received", B), ("note", S)),
 }
 
 #: The typed price table that the price sheet loads into.
@@ -149,3 +150,12 @@ EDGES: tuple[Edge, ...] = (
     Edge("discard_log", "item_id", "plant_catalog"),
     Edge("discard_log", "unit_id", "pack_units"),
 )
+
+#: References of prices (once loaded as numbers), notes and planting destinations, repaired on their own.
+SIDE_EDGES: tuple[Edge, ...] = (
+    Edge("price_list", "item_id", "plant_catalog"),
+    Edge("price_list", "unit_id", "pack_units"),
+    Edge("season_notes", "item_id", "plant_catalog"),
+    Edge("planting_destinations", "planting_id", "planting_log", "drop"),
+    Edge("planting_destinations", "location_id", "grow_sites"),
+)
