@@ -37,7 +37,7 @@ ABSORBED_PERCENT = 100
 #: Bits of the filter for each frequent phrase, and at most in all.  A fuller filter lets more through, nothing else.
 FILTER_BITS_EACH, FILTER_BITS_MOST = 16, 1 << 29
 #: Bytes of text that are counted at once.
-_CHUNK = 8 << 20
+_CHUNK = 4 << 20
 #: Capital letters to small ones, tabs to spaces, and all marks that end a piece to full stops.
 _TABLE = bytes(46 if c in b".,;:!?\n\x0b\x0c\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 

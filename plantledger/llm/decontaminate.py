@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm.tables import read_table, stored
+from plantledger.llm.tables import read_table, stored, unused_name
 
 #: Bytes of benchmark text that one search table is built from; more text is searched for in several passes.
 TABLE_BYTES = 4 << 20
@@ -168,8 +168,9 @@ CONTAMINATED = "n_hit > 0 AND 20 * n_hit >= n_words"
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without those that consist of benchmark passages to a twentieth or more."""
-    dropped = passage_hits(docs, benchmark, id_col, text_col).where(CONTAMINATED).select(F.col("id").alias("_id")).distinct()
-    return docs.join(stored(dropped, "contaminated"), docs[id_col] == F.col("_id"), "left_anti")
+    other = unused_name(docs, "dropped_id")
+    dropped = passage_hits(docs, benchmark, id_col, text_col).where(CONTAMINATED).select(F.col("id").alias(other)).distinct()
+    return docs.join(stored(dropped, "contaminated"), docs[id_col] == F.col(other), "left_anti")
 
 
 def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

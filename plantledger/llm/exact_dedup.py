@@ -1,32 +1,25 @@
 """Exact duplicates by progressive refinement: length, then a hash of the start, then the full digest.
 
-Each step only passes on the rows that could still have a twin.  What a step
-found travels as a set of at most :data:`BUCKETS` hash buckets, which bounds the
-broadcast at any corpus size; a row let through by a shared bucket is sorted out
-by the next step, and the full digest decides.  Texts are never shuffled.
+Each step only passes on the rows that could still have a twin, and groups form
+among those that pass both.  The steps work on a table of lengths and hashes, so
+texts are neither shuffled nor compared, and a length or a start that very many
+documents share is one row of the table that is joined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantledger.llm.tables import read_table, stored
+from plantledger.llm.tables import read_table, stored, unused_name
 
-#: Buckets that a set of repeated keys is folded into before it is broadcast.
-BUCKETS = 1 << 18
 #: Characters at the start of a text that the second step hashes.
 PREFIX_CHARS = 256
 
 
-def _bucket(*keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
-
-
 def _repeated(rows: DataFrame, *keys: str) -> DataFrame:
-    """The buckets of key values that several rows share, one row per bucket."""
-    return (rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
-            .select(_bucket(*keys).alias("bucket")).distinct())
+    """The key values that several rows share."""
+    return stored(rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys), "exact-repeated")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -40,37 +33,30 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     share one fate and each count in ``group_size``; rows without an id stay
     only if no equal text has one.  Other columns of ``docs`` are ignored.
     """
-    rows = (docs.select(F.col(id_col).alias("id"),
-                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-            .withColumn("size", F.octet_length("text")))
-    start = F.xxhash64(F.substring("text", 1, PREFIX_CHARS))
-    same_size = F.broadcast(_repeated(rows, "size"))
-    sized = rows.withColumn("bucket", _bucket("size")).join(same_size, "bucket", "left_semi")
-    same_start = F.broadcast(_repeated(sized.select("size", start.alias("start")), "size", "start")
-                             .withColumn("candidate", F.lit(True)))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     full = F.sha2(F.col("text").cast("binary"), 256)
-    hashed = stored(
-        rows.withColumn("start", start).withColumn("bucket", _bucket("size", "start"))
-        .join(same_start, "bucket", "left")
-        .select("id", (full if digest_all else F.when(F.col("candidate"), full)).alias("digest"))
-        .withColumn("key", F.coalesce("digest", F.concat(F.lit("row "), F.uuid()))), "exact-digests")
-    groups = stored(hashed.where("digest IS NOT NULL").groupBy("key")
-                    .agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
-                    .where("group_size > 1"), "exact-groups")
-    return (hashed.join(groups, "key", "left")
-            .withColumn("alone", F.col("group_size").isNull())
-            .select("id", F.when(F.col("alone"), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    (F.col("alone") | F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"), "digest"))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumns(
+        {"size": F.octet_length("text"), "start": F.xxhash64(F.substring("text", 1, PREFIX_CHARS))})
+    known = stored(rows.select("id", "size", "start", (full if digest_all else F.lit(None).cast("string")).alias("digest")), "exact-sizes")
+    same_size = known.join(_repeated(known, "size"), "size", "left_semi")
+    twins = _repeated(same_size, "size", "start")
+    # The full content counts only for rows that passed both steps.
+    content = known if digest_all else rows.withColumn("digest", full)
+    survivors = stored(content.join(twins, ["size", "start"], "left_semi").select("id", "digest"), "exact-digests")
+    groups = stored(survivors.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")), "exact-groups")
+    grouped = survivors.join(groups, "digest").select(
+        "id", "keep_id", "group_size", ((F.col("group_size") == 1) | F.col("id").eqNullSafe(F.col("keep_id"))).alias("kept"), "digest")
+    alone = known.join(twins, ["size", "start"], "left_anti").select(
+        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest")
+    return grouped.unionByName(alone)
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text another document with a larger id repeats."""
-    dropped = (exact_duplicates(docs, id_col, text_col).where("NOT kept")
-               .select(F.col("id").alias("_id"), F.col("digest").alias("_digest")))
+    other, digest = unused_name(docs, "dropped_id"), unused_name(docs, "dropped_digest")
+    dropped = exact_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col("id").alias(other), F.col("digest").alias(digest))
     text = F.coalesce(docs[text_col].cast("string"), F.lit("")).cast("binary")
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_id")) & (F.sha2(text, 256) == F.col("_digest")),
-                     "left_anti")
+    return docs.join(dropped, docs[id_col].eqNullSafe(F.col(other)) & (F.sha2(text, 256) == F.col(digest)), "left_anti")
 
 
 def run_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,16 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from plantledger.llm.tables import read_table, stored
 
 #: Documents packed together.  Larger groups waste less room and need more memory in a task.
 GROUP_DOCUMENTS = 16384
-#: Distinct words whose ids a worker keeps before it starts anew.
-CACHED_WORDS = 1 << 20
+#: Distinct words whose ids a worker keeps before it starts anew, and the longest of them.
+CACHED_WORDS, CACHED_LENGTH = 1 << 20, 64
+#: Characters of white space in a row from which the slower engine encodes a text, as the faster one fails on very long runs.
+LONG_SPACE = 10_000
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -45,7 +48,8 @@ class Encoder:
     the same ids.  Added tokens, such as the one that ends a text, are recognised
     wherever their strings stand and get their own ids.  No other token spans a
     single space that a visible character follows, so texts are cut there and the
-    ids of the parts are remembered.
+    ids of the parts are remembered.  Texts with very long white space are left
+    to ``tokenizers`` itself.
     """
 
     def __init__(self, vocabulary: str):
@@ -57,8 +61,11 @@ class Encoder:
         self.encode = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self.known: dict[str, bytes] = {}
         self.irregular, self.cut = re.compile(r" \s"), re.compile(r" (?=\S)")
+        self.vocabulary, self.long_space = vocabulary, re.compile(rf"\s{{{LONG_SPACE}}}")
 
     def ids(self, text: str) -> bytes:
+        if len(text) >= LONG_SPACE and self.long_space.search(text):
+            return array("I", Tokenizer.from_file(self.vocabulary).encode(text, add_special_tokens=False).ids).tobytes()
         return b"".join(self.added[part] if k % 2 else self._plain(part) for k, part in enumerate(self.marks.split(text)))
 
     def _plain(self, text: str) -> bytes:
@@ -76,7 +83,9 @@ class Encoder:
         for word in rest:
             ids = known.get(word)
             if ids is None:
-                ids = known[word] = self._packed(" " + word)
+                ids = self._packed(" " + word)
+                if len(word) <= CACHED_LENGTH:
+                    known[word] = ids
             parts.append(ids)
         return b"".join(parts)
 
@@ -148,11 +157,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_documents: int =
 
     Needs the columns ``id``, ``start`` and ``length`` (1 to ``capacity``); all
     others ride along.  Pieces of a sequence follow each other without gaps from
-    offset 0.  Groups are drawn by a hash of the id, so they are equally large
-    whatever order or source the documents come from.
+    offset 0.  A piece as long as a sequence is one, with a negative number, so at
+    most one piece of each document is left to pack.  Groups are drawn by a hash
+    of the id, so they are equally large whatever the order, source or length of
+    the documents.
     """
     pieces = stored(pieces, "pieces")
-    groups = -(-pieces.where("start = 0").count() // group_documents) or 1
+    whole = pieces.where(F.col("length") == capacity).withColumns(
+        {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    pieces = pieces.where(F.col("length") < capacity)
+    groups = -(-pieces.count() // group_documents) or 1
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema]
 
     def work(table: pa.Table) -> pa.Table:
@@ -163,7 +177,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_documents: int =
                 .append_column("offset", pa.array(offsets)))
 
     grouped = pieces.withColumn("_group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("long"))
-    return grouped.groupBy("_group").applyInArrow(work, ", ".join([*fields, "sequence_id long", "offset long"]))
+    return grouped.groupBy("_group").applyInArrow(work, ", ".join([*fields, "sequence_id long", "offset long"])).unionByName(whole)
 
 
 def packed_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = 1024) -> DataFrame:

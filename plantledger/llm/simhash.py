@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.llm.components import connected_components
-from plantledger.llm.tables import read_table, stored
+from plantledger.llm.tables import read_table, stored, unused_name
 
 BLOCKS = 5
 #: Members of a block up to which they are compared pair by pair; larger blocks
@@ -127,9 +127,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                          distance: int = 2) -> DataFrame:
     """``docs`` with only the document of the smallest id of each group of near duplicates."""
-    dropped = near_duplicates(docs, id_col, text_col, shingle, distance).where("id <> component_id").select(
-        F.col("id").alias("_id"))
-    return docs.join(dropped, docs[id_col] == F.col("_id"), "left_anti")
+    other = unused_name(docs, "dropped_id")
+    dropped = near_duplicates(docs, id_col, text_col, shingle, distance).where("id <> component_id").select(F.col("id").alias(other))
+    return docs.join(dropped, docs[id_col] == F.col(other), "left_anti")
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

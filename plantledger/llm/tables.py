@@ -20,3 +20,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` is called that, for a column that only a join needs."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

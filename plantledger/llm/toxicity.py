@@ -1,9 +1,9 @@
 """Scoring texts for toxicity with a linear classifier on character n-grams.
 
 Each n-gram that a text holds is a feature, scaled by its naive Bayes log-count
-ratio: how much more often toxic texts hold it than others.  The ratios come from
-all labelled texts; the weights are fitted on a bounded sample of each label, and
-texts kept out of that fit turn the scores into probabilities.
+ratio: how much more often toxic texts hold it than others.  Ratios and weights
+are fitted on a bounded sample of each label, and texts kept out of that fit turn
+the scores into probabilities.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantledger.llm.tables import read_table
+from plantledger.operators.relational import bounded_lookup
 
 #: Hash buckets for n-grams of :data:`SHORTEST` to :data:`LONGEST` characters, word edges included.
 FEATURES = 1 << 18
 SHORTEST, LONGEST = 3, 6
-#: Labelled texts of each label that the weights are fitted on, about.
+#: Labelled texts of each label that the classifier is fitted on, about.
 SAMPLE_PER_LABEL = 4000
 #: Score from which a text is predicted to be toxic.
 THRESHOLD = 0.3
@@ -109,22 +110,13 @@ def fit_scale(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray, shift
     return float(at[0]), float(at[1])
 
 
-def _feature_counts(labelled: DataFrame) -> np.ndarray:
-    """How many texts of each label (0, 1) hold each feature; the last column counts the texts."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, FEATURES + 1), dtype=np.int64)
-        for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                total[label, ngrams(text.as_py())] += 1
-                total[label, -1] += 1
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.ravel()[at])], ["feature", "n"])
-
-    counted = (labelled.select("text", "label").mapInArrow(work, "feature long, n long")
-               .groupBy("feature").agg(F.sum("n").alias("n")).toArrow())
-    out = np.zeros(2 * (FEATURES + 1))
-    out[counted["feature"].to_numpy()] = counted["n"].to_numpy()
-    return out.reshape(2, -1)
+def naive_bayes_ratios(rows: list[tuple[np.ndarray, int]]) -> np.ndarray:
+    """For each feature, the logarithm of how much more often texts with label 1 hold it than those with label 0."""
+    counts, totals = np.ones((2, FEATURES)), np.full(2, 2)
+    for found, label in rows:
+        counts[label, found] += 1
+        totals[label] += 1
+    return np.log(counts[1] / totals[1]) - np.log(counts[0] / totals[0])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
@@ -132,39 +124,42 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """A model of the texts in ``docs`` that ``labels`` marks with 1 in ``label_col``, against those that it marks with 0.
 
     Other labels, NULL ones and labels without a document are left out.  The
-    sample for the weights is drawn by a hash of the id, so the same rows give
-    the same model; a tenth of it, weighted to stand for all labelled texts,
-    fits the scale of the scores.  If one of the labels is absent, every text
-    scores as the other one, and near 0 without any label.
+    classifier is fitted on about ``sample_per_label`` texts of each label, drawn
+    by a hash of the id, so the same rows give the same model; only their ids
+    travel to the documents.  A tenth of the sample, weighted to stand for all
+    labels, fits the scale of the scores.  If one of the labels is absent, every
+    text scores as the other one, and near 0 without any label.
     """
-    marks = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
-    labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
-        marks, F.col("id") == F.col("_id")).select("id", "text", "label")
-    counts = _feature_counts(labelled)
-    clean, toxic = counts[:, -1]
-    if not clean or not toxic:
-        return ToxicityModel(np.zeros(FEATURES), bias=35.0 if toxic else -35.0)
-    ratios = np.log((counts[1, :-1] + 1) / (toxic + 2)) - np.log((counts[0, :-1] + 1) / (clean + 2))
-    shares = np.minimum(1.0, sample_per_label / np.array([clean, toxic]))
+    marks = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)").distinct()
+    sizes = {r["label"]: r["count"] for r in marks.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return ToxicityModel(np.zeros(FEATURES), bias=35.0 if 1 in sizes else -35.0)
+    shares = np.array([min(1.0, sample_per_label / sizes[label]) for label in (0, 1)])
+    draw = F.pmod(F.xxhash64("_id"), F.lit(1 << 30))
+    share = F.when(F.col("label") == 1, F.lit(float(shares[1]))).otherwise(F.lit(float(shares[0])))
+    drawn = marks.withColumn("draw", draw).where(F.col("draw") < share * (1 << 30))
+    sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
+        bounded_lookup(drawn, max_rows=4 * sample_per_label), F.col("id") == F.col("_id")).select("draw", "text", "label")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        drawn = []
+        found = []
         for batch in batches:
-            for draw, text, label in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
-                drawn.append((draw, label, ngrams(text.as_py()).astype(np.int32)))
-        drawn.sort(key=lambda r: (r[0], r[1], r[2].tobytes()))
-        weights, bias = fit_weights([(at, label) for k, (_, label, at) in enumerate(drawn) if k % 10 != 9], ratios)
-        out = [(weights[at].sum() + bias, label) for k, (_, label, at) in enumerate(drawn) if k % 10 == 9]
+            for at, text, label in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+                found.append((at, label, ngrams(text.as_py()).astype(np.int32)))
+        found.sort(key=lambda r: (r[0], r[1], r[2].tobytes()))
+        rows = [(at, label) for k, (_, label, at) in enumerate(found) if k % 10 != 9]
+        weights, bias = fit_weights(rows, naive_bayes_ratios(rows))
+        out = [(weights[at].sum() + bias, label) for k, (_, label, at) in enumerate(found) if k % 10 == 9]
         logits, marked = np.array([z for z, _ in out]), np.array([label for _, label in out], dtype=np.int64)
         slope, shift = fit_scale(logits, marked, 1 / shares[marked], float(np.log(shares[0] / shares[1])))
         file = io.BytesIO()
         np.savez_compressed(file, weights=weights.astype(np.float32), slope=slope, bias=slope * bias + shift)
         yield pa.RecordBatch.from_arrays([pa.array([file.getvalue()], pa.binary())], ["model"])
 
-    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
-    share = F.when(F.col("label") == 1, F.lit(float(shares[1]))).otherwise(F.lit(float(shares[0])))
-    sample = labelled.select(draw.alias("draw"), "text", "label").where(F.col("draw") < share * (1 << 30))
-    fitted = np.load(io.BytesIO(sample.repartition(1).mapInArrow(work, "model binary").first()[0]))
+    made = sample.repartition(1).mapInArrow(work, "model binary").first()
+    if made is None:  # no label has a document
+        return ToxicityModel(np.zeros(FEATURES), bias=-35.0)
+    fitted = np.load(io.BytesIO(made[0]))
     return ToxicityModel(fitted["weights"], float(fitted["slope"]), float(fitted["bias"]))
 
 

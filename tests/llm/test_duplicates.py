@@ -49,6 +49,21 @@ def test_dropping_keeps_columns_and_one_copy(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 4, 5, 8, 9, 10, 10]
 
 
+def test_groups_form_among_rows_that_pass_both_steps(spark):
+    rows = [(1, "same start" * 40 + "x"), (2, "same start" * 40 + "y"), (3, "same start" * 40 + "x"), (4, "shorter"), (5, "shortel")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), digest_all=True)
+    assert sorted((r.id, r.keep_id, r.group_size) for r in found.collect()) == [(1, 3, 2), (2, 2, 1), (3, 3, 2), (4, 4, 1), (5, 5, 1)]
+    # Only rows 1 to 3 share their length and start with another one.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "size" in plan and "start" in plan
+
+
+def test_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b", 5, 6, 7), (2, "a b", 5, 6, 7)], "doc_id long, text string, _id int, dropped_id int, dropped_digest int")
+    for drop, left in ((exact_dedup.drop_exact_duplicates, 2), (simhash.drop_near_duplicates, 1)):
+        assert [tuple(r) for r in drop(docs).collect()] == [(left, "a b", 5, 6, 7)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.exact_duplicates(docs).count() == 0

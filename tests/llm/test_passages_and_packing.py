@@ -74,6 +74,12 @@ def test_ids_are_those_of_the_tokenizer():
         assert np.frombuffer(encode(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_two_million_spaces_are_encoded():
+    text = "a" + " " * 2_000_000 + "b" + "\n " * 6000
+    found = np.frombuffer(packing.Encoder(VOCABULARY).ids(text), "<u4").tolist()
+    assert found == Tokenizer.from_file(VOCABULARY).encode(text, add_special_tokens=False).ids
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     pick = random.Random(2)
     for n in (1, 2, 7, 60):
