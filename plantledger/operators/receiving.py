@@ -18,7 +18,7 @@ def receive_lines(orders: DataFrame, lines: DataFrame, receipts: DataFrame, as_o
 
     ``receipts`` has ``receipt_id, order_item_id, received, note`` and applies in
     the order of ``receipt_id``.  The last ``received`` that isn't NULL becomes
-    the line's flag (false unticks it), and every note with text is appended,
+    the line's flag (false unticks it), and every note that isn't empty is appended,
     dated ``as_of``, to the line's comments.  Receipts of unknown lines and of
     lines whose order is missing or received change nothing.
 
@@ -30,10 +30,11 @@ def receive_lines(orders: DataFrame, lines: DataFrame, receipts: DataFrame, as_o
     note = F.struct("receipt_id", "note")
     merged = (receipts.join(open_lines, "order_item_id", "left_semi").groupBy(F.col("order_item_id").alias("__lid"))
               .agg(F.max_by("received", F.when(F.col("received").isNotNull(), F.col("receipt_id"))).alias("__flag"),
-                   F.array_sort(F.collect_list(F.when(F.col("note") != "", note))).alias("__notes")))
+                   F.array_sort(F.collect_list(F.when(F.length("note") > 0, note))).alias("__notes")))
     j = lines.join(merged, F.col("order_item_id") == F.col("__lid"), "left")
     comments = F.when(F.size("__notes") > 0, F.aggregate(
-        "__notes", F.coalesce("order_comments", F.lit("")), lambda text, n: X.append_dated_note(text, n["note"], as_of))) \
+        "__notes", F.coalesce("order_comments", F.lit("")), lambda text, n: X.strip_whitespace(
+            F.concat(text, F.lit("\n["), F.date_format(as_of, "MM/dd/yy"), F.lit("] "), n["note"])))) \
         .otherwise(F.col("order_comments"))
     changed = {"received": F.coalesce("__flag", "received"), "order_comments": comments}
     j = j.select("__lid", *[changed.get(c, F.col(c)).alias(c) for c in lines.columns])

@@ -156,13 +156,15 @@ def discard_reason_classes(db: Tables) -> DataFrame:
     d = (db["discard_log"].where(F.col("date_pitched").isNotNull())
          .select("pitch_id", "date_pitched", "number_of_units", "pitch_reason")
          .distinct())
+    exact = F.col("qty").try_cast("decimal(28,10)")
     return (d.select(F.trunc(F.to_date("date_pitched"), "month").alias("month"),
                      X.discard_reason_class("pitch_reason").alias("reason_class"),
                      X.parse_quantity("number_of_units").alias("qty"))
             .groupBy("month", "reason_class")
-            # Summed as exact decimals, so the total does not depend on the order rows arrive in.
+            # Summed as exact decimals, so the total does not depend on the order rows arrive in; absurd quantities don't fit one.
             .agg(F.count(F.lit(1)).alias("discards"),
-                 F.sum(F.col("qty").cast("decimal(38,10)")).cast("double").alias("quantity")))
+                 (F.coalesce(F.sum(exact).cast("double"), F.lit(0.0))
+                  + F.sum(F.when(exact.isNull(), F.col("qty")).otherwise(0.0))).alias("quantity")))
 
 
 #: Quantity text columns per table: (table, key, columns).

@@ -1,6 +1,6 @@
 """Following the field logs as Structured Streaming queries.
 
-Log entries land as Parquet files in a folder.  Three kinds of query follow
+Log entries land as Parquet files in a folder.  Four kinds of query follow
 them, each restartable from its checkpoint:
 
 * enrichment: each new entry is joined to the static catalogue, types, units
@@ -14,7 +14,8 @@ them, each restartable from its checkpoint:
   the whole log;
 * keyed upserts: each micro-batch adds its versions of rows in a folder of its
   own, and reading the table picks the last version of each key.  Older versions
-  can be merged into a base table, from which readers then start.
+  can be merged into a base table, from which readers then start;
+* order progress: receipts of single lines keep the counts of their orders current.
 
 Every write of a micro-batch is idempotent, so a batch replayed after a
 failure leaves the same result.
@@ -186,3 +187,42 @@ def current_table(spark: SparkSession, out: str, key: str, order_by: Sequence[st
     for more in found[1:]:
         rows = rows.unionByName(more, allowMissingColumns=True)
     return latest_rows(rows, key, [*order_by, "batch"]).drop("batch")
+
+
+# --- progress of orders -----------------------------------------------------------------
+
+def follow_order_progress(receipts: DataFrame, lines: DataFrame, orders: DataFrame, out: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep a table of how far pending orders have come in, while receipts of their lines stream in.
+
+    Each micro-batch stores, per line, its receipt with the highest key that says
+    whether the line is received, and counts the orders of those lines anew.
+    Receipts may arrive in any order and more than once.
+    """
+    pending = orders.where("date_received IS NULL").select("order_id")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark, path = batch.sparkSession, f"{out}/receipts"
+        says = F.when(F.col("received").isNotNull(), F.col("receipt_id"))
+        (batch.where("order_item_id IS NOT NULL").groupBy("order_item_id")
+         .agg(F.max_by("received", says).alias("said"), F.max(says).alias("receipt_id")).write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
+        named = spark.read.parquet(f"{path}/batch={batch_id}").select("order_item_id")
+        touched = lines.join(named, "order_item_id", "left_semi").select("order_id").distinct().join(pending, "order_id", "left_semi")
+        counted = lines.join(touched, "order_id", "left_semi").select("order_id", "order_item_id", "received")
+        said = (spark.read.parquet(path).where(F.col("batch") <= batch_id).join(counted.select("order_item_id"), "order_item_id", "left_semi")
+                .groupBy("order_item_id").agg(F.max_by("said", "receipt_id").alias("said")))
+        here = F.coalesce("said", "received", F.lit(False))
+        (counted.join(said, "order_item_id", "left").groupBy("order_id")
+         .agg(F.count(F.lit(1)).alias("line_count"), F.count_if(here).alias("received_count"))
+         .write.mode("overwrite").parquet(f"{out}/progress/batch={batch_id}"))
+
+    w = receipts.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
+def current_progress(spark: SparkSession, out: str) -> DataFrame:
+    """``order_id, line_count, received_count, complete`` of every order that :func:`follow_order_progress` counted."""
+    counts = spark.read.parquet(f"{out}/progress").groupBy("order_id").agg(
+        F.max_by("line_count", "batch").alias("line_count"), F.max_by("received_count", "batch").alias("received_count"))
+    return counts.withColumn("complete", F.col("line_count") == F.col("received_count"))

@@ -113,3 +113,16 @@ def test_label_merge(spark):
     assert sorted(r.reason for r in refused.collect()) == ["bad_quantity", "no_item", "unknown_item"]
     t = label_order_totals(merged).first()
     assert (t.total_labels, t.total_items) == (7, 2)
+
+
+def test_blank_notes_are_stamped_and_opposite_changes_give_one_order(spark):
+    orders = spark.createDataFrame([(1, None), (2, None)], "order_id long, date_received timestamp_ntz")
+    lines = spark.createDataFrame([(10, 1, None, None)], "order_item_id long, order_id long, received boolean, order_comments string")
+    receipts = spark.createDataFrame([(1, 10, None, "  "), (2, 10, None, ""), (3, 10, None, None)],
+                                     "receipt_id long, order_item_id long, received boolean, note string")
+    _, changed = RC.receive_lines(orders, lines, receipts, ntz("2024-03-13 12:00:00"))
+    assert [r.order_comments for r in changed.collect()] == ["[03/13/24]"]
+    changes = spark.createDataFrame([(1, True), (1, False), (2, False)], "order_id long, received boolean")
+    new, outcomes = RC.set_order_received(orders, changes, ntz("2024-03-13 12:00:00"))
+    assert sorted((r.order_id, r.date_received is not None) for r in new.collect()) == [(1, True), (2, False)]
+    assert outcomes.count() == 2
