@@ -258,13 +258,40 @@ def price_rules() -> list[tuple[str, Column]]:
     return [("price", F.coalesce(F.col("unit_price") <= 0, F.lit(True)))]
 
 
+#: Buckets of keys that two versions of a table are first compared by, and so the rows of the table that is broadcast.
+KEY_BUCKETS = 1 << 14
+
+
+def key_bucket(key: str, buckets: int = KEY_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def bucket_digests(df: DataFrame, key: str, cols: Sequence[str], buckets: int = KEY_BUCKETS) -> DataFrame:
+    """``bucket, digest``: what the rows with the keys of each bucket amount to, whatever their order."""
+    cells = [F.col(c) for c in (key, *cols)]
+    filled = F.concat(*[F.when(c.isNull(), "0").otherwise("1") for c in cells])  # hashes skip NULLs
+    one, two = F.xxhash64(filled, *cells), F.xxhash64(F.lit("second"), *reversed(cells), filled)
+    return (df.select(key_bucket(key, buckets).alias("bucket"), one.alias("one"), two.alias("two")).groupBy("bucket")
+            .agg(F.concat_ws("-", F.count(F.lit(1)).cast("string"), F.hex(F.bit_xor("one")), F.hex(F.bit_xor("two")),
+                             F.hex(F.sum(F.shiftright("two", 32)))).alias("digest")))
+
+
+def _changed_buckets(a: DataFrame, b: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
+    """The buckets of keys in which two versions differ: at most :data:`KEY_BUCKETS` rows, which may be broadcast."""
+    both = bucket_digests(a, key, cols).join(bucket_digests(b, key, cols).withColumnRenamed("digest", "other"), "bucket", "full_outer")
+    return F.broadcast(both.where(~F.col("digest").eqNullSafe(F.col("other"))).select(F.col("bucket").alias("__bucket")))
+
+
 def snapshot_diff(before: DataFrame, after: DataFrame, key: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Changed cells of rows present in both versions, as ``(key, column_name, old_value, new_value)``.
 
     Two NULLs are equal and the key is never compared.  Values are shown as
-    text (timestamps as ``yyyy-MM-dd HH:mm:ss``).
+    text (timestamps as ``yyyy-MM-dd HH:mm:ss``).  Digests of buckets of keys are
+    compared first, and only rows of buckets that differ are joined.
     """
     cols = [c for c in (cols or before.columns) if c != key]
+    changed = _changed_buckets(before, after, key, cols)
+    before, after = (df.join(changed, key_bucket(key) == F.col("__bucket"), "left_semi") for df in (before, after))
     b = before.select(F.col(key), *[F.col(c).alias(f"__b_{c}") for c in cols])
     a = after.select(F.col(key).alias("__a_key"), *[F.col(c).alias(f"__a_{c}") for c in cols])
     j = b.join(a, F.col(key) == F.col("__a_key"), "inner")
@@ -285,8 +312,15 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: str, cols: Sequence[
 
 
 def reconcile(copy: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Mark each key ``in_sync``, ``different``, ``missing_in_copy`` or ``missing_in_source``."""
+    """Mark each key ``in_sync``, ``different``, ``missing_in_copy`` or ``missing_in_source``.
+
+    Digests of buckets of keys are compared first; where they agree, all keys are
+    in sync, and only the rows of the other buckets are joined.
+    """
     cols = [c for c in source.columns if c != key]
+    changed = _changed_buckets(source, copy, key, cols)
+    alike = source.join(changed, key_bucket(key) == F.col("__bucket"), "left_anti").select(key, F.lit("in_sync").alias("state"))
+    source, copy = (df.join(changed, key_bucket(key) == F.col("__bucket"), "left_semi") for df in (source, copy))
     s = source.select(F.col(key).alias("__s_key"), F.struct(*cols).alias("__s"))
     c = copy.select(F.col(key).alias("__c_key"), F.struct(*cols).alias("__c"))
     j = s.join(c, F.col("__s_key") == F.col("__c_key"), "full_outer")
@@ -294,4 +328,4 @@ def reconcile(copy: DataFrame, source: DataFrame, key: str) -> DataFrame:
              .when(F.col("__s_key").isNull(), F.lit("missing_in_source"))
              .when(F.col("__s").eqNullSafe(F.col("__c")), F.lit("in_sync"))
              .otherwise(F.lit("different")))
-    return j.select(F.coalesce("__s_key", "__c_key").alias(key), state.alias("state"))
+    return alike.unionByName(j.select(F.coalesce("__s_key", "__c_key").alias(key), state.alias("state")))

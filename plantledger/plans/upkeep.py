@@ -14,7 +14,8 @@ from plantledger.plans.labels import TYPED_PRICES_SQL
 from plantledger.plans.views import Tables
 from plantledger.schema import LOGS, SIDE_EDGES
 from plantledger.sources.price_sheet import typed_prices
-from plantledger.sources.store import job_output, write_for_lookup, write_table, write_tables
+from plantledger.sources.store import (job_output, restore_increment, same_rows, save_increment, write_for_lookup, write_table,
+                                       write_tables)
 from plantledger.sources.tables import read_tables
 
 #: Rows dated before this are old.
@@ -59,6 +60,24 @@ def run_repair_side_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_and_verify(db, SIDE_EDGES, save=lambda name, df: write_table(df, f"{out}/{name}.parquet"))[1]
 
 
+def run_incremental_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up the field logs, delete discards dated more than a year ahead, back up again and restore the second backup.
+
+    Reports the parts of each table, how many of them the second backup wrote, and
+    whether the restored table equals the current one.
+    """
+    db = read_tables(spark, data_dir, tuple(LOGS))
+    out = job_output(spark, "incremental_backup")
+    first = save_increment(db, out, "2026-12-30 12:00:00")
+    db["discard_log"] = db["discard_log"].where(~F.coalesce(F.col("date_pitched") > X.ntz("2027-12-30 12:00:00"), F.lit(False)))
+    second = save_increment(db, out, "2026-12-31 12:00:00", previous=first)
+    restored = restore_increment(spark, second, {t: df.schema for t, df in db.items()})
+    same = reduce(DataFrame.unionByName, [same_rows(df, restored[t]).select(F.lit(t).alias("table_name"), "equal") for t, df in db.items()])
+    parts = spark.read.parquet(f"{second}/contents").groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("parts"), F.count_if(F.col("folder") == second).alias("parts_written"))
+    return parts.join(same, "table_name").select("table_name", "parts", "parts_written", F.col("equal").alias("same_content"))
+
+
 def counts_beside(counts: DataFrame, inventory_id: int) -> DataFrame:
     """The stock count ``inventory_id`` and all others of its item at its site; ``looked_up`` tells which it is."""
     row = point_lookup(counts, "inventory_id", inventory_id).first()

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from plantledger.operators.integrity import bucket_digests, key_bucket
 from plantledger.schema import SCHEMAS
 from plantledger.session import path_exists, run_dir
 
@@ -82,6 +85,47 @@ def restore_snapshot(spark: SparkSession, folder: str, names: Iterable[str] | No
     return load_tables(spark, folder, names or SCHEMAS.keys())
 
 
+#: Parts that an incremental backup divides each table into.
+BACKUP_PARTS = 64
+
+
+def save_increment(db: Mapping[str, DataFrame], root: str, as_of: str, previous: str | None = None) -> str:
+    """Save every table to a new dated backup folder, writing only what differs from the backup folder ``previous``.
+
+    Each table is divided by its first column.  The folder's ``contents`` list
+    every part with a digest of its rows and the folder that holds it, so keep
+    the folders that later backups refer to.
+    """
+    folder = snapshot_folder(root, as_of)
+    spark = next(iter(db.values())).sparkSession
+    if path_exists(spark, folder):
+        raise FileExistsError(f"refusing to overwrite existing folder {folder}")
+    before = spark.read.parquet(f"{previous}/contents").withColumnRenamed("folder", "known") if previous else None
+    contents = []
+    for table, df in db.items():
+        key, *others = df.columns
+        parts = bucket_digests(df, key, others, BACKUP_PARTS).select(
+            F.lit(table).alias("table_name"), "bucket", F.concat_ws(" ", "digest", F.lit(df.schema.simpleString())).alias("digest"))
+        parts = parts.withColumn("known", F.lit(None).cast("string")) if before is None else parts.join(
+            before, ["table_name", "bucket", "digest"], "left")
+        parts = write_table(parts, f"{folder}/digests/{table}")
+        changed = F.broadcast(parts.where("known IS NULL").select("bucket"))  # at most BACKUP_PARTS rows
+        (df.withColumn("bucket", key_bucket(key, BACKUP_PARTS)).join(changed, "bucket", "left_semi")
+         .repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/{table}"))
+        contents.append(parts.select("table_name", "bucket", "digest", F.coalesce("known", F.lit(folder)).alias("folder")))
+    reduce(DataFrame.unionByName, contents).coalesce(1).write.parquet(f"{folder}/contents")
+    return folder
+
+
+def restore_increment(spark: SparkSession, folder: str, schemas: Mapping[str, StructType]) -> dict[str, DataFrame]:
+    """Read the tables named in ``schemas`` back from a folder of :func:`save_increment`."""
+    paths: dict[str, list[str]] = {t: [] for t in schemas}
+    for r in spark.read.parquet(f"{folder}/contents").where(F.col("table_name").isin(list(schemas))).collect():
+        paths[r.table_name].append(f"{r.folder}/{r.table_name}/bucket={r.bucket}")
+    return {t: spark.read.schema(schema).parquet(*paths[t]) if paths[t] else spark.createDataFrame([], schema)
+            for t, schema in schemas.items()}
+
+
 def job_output(spark: SparkSession, job: str) -> str:
     """A new folder below the shared folder for one run of ``job``."""
     return run_dir(spark, job)

@@ -11,7 +11,7 @@ from plantledger.functions import columns as X
 from plantledger.schema import SCHEMAS
 from plantledger.sources.legacy_csv import export_csv, read_exported_csv, read_legacy_csv
 from plantledger.sources.price_sheet import load_price_sheet
-from plantledger.sources.store import restore_snapshot, same_rows, save_snapshot
+from plantledger.sources.store import restore_increment, restore_snapshot, same_rows, save_increment, save_snapshot
 from plantledger.session import run_dir
 
 
@@ -93,3 +93,18 @@ def test_microseconds_and_negative_keys_survive(spark, tmp_path):
     assert read_exported_csv(spark, str(tmp_path / "out"), schema=rows.schema).collect() == rows.collect()
     legacy = spark.sql("SELECT '-5.0' AS a, '12.' AS b")
     assert tuple(legacy.select(X.parse_integer("a"), X.parse_key("a"), X.parse_key("b")).first()) == (-5, None, None)
+
+
+def test_second_backup_writes_only_what_changed(spark):
+    rows = spark.range(1000).select("id", F.when(F.col("id") % 3 > 0, F.lit("x")).alias("a"), F.when(F.col("id") % 3 == 0, F.lit("x")).alias("b"))
+    root = run_dir(spark, "test_increment")
+    first = save_increment({"t": rows, "none": rows.limit(0)}, root, "2026-01-01 00:00:00")
+    # A NULL and a value that change places are a change.
+    moved = rows.withColumns({"a": F.when(F.col("id") == 5, F.col("b")).otherwise(F.col("a")),
+                              "b": F.when(F.col("id") == 5, F.col("a")).otherwise(F.col("b"))}).repartition(3)
+    second = save_increment({"t": moved, "none": rows.limit(0)}, root, "2026-01-02 00:00:00", previous=first)
+    contents = spark.read.parquet(f"{second}/contents")
+    assert contents.where(F.col("folder") == second).count() == 1 < contents.count()
+    for folder, df in ((first, rows), (second, moved)):
+        back = restore_increment(spark, folder, {"t": rows.schema, "none": rows.schema})
+        assert same_rows(df, back["t"]).first().equal and back["none"].count() == 0
