@@ -12,10 +12,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from plantledger.plans import admin, catalog, changes, cleaning, field_logs, labels, orders, purchasing, sql
+from plantledger.plans import admin, catalog, changes, cleaning, field_logs, labels, orders, planning, purchasing, sql, upkeep
 from plantledger.session import build_session
 
-MODULES = (orders, purchasing, field_logs, labels, catalog, admin, changes, cleaning, sql)
+MODULES = (orders, purchasing, planning, field_logs, labels, catalog, admin, upkeep, changes, cleaning, sql)
 
 
 def jobs() -> dict:
