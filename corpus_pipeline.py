@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from plantledger.llm import decontaminate, exact_dedup, language_id, packing, simhash
 from plantledger.llm.tables import read_table, stored
 
-#: A best language with a lower score is hardly likelier than the others.  Of 12,000 documents in a known language
-#: that were held out of training none scored less, the shortest and those full of numbers and addresses included.
-LEAST_LANGUAGE_SCORE = 0.3
+#: Documents whose best language scores less go.  Of 256,000 documents in four known languages, short ones full of
+#: addresses and numbers scored least, 0.26; a higher bound would drop some of them.
+LEAST_LANGUAGE_SCORE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
