@@ -128,7 +128,8 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType, options:
         records = records.unionByName(cut.select(F.array_join("pieces.record", "\n").alias("record")))
     plain = {k: v for k, v in options.items() if k in ("quote", "escape", "mode", "ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")}
     fields = ", ".join(f"`{name}` string" for name in schema.names)
-    out = records.where("record <> ''").select(F.from_csv("record", fields, plain).alias("r")).select("r.*")
+    # As rows of a generator the fields are parsed once, not once for each use of a column.
+    out = records.where("record <> ''").select(F.inline(F.array(F.from_csv("record", fields, plain))))
     if irregular:
         out = out.unionByName(spark.read.schema(schema).options(**options).csv([unquote(f) for f in irregular]))
     return out
