@@ -2,13 +2,21 @@
 
 Spark counts the n-grams.  Each shard of the counts becomes a sorted array of
 64-bit hashes on shared storage, which workers map into memory and search, so a
-worker holds only the pages that its texts touch.  Words are known by their whole
-64-bit hash and n-grams by a whole 64-bit hash of these; counts take a byte each,
-and the few larger ones have an array of their own.
-
-Between tasks n-grams travel as packed arrays, one for each shard, in which
-every n-gram stands once.  A shard holds the n-grams that follow the same words,
-except after very frequent ones, whose followers are spread over all shards.
+worker holds only the pages that its texts touch.
+
+Words are known by their whole 64-bit hash, and get numbers by their place in the
+saved arrays.  The key of an n-gram has the number of its last word in the low
+bits and a hash of the words before it in the others, so that whatever follows
+the same words stands together, and most histories need no entry of their own.
+A count takes a byte; the few larger ones have an array of their own.
+
+N-grams travel as packed arrays of word numbers, one for each shard, in which
+every n-gram stands once.  Those with the same word before the last one share a
+shard, which therefore sees all that follows their history and all that precedes
+their ending, and saves them with their shorter forms at once.  Only n-grams with
+a *frequent* word there, which may take more than a shard's share, are spread:
+by their history, or by the whole n-gram if all of the history is frequent.
+Their shorter forms and such histories are summed in further steps.
 """
 
 from __future__ import annotations
@@ -18,7 +26,7 @@ import os
 import tempfile
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,55 +42,81 @@ ORDER = 3
 #: Bytes of training text for each shard.
 SHARD_BYTES = 16 << 20
 #: Tokens that a task gathers before it passes on what it has counted.
-TASK_TOKENS = 2 << 20
+TASK_TOKENS = 1 << 20
+#: Histories with more followers than this have their sums saved; those of others are taken from the followers.
+FEW = 8
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-START, END = 1, 2
+#: Numbers, within a task, of the start and the end of a text; and the hash that stands for an end.
+START, END, END_CODE = 0, 1, 2
 _U = np.uint64
 
 
-def token_codes(text: bytes | None) -> list[int]:
-    """The words of a UTF-8 text, with A-Z lower-cased and split at ASCII white space, and an end, as 64-bit codes."""
-    digest = xxhash.xxh64_intdigest
-    return [digest(w) for w in (text or b"").translate(_LOWER).split()] + [END]
+class _Words(dict):
+    """Words numbered in order of appearance, after the start and the end of a text, which no word equals."""
 
+    def __init__(self):
+        super().__init__({b" ": START, b"": END})
 
-def _hash(grams: np.ndarray) -> np.ndarray:
-    """One number for each row of codes."""
-    h = np.full(len(grams), 0x51ED270B7A3F1C65, dtype=_U)
-    for k in range(grams.shape[1]):
-        h = (h ^ grams[:, k]) * _U(0x9E3779B97F4A7C15)
-        h ^= h >> _U(32)
-    return h * _U(0xD6E8FEB86659FD93)
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number
+
+    def codes(self) -> np.ndarray:
+        """The 64-bit hash of each word."""
+        codes = np.fromiter(map(xxhash.xxh64_intdigest, self), dtype=_U, count=len(self))
+        codes[START], codes[END] = 0, END_CODE
+        return codes
 
 
-def _shards(grams: np.ndarray, frequent: np.ndarray, n: int) -> np.ndarray:
-    """The shard of each n-gram: by the words before the last one, or by all of it after a frequent word."""
-    whole = _hash(grams)
-    if grams.shape[1] > 1:
-        whole = np.where(np.isin(grams[:, -2], frequent), whole, _hash(grams[:, :-1]))
-    return ((whole >> _U(20)) % _U(n)).astype(np.int64)
+def _chunks(batches: Iterator[pa.RecordBatch], lead: int, size: int) -> Iterator[tuple[list, list[int], np.ndarray, np.ndarray]]:
+    """Ids, where each one's text starts, the texts as numbers, and the hash of each number, for some ``size`` tokens at a time.
+
+    A-Z are lower-cased, words end at ASCII white space, and each text has
+    ``lead`` starts before it and an end after it.
+    """
+    ids, starts, stream, words = [], [], array("I"), _Words()
+    for batch in batches:
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            ids.append(doc)
+            starts.append(len(stream))
+            stream.extend([START] * lead)
+            stream.extend(map(words.__getitem__, (text.as_py() or b"").translate(_LOWER).split()))
+            stream.append(END)
+            if len(stream) >= size:
+                yield ids, starts, np.frombuffer(stream, dtype=np.uint32), words.codes()
+                ids, starts, stream, words = [], [], array("I"), _Words()
+    if ids:
+        yield ids, starts, np.frombuffer(stream, dtype=np.uint32), words.codes()
+
+
+def _hash(rows: np.ndarray) -> np.ndarray:
+    """One number for each row of numbers."""
+    h = np.full(len(rows), 0x51ED270B7A3F1C65, dtype=_U)
+    for k in range(rows.shape[1]):
+        h = (h ^ rows[:, k]) * _U(0x9E3779B97F4A7C15)
+        h ^= h >> _U(32)
+    h *= _U(0xD6E8FEB86659FD93)
+    return h ^ h >> _U(29)
 
 
-def _distinct(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row of ``grams`` once, with its counts summed."""
-    if not len(grams):
-        return grams, counts
-    rank = np.zeros(len(grams), dtype=np.int64)
-    for k in range(grams.shape[1]):  # rank rows by their first k words, then by one more
-        word = np.unique(grams[:, k], return_inverse=True)[1]
-        rank = np.unique((rank << 32) | word, return_inverse=True)[1] if k else word
-    order = np.argsort(rank, kind="stable")
-    first = np.flatnonzero(np.diff(rank[order], prepend=-1))
-    return grams[order[first]], np.add.reduceat(counts[order], first)
+def _distinct(keys: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once, in order, with its row and its counts summed."""
+    if not len(keys):
+        return keys, rows, counts
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], rows[order[first]], np.add.reduceat(counts[order], first)
 
 
-def _packed(codes: np.ndarray) -> bytes:
-    """Codes column by column."""
-    return codes.T.tobytes()
+def _packed(rows: np.ndarray) -> bytes:
+    """Numbers column by column, and the bytes of a column by their significance, since the highest are mostly equal."""
+    return np.ascontiguousarray(rows.T).reshape(-1).view(np.uint8).reshape(-1, rows.dtype.itemsize).T.tobytes()
 
 
-def _unpacked(data: bytes, words: int) -> np.ndarray:
-    return np.frombuffer(data, dtype=_U).reshape(words, -1).T
+def _unpacked(data: bytes, columns: int, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(kind).reshape(columns, -1).T
 
 
 def _numbers(counts: np.ndarray) -> bytes:
@@ -104,31 +138,15 @@ def _batch(rows: list[tuple[str, int, bytes, bytes]]) -> pa.RecordBatch:
                                        pa.array(counts, pa.binary())], ["kind", "shard", "grams", "counts"])
 
 
-def _split(kind: str, grams: np.ndarray, counts: np.ndarray, shard: np.ndarray) -> Iterator[tuple[str, int, bytes, bytes]]:
+def _groups(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places where it stands, in order."""
     order = np.argsort(shard, kind="stable")
     found, starts = np.unique(shard[order], return_index=True)
-    for s, rows in zip(found.tolist(), np.split(order, starts[1:]), strict=True):
-        yield kind, s, _packed(grams[rows]), _numbers(counts[rows])
-
-
-def _count_texts(texts: DataFrame, order: int, frequent: np.ndarray, shards: int) -> DataFrame:
-    def counted(codes: array) -> pa.RecordBatch:
-        grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(codes, dtype=_U), order)
-        grams, counts = _distinct(grams[grams[:, -1] != START], np.ones(int((grams[:, -1] != START).sum()), dtype=np.int64))
-        return _batch(list(_split("gram", grams, counts, _shards(grams, frequent, shards))))
+    return zip(found.tolist(), np.split(order, starts[1:]), strict=True) if len(found) else iter(())
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = array("Q")
-        for batch in batches:
-            for text in batch.column(0):
-                codes.extend([START] * (order - 1) + token_codes(text.as_py()))
-                if len(codes) >= TASK_TOKENS:
-                    yield counted(codes)
-                    codes = array("Q")
-        if codes:
-            yield counted(codes)
 
-    return texts.mapInArrow(work, _PARTS)
+def _split(kind: str, rows: np.ndarray, counts: np.ndarray, shard: np.ndarray) -> list[tuple[str, int, bytes, bytes]]:
+    return [(kind, s, _packed(rows[at]), _numbers(counts[at])) for s, at in _groups(shard)]
 
 
 def _save(folder: str, name: str, arrays: list[np.ndarray]) -> None:
@@ -137,70 +155,64 @@ def _save(folder: str, name: str, arrays: list[np.ndarray]) -> None:
     store.create_dir(base, recursive=True)
     partial = f"{base}/.{name}-{os.urandom(6).hex()}"
     with store.open_output_stream(partial, compression=None) as out:
-        out.write(np.array([len(a) for a in arrays], dtype=np.int64).tobytes())
+        out.write(np.array([len(arrays), *(x for a in arrays for x in (len(a), ord(a.dtype.char)))], dtype=np.int64).tobytes())
         for a in arrays:
             out.write(np.ascontiguousarray(a).view(np.uint8).data)
     store.move(partial, f"{base}/{name}")
 
 
-def _save_counts(folder: str, name: str, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Sorted keys, then those with counts from 255 on and these counts, and at the end a byte for each key's count."""
-    order = np.argsort(keys)
-    large = order[counts[order] >= 255]
-    _save(folder, name, [keys[order], keys[large], counts[large].astype(np.int64), np.minimum(counts[order], 255).astype(np.uint8)])
+@lru_cache(maxsize=4096)
+def _mapped(folder: str, name: str) -> list[np.ndarray] | None:
+    """The arrays of a saved file, mapped into memory; None if there is no such file.
 
+    A file that isn't on a mounted file system is first copied to a temporary
+    one, which is unlinked as soon as it is mapped.
+    """
+    store, base = files.FileSystem.from_uri(folder)
+    path = f"{base}/{name}"
+    if store.get_file_info(path).type == files.FileType.NotFound:
+        return None
+    if isinstance(store, files.LocalFileSystem):
+        data = np.memmap(path, dtype=np.uint8, mode="r")
+    else:
+        with tempfile.NamedTemporaryFile() as copy, store.open_input_stream(path, compression=None) as source:
+            while block := source.read(1 << 24):
+                copy.write(block)
+            copy.flush()
+            data = np.memmap(copy.name, dtype=np.uint8, mode="r")
+    n = int(data[:8].view(np.int64)[0])
+    at, arrays = 8 + 16 * n, []
+    for length, kind in data[8:at].view(np.int64).reshape(n, 2).tolist():
+        end = at + length * np.dtype(chr(kind)).itemsize
+        arrays.append(np.asarray(data[at:end]).view(chr(kind)))
+        at = end
+    return arrays
 
-def _merge(parts: DataFrame, words: int, folder: str, name: str, shards: int, frequent: np.ndarray | None) -> DataFrame:
-    """Sum the counts of each shard and save them; returns what other steps need to know of them.
 
-    ``next`` has the n-grams without their first word, counted by how many
-    words stand before them; ``context`` counts what follows each history: all,
-    and n-grams seen once, twice and more often; ``shape`` sums the shard's
-    counts, its n-grams and those seen one to four times; ``frequent`` are words that may
-    take more than a shard's share.
-    """
-    def work(table: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py()
-        grams = np.concatenate([_unpacked(g.as_py(), words) for g in table["grams"]])
-        grams, counts = _distinct(grams, np.concatenate([_counts(c.as_py()) for c in table["counts"]]))
-        _save_counts(folder, f"{name}-{shard}", _hash(grams), counts)
-        shape = np.array([counts.sum(), len(counts), *(np.sum(counts == k) for k in (1, 2, 3, 4))], dtype=np.int64)
-        rows = [("shape", 0, b"", _numbers(shape.astype(np.int64)))]
-        if frequent is None:
-            often = counts * shards > counts.sum()
-            rows += [("frequent", 0, _packed(grams[often]), _numbers(counts[often]))]
-        elif words > 1:
-            ends, before = _distinct(grams[:, 1:], np.ones(len(grams), dtype=np.int64))
-            rows += _split("next", ends, before, _shards(ends, frequent, shards))
-            key, at = np.unique(_hash(grams[:, :-1]), return_inverse=True)
-            totals = np.zeros((len(key), 4), dtype=np.int64)
-            totals[:, 0] = np.bincount(at, counts, len(key))
-            for k in (1, 2, 3):
-                totals[:, k] = np.bincount(at[np.minimum(counts, 3) == k], minlength=len(key))
-            home = (key >> _U(20)) % _U(shards)
-            for s in np.unique(home):
-                own = home == s
-                rows.append(("context", int(s), key[own].tobytes(), _numbers(totals[own].T.ravel())))
-        return pa.Table.from_batches([_batch(rows)])
+def _count_arrays(keys: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Keys with counts from 255 on, these counts, and a byte for each key's count."""
+    large = np.flatnonzero(counts >= 255)
+    return [keys[large], counts[large].astype(np.int64), np.minimum(counts, 255).astype(np.uint8)]
 
-    return stored(parts.groupBy("shard").applyInArrow(work, _PARTS), "ngram-merged")
 
+def _counts_at(keys: np.ndarray, saved: list[np.ndarray], at: np.ndarray) -> np.ndarray:
+    large, full, small = saved
+    counts = small[at].astype(np.int64)
+    if len(big := np.flatnonzero(counts == 255)):
+        counts[big] = full[np.searchsorted(large, keys[at[big]])]
+    return counts
 
-def _merge_contexts(parts: DataFrame, folder: str, name: str) -> None:
-    def work(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(g.as_py(), dtype=_U) for g in table["grams"]])
-        counts = np.concatenate([_counts(c.as_py()).reshape(4, -1) for c in table["counts"]], axis=1)
-        key, at = np.unique(keys, return_inverse=True)
-        totals = [np.bincount(at, row, len(key)).astype(np.int64) for row in counts]
-        _save(folder, f"{name}-{table['shard'][0].as_py()}", [key, *(t.astype(np.uint32) if t.max(initial=0) < 1 << 32 else t for t in totals)])
-        return pa.Table.from_batches([_batch([("done", 0, b"", b"")])])
 
-    parts.groupBy("shard").applyInArrow(work, _PARTS).agg(F.count("*")).collect()
+def _sums(counts: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each run of counts: their sum, and how many are one, two and more."""
+    if not len(counts):
+        return np.zeros((4, 0), dtype=np.int64)
+    return np.array([np.add.reduceat(x, first) for x in (counts, *((np.minimum(counts, 3) == k).astype(np.int64) for k in (1, 2, 3)))])
 
 
-def _shape(merged: DataFrame) -> np.ndarray:
-    shapes = merged.where("kind = 'shape'").select("counts").toLocalIterator()
-    return sum((_counts(r[0]) for r in shapes), np.zeros(6, dtype=np.int64))
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, dtype=np.int64)
 
 
 def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -216,98 +228,233 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
 
 
 class NgramModel:
-    """Where the arrays of a model lie, and the few numbers that go with them."""
+    """Where the arrays of a model lie, how words are numbered, and the few numbers that go with them.
+
+    A start of a text is 0, frequent words follow, then all others by shard and
+    place there; words that the training texts lack share the number after these.
+    """
 
-    def __init__(self, folder: str, order: int, shards: int, frequent: np.ndarray, tokens: int, distinct: int):
-        self.folder, self.order, self.shards, self.frequent = folder, order, shards, frequent
-        self.tokens, self.distinct = tokens, distinct
+    def __init__(self, folder: str, order: int, shards: int):
+        self.folder, self.order, self.shards = folder, order, shards
+        self.tokens = self.distinct = 0
+        self.frequent = np.zeros(0, dtype=_U)
+        self.offsets = np.zeros(shards, dtype=np.int64)
         self.discounts: dict[int, np.ndarray] = {}
         self.lowest_total = 0
         self.lowest_left = 0.0
 
-    def _lookup(self, name: str, keys: np.ndarray, shard: np.ndarray) -> np.ndarray:
-        """The saved count of each key, 0 where there is none."""
-        out = np.zeros(len(keys), dtype=np.int64)
-        order = np.argsort(shard.astype(np.uint16) if self.shards < 1 << 16 else shard, kind="stable")
-        found, starts = np.unique(shard[order], return_index=True)
-        for s, rows in zip(found.tolist(), np.split(order, starts[1:]), strict=True):
-            mapped = _mapped(self.folder, f"{name}-{s}")
-            if mapped is None:
-                continue
-            (entries, large, full, small), wanted = mapped, keys[rows]
-            at = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
-            counts = np.where(entries[at] == wanted, small[at], 0).astype(np.int64)
-            if len(big := np.flatnonzero(counts == 255)):
-                counts[big] = full[np.searchsorted(large, wanted[big])]
-            out[rows] = counts
+    def number_words(self, sizes: np.ndarray, tokens: int, frequent: np.ndarray) -> None:
+        self.tokens, self.distinct, self.frequent = tokens, int(sizes.sum()), np.sort(frequent)
+        self.offsets = np.cumsum(sizes) - sizes + len(frequent) + 1
+        self.unknown = self.distinct + len(frequent) + 1
+        self.kind = np.uint32 if self.unknown < 1 << 32 else _U
+        self.low = _U((1 << self.unknown.bit_length()) - 1)
+
+    def home(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> _U(20)) % _U(self.shards)).astype(np.int64)
+
+    def words(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number and the count of each word, given by its hash; the hash 0 is the start of a text."""
+        numbers, counts = np.full(len(codes), self.unknown, dtype=self.kind), np.zeros(len(codes), dtype=np.int64)
+        for s, rows in _groups(self.home(codes)):
+            if mapped := _mapped(self.folder, f"word-{s}"):
+                keys, *saved = mapped
+                at = np.minimum(np.searchsorted(keys, codes[rows]), len(keys) - 1)
+                hit = keys[at] == codes[rows]
+                numbers[rows[hit]] = (self.offsets[s] + at[hit]).astype(self.kind)
+                counts[rows[hit]] = _counts_at(keys, saved, at[hit])
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, codes), len(self.frequent) - 1)
+            numbers = np.where(self.frequent[at] == codes, at + 1, numbers).astype(self.kind)
+        numbers[codes == 0] = START
+        return numbers, counts
+
+    def keys(self, grams: np.ndarray) -> np.ndarray:
+        return (_hash(grams[:, :-1]) & ~self.low) | grams[:, -1].astype(_U)
+
+    def spread(self, grams: np.ndarray) -> np.ndarray:
+        """Whether n-grams are spread over shards, since the word before the last is frequent or there is none."""
+        return grams[:, -2] <= len(self.frequent) if grams.shape[1] > 1 else np.ones(len(grams), dtype=bool)
+
+    def all_frequent(self, grams: np.ndarray) -> np.ndarray:
+        """Whether the history has frequent words only, so that no shard has all that follows it."""
+        return (grams[:, :-1] <= len(self.frequent)).all(axis=1)
+
+    def shard(self, grams: np.ndarray) -> np.ndarray:
+        by = np.where(self.all_frequent(grams), _hash(grams), _hash(grams[:, :-1]))
+        return self.home(by if grams.shape[1] == 1 else np.where(self.spread(grams), by, _hash(grams[:, -2:-1])))
+
+    def save_grams(self, name: str, keys: np.ndarray, counts: np.ndarray) -> None:
+        first = _runs(keys & ~self.low)
+        many = np.diff(first, append=len(keys)) > FEW
+        sums = _sums(counts, first)[:, many]
+        _save(self.folder, name, [keys, keys[first[many]] & ~self.low, sums.ravel(), *_count_arrays(keys, counts)])
+
+    def _histories(self, name: str, wanted: np.ndarray) -> np.ndarray:
+        """The saved sums of histories that have frequent words only."""
+        out = np.zeros((4, len(wanted)), dtype=np.int64)
+        for s, rows in _groups(self.home(wanted)):
+            if mapped := _mapped(self.folder, f"{name}-{s}"):
+                out[:, rows] = _sums_of(mapped[0], mapped[1], wanted[rows])
         return out
 
-    def _context(self, name: str, keys: np.ndarray) -> np.ndarray:
-        out = np.zeros((4, len(keys)), dtype=np.int64)
-        home = ((keys >> _U(20)) % _U(self.shards)).astype(np.int64)
-        for s in np.unique(home):
-            rows = np.flatnonzero(home == s)
-            if (mapped := _mapped(self.folder, f"{name}-{s}")) is None:
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each n-gram, and the sums of its history: of counts, and of those that are one, two and more."""
+        words = grams.shape[1]
+        keys, spread = self.keys(grams), self.spread(grams)
+        counts, sums = np.zeros(len(grams), dtype=np.int64), np.zeros((4, len(grams)), dtype=np.int64)
+        for s, rows in _groups(self.shard(grams) * 2 + spread):
+            if (mapped := _mapped(self.folder, f"{'spread' if s % 2 else 'own'}{words}-{s // 2}")) is None:
                 continue
-            at = np.minimum(np.searchsorted(mapped[0], keys[rows]), len(mapped[0]) - 1)
-            hit = mapped[0][at] == keys[rows]
-            for k in range(4):
-                out[k, rows] = np.where(hit, mapped[k + 1][at], 0)
-        return out
-
-    def word_counts(self, codes: np.ndarray) -> np.ndarray:
-        grams = codes[:, None]
-        return self._lookup("word", _hash(grams), _shards(grams, self.frequent, self.shards))
+            known, many, many_sums, *saved = mapped
+            rows = rows[np.argsort(keys[rows])]
+            wanted = keys[rows]
+            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            hit = known[at] == wanted
+            counts[rows[hit]] = _counts_at(known, saved, at[hit])
+            if words == 1:
+                continue
+            first = _runs(wanted & ~self.low)
+            history = wanted[first] & ~self.low
+            start, end = np.searchsorted(known, history), np.searchsorted(known, history | self.low, side="right")
+            found = np.zeros((4, len(history)), dtype=np.int64)
+            few = end - start <= FEW
+            found[:, ~few] = _sums_of(many, many_sums, history[~few])
+            for k in range(FEW):
+                live = np.flatnonzero(few & (start + k < end))
+                count = _counts_at(known, saved, start[live] + k)
+                found[0, live] += count
+                found[np.minimum(count, 3), live] += 1
+            sums[:, rows] = np.repeat(found, np.diff(first, append=len(rows)), axis=1)
+        if words > 1 and len(rows := np.flatnonzero(self.all_frequent(grams))):
+            history, back = np.unique(keys[rows] & ~self.low, return_inverse=True)
+            sums[:, rows] = self._histories(f"history{words}", history)[:, back]
+        return counts, sums
 
     def chances(self, grams: np.ndarray) -> np.ndarray:
         """The probability of the last word of each row after the others."""
         chance = np.full(len(grams), 1 / (self.distinct + 1))
         for words in range(1, self.order + 1):
-            part = np.ascontiguousarray(grams[:, self.order - words:])
-            counts = self._lookup(f"gram{words}", _hash(part), _shards(part, self.frequent, self.shards))
+            counts, (total, *seen) = self.find(grams[:, self.order - words:])
             d = self.discounts[words]
             kept = counts - d[np.minimum(counts, 3)]
             if words == 1:
                 chance = (kept + self.lowest_left * chance) / max(1, self.lowest_total) if self.lowest_total else chance
                 continue
-            keys, back = np.unique(_hash(part[:, :-1]), return_inverse=True)
-            total, *seen = self._context(f"context{words}", keys)
-            left = (d[1:] @ np.array(seen))[back]
-            total = total[back]
-            chance = np.where(total > 0, (kept + left * chance) / np.maximum(total, 1), chance)
+            chance = np.where(total > 0, (kept + d[1:] @ np.array(seen) * chance) / np.maximum(total, 1), chance)
         return chance
 
 
-@lru_cache(maxsize=4096)
-def _mapped(folder: str, name: str) -> list[np.ndarray] | None:
-    """The arrays of a saved file, mapped into memory; None if there is no such file.
+def _sums_of(known: np.ndarray, sums: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    if not len(known):
+        return np.zeros((4, len(wanted)), dtype=np.int64)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return np.where(known[at] == wanted, sums.reshape(4, -1)[:, at], 0)
 
-    A file that isn't on a mounted file system is first copied to a temporary
-    one, which is unlinked as soon as it is mapped.
+
+def _count_words(rows: DataFrame, model: NgramModel) -> None:
+    """Save how often each word occurs, and number the words."""
+    shards = model.shards
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, stream, codes in _chunks(batches, 0, TASK_TOKENS):
+            counts = np.bincount(stream, minlength=len(codes))
+            codes, counts = codes[counts > 0], counts[counts > 0]
+            yield _batch(_split("word", codes[:, None], counts, model.home(codes)))
+
+    def merge(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
+        codes = np.concatenate([_unpacked(g.as_py(), 1, _U)[:, 0] for g in table["grams"]])
+        codes, _, counts = _distinct(codes, codes, np.concatenate([_counts(c.as_py()) for c in table["counts"]]))
+        _save(model.folder, f"word-{shard}", [codes, *_count_arrays(codes, counts)])
+        often = counts * shards > counts.sum()
+        return pa.Table.from_batches([_batch([("size", shard, b"", _numbers(np.array([len(codes), counts.sum()]))),
+                                              ("frequent", shard, codes[often].tobytes(), _numbers(counts[often]))])])
+
+    merged = stored(rows.mapInArrow(count, _PARTS).groupBy("shard").applyInArrow(merge, _PARTS), "ngram-words")
+    sizes, tokens, frequent = np.zeros(shards, dtype=np.int64), 0, [np.zeros(0, dtype=_U)]
+    for r in merged.where("kind = 'size'").toLocalIterator():
+        sizes[r.shard], n = _counts(r.counts).tolist()
+        tokens += n
+    for r in merged.where("kind = 'frequent'").toLocalIterator():
+        frequent.append(np.frombuffer(r.grams, dtype=_U)[_counts(r.counts) * shards > tokens])
+    model.number_words(sizes, tokens, np.concatenate(frequent))
+
+
+def _count_grams(rows: DataFrame, model: NgramModel) -> DataFrame:
+    order = model.order
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, stream, codes in _chunks(batches, order - 1, TASK_TOKENS):
+            grams = np.lib.stride_tricks.sliding_window_view(model.words(codes)[0][stream], order)
+            grams = grams[grams[:, -1] != START]
+            _, grams, counts = _distinct(model.keys(grams), grams, np.ones(len(grams), dtype=np.int64))
+            yield _batch(_split(f"gram{order}", grams, counts, model.shard(grams)))
+
+    return rows.mapInArrow(count, _PARTS)
+
+
+def _shape(words: int, counts: np.ndarray) -> tuple[str, int, bytes, bytes]:
+    """The sum of the counts, their number, and how many are one to four."""
+    return f"shape{words}", 0, b"", _numbers(np.array([counts.sum(), len(counts), *(np.sum(counts == k) for k in (1, 2, 3, 4))]))
+
+
+def _merge(parts: DataFrame, words: int, model: NgramModel) -> DataFrame:
+    """Sum the n-grams of each shard and save them; returns what later steps have to sum.
+
+    Without its first word, an n-gram counts how many different words stand
+    before it, or how often it occurs where it begins a text.
     """
-    store, base = files.FileSystem.from_uri(folder)
-    path = f"{base}/{name}"
-    if store.get_file_info(path).type == files.FileType.NotFound:
-        return None
-    if isinstance(store, files.LocalFileSystem):
-        data = np.memmap(path, dtype=np.uint8, mode="r")
-    else:
-        with tempfile.NamedTemporaryFile() as copy, store.open_input_stream(path, compression=None) as source:
-            while block := source.read(1 << 24):
-                copy.write(block)
-            copy.flush()
-            data = np.memmap(copy.name, dtype=np.uint8, mode="r")
-    if name.startswith("context"):
-        lengths = data[:40].view(np.int64)
-        width = (len(data) - 40 - 8 * int(lengths[0]))
-        kinds = [_U] + [np.uint32 if width == 16 * int(lengths[0]) else np.int64] * 4
-    else:
-        lengths, kinds = data[:32].view(np.int64), [_U, _U, np.int64, np.uint8]
-    at, arrays = 8 * len(kinds), []
-    for n, kind in zip(lengths.tolist(), kinds, strict=True):
-        arrays.append(data[at:at + n * np.dtype(kind).itemsize].view(kind))
-        at += n * np.dtype(kind).itemsize
-    return arrays
+    def shorter(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ends = grams[:, 1:]
+        starts = (ends[:, 0] == START) & (ends.shape[1] > 1)
+        return _distinct(model.keys(ends), ends, np.where(starts, counts, 1))
+
+    def work(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
+        grams = np.concatenate([_unpacked(g.as_py(), words, model.kind) for g in table["grams"]])
+        keys, grams, counts = _distinct(model.keys(grams), grams, np.concatenate([_counts(c.as_py()) for c in table["counts"]]))
+        spread, rows = model.spread(grams), []
+        if spread.any():
+            part = keys[spread], grams[spread], counts[spread]
+            model.save_grams(f"spread{words}-{shard}", part[0], part[2])
+            rows.append(_shape(words, part[2]))
+            if words > 1:
+                _, ends, before = shorter(*part[1:])
+                rows += _split(f"gram{words - 1}", ends, before, model.shard(ends))
+                often = model.all_frequent(part[1])
+                history, of = part[0][often] & ~model.low, part[2][often]
+                first = _runs(history)
+                rows += [(f"history{words}", s, history[first[at]].tobytes(), _numbers(_sums(of, first)[:, at].ravel()))
+                         for s, at in _groups(model.home(history[first]))]
+        if not spread.all():
+            part = keys[~spread], grams[~spread], counts[~spread]
+            for n in range(words, 1, -1):
+                model.save_grams(f"own{n}-{shard}", part[0], part[2])
+                rows.append(_shape(n, part[2]))
+                part = shorter(*part[1:])
+            rows += _split("gram1", part[1], part[2], model.shard(part[1]))
+        return pa.Table.from_batches([_batch(rows)])
+
+    return stored(parts.groupBy("shard").applyInArrow(work, _PARTS), f"ngram-merged-{words}")
+
+
+def _merge_histories(parts: DataFrame, words: int, model: NgramModel) -> None:
+    """Save the sums of histories that several shards have followers of."""
+    def work(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.frombuffer(g.as_py(), dtype=_U) for g in table["grams"]])
+        sums = np.concatenate([_counts(c.as_py()).reshape(4, -1) for c in table["counts"]], axis=1)
+        order = np.argsort(keys)
+        first = _runs(keys[order])
+        _save(model.folder, f"history{words}-{table['shard'][0].as_py()}",
+              [keys[order[first]], np.add.reduceat(sums[:, order], first, axis=1).ravel()])
+        return pa.Table.from_batches([_batch([("done", 0, b"", b"")])])
+
+    parts.groupBy("shard").applyInArrow(work, _PARTS).agg(F.count("*")).collect()
+
+
+def _texts(docs: DataFrame, id_col: Column, text_col: str) -> DataFrame:
+    return docs.select(id_col.cast("long").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
 
 
 def fit_ngrams(texts: DataFrame, order: int = ORDER, text_col: str = "text", shard_bytes: int = SHARD_BYTES) -> NgramModel:
@@ -315,26 +462,24 @@ def fit_ngrams(texts: DataFrame, order: int = ORDER, text_col: str = "text", sha
 
     NULL counts as an empty text, which is only an end.
     """
-    folder = run_dir(texts.sparkSession, "ngrams")
-    rows = texts.select(F.col(text_col).cast("string").cast("binary").alias("text"))
+    rows = _texts(texts, F.lit(0), text_col)
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards, none = -(-size // shard_bytes) or 1, np.zeros(0, dtype=_U)
-    merged = _merge(_count_texts(rows, 1, none, shards), 1, folder, "word", shards, None)
-    tokens, distinct = (int(n) for n in _shape(merged)[:2])
-    often = [(_unpacked(r.grams, 1)[:, 0], _counts(r.counts)) for r in merged.where("kind = 'frequent'").toLocalIterator()]
-    frequent = np.sort(np.concatenate([none, *(codes[counts * shards > tokens] for codes, counts in often), np.array([START], dtype=_U)]))
-    model = NgramModel(folder, order, shards, frequent, tokens, distinct)
-    parts = _count_texts(rows, order, frequent, shards)
+    model = NgramModel(run_dir(texts.sparkSession, "ngrams"), order, -(-size // shard_bytes) or 1)
+    _count_words(rows, model)
+    parts, merged = _count_grams(rows, model), []
     for words in range(order, 0, -1):
-        merged = _merge(parts, words, folder, f"gram{words}", shards, frequent)
-        shape = _shape(merged)
-        model.discounts[words] = _discounts(*(int(n) for n in shape[2:]))
+        merged.append(_merge(parts, words, model))
         if words > 1:
-            _merge_contexts(merged.where("kind = 'context'"), folder, f"context{words}")
-            parts = merged.where("kind = 'next'")
-        else:
-            seen = np.array([shape[2], shape[3], shape[1] - shape[2] - shape[3]])
-            model.lowest_total, model.lowest_left = int(shape[0]), float(model.discounts[1][1:] @ seen)
+            _merge_histories(merged[-1].where(F.col("kind") == f"history{words}"), words, model)
+            parts = reduce(DataFrame.unionAll, merged).where(F.col("kind") == f"gram{words - 1}")
+    found = reduce(DataFrame.unionAll, merged)
+    for words in range(1, order + 1):
+        shapes = found.where(F.col("kind") == f"shape{words}").select("counts").toLocalIterator()
+        total, distinct, *few = (int(n) for n in sum((_counts(r.counts) for r in shapes), np.zeros(6, dtype=np.int64)))
+        model.discounts[words] = _discounts(*few)
+        if words == 1:
+            seen = np.array([few[0], few[1], distinct - few[0] - few[1]])
+            model.lowest_total, model.lowest_left = total, float(model.discounts[1][1:] @ seen)
     return model
 
 
@@ -347,36 +492,21 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def scored(ids: list, codes: array, starts: list[int]) -> pa.RecordBatch:
-        model = shared.value
-        stream = np.frombuffer(codes, dtype=_U)
-        grams = np.lib.stride_tricks.sliding_window_view(stream, model.order)
-        own = grams[:, -1] != START
-        at = np.cumsum(np.concatenate([[0], own]))[starts]
-        grams = grams[own]
-        words, back = np.unique(grams[:, -1], return_inverse=True)
-        counts = model.word_counts(words)
-        base = (np.log10(counts + 1) - math.log10(model.tokens + model.distinct + 1))[back]
-        total = lambda values: pa.array(np.add.reduceat(values, at))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), total(np.ones(len(grams), dtype=np.int64)), total((counts > 0).astype(np.int64)[back]),
-             total(base), total(np.log10(model.chances(grams)))], ["id", "n_tokens", "n_known", "base_score", "score"])
-
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lead = [START] * (shared.value.order - 1)
-        for batch in batches:
-            ids, codes, starts = [], array("Q"), []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids.append(doc)
-                starts.append(len(codes))
-                codes.extend(lead + token_codes(text.as_py()))
-                if len(codes) >= TASK_TOKENS // 4:
-                    yield scored(ids, codes, starts)
-                    ids, codes, starts = [], array("Q"), []
-            if ids:
-                yield scored(ids, codes, starts)
-
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text")).mapInArrow(
+        model = shared.value
+        for ids, starts, stream, codes in _chunks(batches, model.order - 1, TASK_TOKENS // 4):
+            numbers, counts = model.words(codes)
+            own = stream != START
+            at = np.cumsum(np.concatenate([[0], own]))[starts]
+            grams = np.lib.stride_tricks.sliding_window_view(numbers[stream], model.order)[own[model.order - 1:]]
+            base = np.log10(counts + 1) - math.log10(model.tokens + model.distinct + 1)
+            words = stream[own]
+            total = lambda values: pa.array(np.add.reduceat(values, at))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), total(np.ones(len(words), dtype=np.int64)), total((counts > 0).astype(np.int64)[words]),
+                 total(base[words]), total(np.log10(model.chances(grams)))], ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    return _texts(docs, F.col(id_col), text_col).mapInArrow(
         work, "id long, n_tokens long, n_known long, base_score double, score double")
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from plantledger.llm import kneser_ney, language_id, transcripts, url_filter
@@ -17,13 +18,15 @@ TEXTS = ["a b a b c", "A b c d", None, "", "b b b b a", "a b a b d", "c\nd\ta  b
 def _plain_scores(train, texts, order, discounts):
     """Interpolated Kneser-Ney by its definition, on dictionaries."""
     tokens = lambda t: "".join(c.lower() if c.isascii() else c for c in t or "").split() + ["</s>"]
-    grams = Counter()
+    plain = {k: Counter() for k in range(1, order + 1)}
     for t in train:
         words = ["<s>"] * (order - 1) + tokens(t)
-        grams.update(tuple(words[i:i + order]) for i in range(len(words) - order + 1))
-    level = {order: grams}
-    for k in range(order - 1, 0, -1):
-        level[k] = Counter(g[1:] for g in level[k + 1])
+        for k, grams in plain.items():
+            grams.update(tuple(words[i - k + 1:i + 1]) for i in range(order - 1, len(words)))
+    level = {order: plain[order]}
+    for k in range(order - 1, 0, -1):  # different words before an n-gram count, except where it begins a text
+        before = Counter(g[1:] for g in plain[k + 1])
+        level[k] = {g: plain[k][g] if g[0] == "<s>" else n for g, n in before.items()}
     distinct = len({w for t in train for w in tokens(t)})
 
     def chance(gram):
@@ -44,7 +47,7 @@ def _plain_scores(train, texts, order, discounts):
     return out
 
 
-@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 1000), (2, 1000), (2, 9), (3, 20)])
+@pytest.mark.parametrize(("order", "shard_bytes"), [(1, 1000), (2, 1000), (2, 9), (3, 1000), (3, 20), (3, 5), (4, 9)])
 def test_scores_follow_the_definition(spark, order, shard_bytes):
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate([*TEXTS, "z y", "a z b"])], "doc_id long, text string, score string")
     model = kneser_ney.fit_ngrams(docs.where(f"doc_id < {len(TEXTS)}"), order, shard_bytes=shard_bytes)
@@ -62,7 +65,8 @@ def test_large_counts_and_an_empty_corpus(spark):
     docs = spark.createDataFrame([(1, "a b " * 400), (2, "a")], "doc_id long, text string")
     model = kneser_ney.fit_ngrams(docs)
     assert model.tokens == 803
-    assert model.word_counts(np.array(kneser_ney.token_codes(b"a b q"), dtype=np.uint64)).tolist() == [401, 400, 0, 2]
+    codes = [xxhash.xxh64_intdigest(w) for w in ("a", "b", "q")] + [kneser_ney.END_CODE]
+    assert model.words(np.array(codes, dtype=np.uint64))[1].tolist() == [401, 400, 0, 2]
     nothing = kneser_ney.fit_ngrams(docs.limit(0))
     assert [r.score for r in kneser_ney.score_texts(docs.where("doc_id = 2"), nothing).collect()] == [0.0]
     assert kneser_ney.score_texts(docs.limit(0), model).count() == 0
