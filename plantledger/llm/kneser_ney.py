@@ -31,6 +31,7 @@ from functools import lru_cache, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyarrow import fs as files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,11 +112,12 @@ def _distinct(keys: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> tuple[n
 
 def _packed(rows: np.ndarray) -> bytes:
     """Numbers column by column, and the bytes of a column by their significance, since the highest are mostly equal."""
-    return np.ascontiguousarray(rows.T).reshape(-1).view(np.uint8).reshape(-1, rows.dtype.itemsize).T.tobytes()
+    planes = np.ascontiguousarray(rows.T).reshape(-1).view(np.uint8).reshape(-1, rows.dtype.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpacked(data: bytes, columns: int, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(zstandard.decompress(data), dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind).reshape(columns, -1).T
 
 
@@ -140,9 +142,9 @@ def _batch(rows: list[tuple[str, int, bytes, bytes]]) -> pa.RecordBatch:
 
 def _groups(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard with the places where it stands, in order."""
-    order = np.argsort(shard, kind="stable")
-    found, starts = np.unique(shard[order], return_index=True)
-    return zip(found.tolist(), np.split(order, starts[1:]), strict=True) if len(found) else iter(())
+    order = np.argsort(shard.astype(np.uint16) if shard.max(initial=0) < 1 << 16 else shard, kind="stable")  # short numbers sort fastest
+    starts = _runs(shard[order])
+    return zip(shard[order[starts]].tolist(), np.split(order, starts[1:]), strict=True) if len(starts) else iter(())
 
 
 def _split(kind: str, rows: np.ndarray, counts: np.ndarray, shard: np.ndarray) -> list[tuple[str, int, bytes, bytes]]:
@@ -281,8 +283,12 @@ class NgramModel:
         return (grams[:, :-1] <= len(self.frequent)).all(axis=1)
 
     def shard(self, grams: np.ndarray) -> np.ndarray:
-        by = np.where(self.all_frequent(grams), _hash(grams), _hash(grams[:, :-1]))
-        return self.home(by if grams.shape[1] == 1 else np.where(self.spread(grams), by, _hash(grams[:, -2:-1])))
+        if grams.shape[1] == 1:
+            return self.home(_hash(grams))
+        by, rows = _hash(grams[:, -2:-1]), np.flatnonzero(self.spread(grams))
+        part = grams[rows]
+        by[rows] = np.where(self.all_frequent(part), _hash(part), _hash(part[:, :-1]))
+        return self.home(by)
 
     def save_grams(self, name: str, keys: np.ndarray, counts: np.ndarray) -> None:
         first = _runs(keys & ~self.low)
@@ -290,68 +296,79 @@ class NgramModel:
         sums = _sums(counts, first)[:, many]
         _save(self.folder, name, [keys, keys[first[many]] & ~self.low, sums.ravel(), *_count_arrays(keys, counts)])
 
-    def _histories(self, name: str, wanted: np.ndarray) -> np.ndarray:
-        """The saved sums of histories that have frequent words only."""
-        out = np.zeros((4, len(wanted)), dtype=np.int64)
-        for s, rows in _groups(self.home(wanted)):
-            if mapped := _mapped(self.folder, f"{name}-{s}"):
-                out[:, rows] = _sums_of(mapped[0], mapped[1], wanted[rows])
-        return out
-
-    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each n-gram, and the sums of its history: of counts, and of those that are one, two and more."""
+    @staticmethod
+    def _sums_of(known: np.ndarray, sums: np.ndarray, wanted: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The saved sum of the counts after each history, and what the discounts take from them; 0 for unknown ones."""
+        if not len(known):
+            return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted))
+        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        total, *seen = np.where(known[at] == wanted, sums.reshape(4, -1)[:, at], 0)
+        return total, discounts[1:] @ np.array(seen)
+
+    def _find(self, grams: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For n-grams in the order of their keys: their counts, the sums of the counts after their histories, and
+        what the discounts take from these."""
         words = grams.shape[1]
-        keys, spread = self.keys(grams), self.spread(grams)
-        counts, sums = np.zeros(len(grams), dtype=np.int64), np.zeros((4, len(grams)), dtype=np.int64)
+        d, spread = self.discounts[words], self.spread(grams)
+        counts, totals, left = np.zeros(len(grams), dtype=np.int64), np.zeros(len(grams), dtype=np.int64), np.zeros(len(grams))
         for s, rows in _groups(self.shard(grams) * 2 + spread):
             if (mapped := _mapped(self.folder, f"{'spread' if s % 2 else 'own'}{words}-{s // 2}")) is None:
                 continue
             known, many, many_sums, *saved = mapped
-            rows = rows[np.argsort(keys[rows])]
             wanted = keys[rows]
             at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-            hit = known[at] == wanted
+            hit = np.flatnonzero(known[at] == wanted)
             counts[rows[hit]] = _counts_at(known, saved, at[hit])
             if words == 1:
                 continue
-            first = _runs(wanted & ~self.low)
-            history = wanted[first] & ~self.low
-            start, end = np.searchsorted(known, history), np.searchsorted(known, history | self.low, side="right")
-            found = np.zeros((4, len(history)), dtype=np.int64)
-            few = end - start <= FEW
-            found[:, ~few] = _sums_of(many, many_sums, history[~few])
-            for k in range(FEW):
-                live = np.flatnonzero(few & (start + k < end))
-                count = _counts_at(known, saved, start[live] + k)
-                found[0, live] += count
-                found[np.minimum(count, 3), live] += 1
-            sums[:, rows] = np.repeat(found, np.diff(first, append=len(rows)), axis=1)
+            history = wanted & ~self.low
+            first = _runs(history)
+            history = history[first]
+            start = np.searchsorted(known, history)
+            size = np.searchsorted(known, history | self.low, side="right") - start
+            total, taken = np.zeros(len(history), dtype=np.int64), np.zeros(len(history))
+            large = size > FEW
+            total[large], taken[large] = self._sums_of(many, many_sums, history[large], d)
+            live = np.flatnonzero(~large & (size > 0))
+            for k in range(1, FEW + 1):
+                count = _counts_at(known, saved, start[live] + k - 1)
+                total[live] += count
+                taken[live] += d[np.minimum(count, 3)]
+                live = live[size[live] > k]
+            repeats = np.diff(first, append=len(rows))
+            totals[rows], left[rows] = np.repeat(total, repeats), np.repeat(taken, repeats)
         if words > 1 and len(rows := np.flatnonzero(self.all_frequent(grams))):
-            history, back = np.unique(keys[rows] & ~self.low, return_inverse=True)
-            sums[:, rows] = self._histories(f"history{words}", history)[:, back]
-        return counts, sums
-
-    def chances(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of the last word of each row after the others."""
-        chance = np.full(len(grams), 1 / (self.distinct + 1))
-        for words in range(1, self.order + 1):
-            counts, (total, *seen) = self.find(grams[:, self.order - words:])
-            d = self.discounts[words]
-            kept = counts - d[np.minimum(counts, 3)]
-            if words == 1:
-                chance = (kept + self.lowest_left * chance) / max(1, self.lowest_total) if self.lowest_total else chance
-                continue
-            chance = np.where(total > 0, (kept + d[1:] @ np.array(seen) * chance) / np.maximum(total, 1), chance)
+            history = keys[rows] & ~self.low
+            for s, at in _groups(self.home(history)):
+                if mapped := _mapped(self.folder, f"history{words}-{s}"):
+                    totals[rows[at]], left[rows[at]] = self._sums_of(*mapped, history[at], d)
+        return counts, totals, left
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """:meth:`_find` for n-grams in any order, each looked up once."""
+        keys = self.keys(grams)
+        order = np.argsort(keys)
+        first = _runs(keys[order])
+        back = np.empty(len(keys), dtype=np.int64)
+        back[order] = np.repeat(np.arange(len(first)), np.diff(first, append=len(keys)))
+        return tuple(found[back] for found in self._find(grams[order[first]], keys[order[first]]))
+
+    def lowest(self, words: np.ndarray) -> np.ndarray:
+        """The probability of each word, given by its number, after nothing known."""
+        counts = self.find(words[:, None])[0]
+        kept = counts - self.discounts[1][np.minimum(counts, 3)]
+        other = 1 / (self.distinct + 1)
+        return (kept + self.lowest_left * other) / self.lowest_total if self.lowest_total else np.full(len(words), other)
+
+    def chances(self, grams: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """The probability of the last word of each row after the others, from the one after nothing known."""
+        for words in range(2, self.order + 1):
+            counts, total, left = self.find(grams[:, self.order - words:])
+            kept = counts - self.discounts[words][np.minimum(counts, 3)]
+            chance = np.where(total > 0, (kept + left * chance) / np.maximum(total, 1), chance)
         return chance
 
 
-def _sums_of(known: np.ndarray, sums: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.zeros((4, len(wanted)), dtype=np.int64)
-    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return np.where(known[at] == wanted, sums.reshape(4, -1)[:, at], 0)
-
-
 def _count_words(rows: DataFrame, model: NgramModel) -> None:
     """Save how often each word occurs, and number the words."""
     shards = model.shards
@@ -504,7 +521,7 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
             total = lambda values: pa.array(np.add.reduceat(values, at))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), total(np.ones(len(words), dtype=np.int64)), total((counts > 0).astype(np.int64)[words]),
-                 total(base[words]), total(np.log10(model.chances(grams)))], ["id", "n_tokens", "n_known", "base_score", "score"])
+                 total(base[words]), total(np.log10(model.chances(grams, model.lowest(numbers)[words])))], ["id", "n_tokens", "n_known", "base_score", "score"])
 
     return _texts(docs, F.col(id_col), text_col).mapInArrow(
         work, "id long, n_tokens long, n_known long, base_score double, score double")
