@@ -518,10 +518,11 @@ def score_texts(docs: DataFrame, model: NgramModel, id_col: str = "doc_id", text
             grams = np.lib.stride_tricks.sliding_window_view(numbers[stream], model.order)[own[model.order - 1:]]
             base = np.log10(counts + 1) - math.log10(model.tokens + model.distinct + 1)
             words = stream[own]
+            chances = model.chances(grams, model.lowest(numbers)[words])
             total = lambda values: pa.array(np.add.reduceat(values, at))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), total(np.ones(len(words), dtype=np.int64)), total((counts > 0).astype(np.int64)[words]),
-                 total(base[words]), total(np.log10(model.chances(grams, model.lowest(numbers)[words])))], ["id", "n_tokens", "n_known", "base_score", "score"])
+                 total(base[words]), total(np.log10(chances))], ["id", "n_tokens", "n_known", "base_score", "score"])
 
     return _texts(docs, F.col(id_col), text_col).mapInArrow(
         work, "id long, n_tokens long, n_known long, base_score double, score double")
