@@ -6,12 +6,13 @@ them, each restartable from its checkpoint:
 * enrichment: each new entry is joined to the static catalogue, types, units
   and sites and appended to a Parquet sink (exactly once, by the file sink's
   commit log);
-* activity counts per day, or per rolling window of days: the state store
-  remembers which entries and items each day has had, so a micro-batch passes on
-  only new ones and writes how many there are, without reading stored entries
-  again.  Because no watermark drops rows, entries that arrive late, or after a
-  far-future date, are still counted, and the sums equal the batch count over
-  the whole log;
+* activity counts per day: the state store remembers which entries and items each
+  day has had, so a micro-batch passes on only new ones and writes how many there
+  are, without reading stored entries again.  Counts per rolling window of days
+  keep each entry and item once per day of its own, not once per window, and compare a
+  micro-batch with what is stored of the days near its own.  Because no watermark
+  drops rows, entries that arrive late, or after a far-future date, are still
+  counted, and the sums equal the batch count over the whole log;
 * keyed upserts: each micro-batch adds its versions of rows in a folder of its
   own, and reading the table picks the last version of each key.  Older versions
   can be merged into a base table, from which readers then start;
@@ -25,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,25 +100,61 @@ def follow_activity(stream: DataFrame, ts: str, key: str, out: str, checkpoint:
                     available_now: bool = True) -> StreamingQuery:
     """Keep day counts current while a log streams in; see the module notes.
 
-    The state has a row for each entry and each item of a day, spread over the
+    With ``span_days`` > 1 see :func:`_count_windows`.  Otherwise the state has a row for each entry and each item of a day, spread over the
     state partitions by all its columns, so a busy day is no burden to one task.
     For histories beyond memory, let ``spark.sql.streaming.stateStore.providerClass``
     name the RocksDB provider.
     """
-    seen = day_entries(stream, ts, key, span_days, distinct=False).select("day", F.explode(F.array(
+    seen = day_entries(stream, ts, key, distinct=False).select("day", F.explode(F.array(
         F.struct(F.lit("entry").alias("kind"), F.col("entry_id").alias("id")),
-        F.struct(F.lit("item").alias("kind"), F.col("item_id").alias("id")))).alias("x")).select("day", "x.*")
+        F.struct(F.lit("item").alias("kind"), F.col("item_id").alias("id")))).alias("x")).select("day", "x.*").where("id IS NOT NULL")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch gets the same rows from the state store and writes the same folder again.
         (batch.groupBy("day").agg(F.count_if(F.col("kind") == "entry").alias("entries"), F.count_if(F.col("kind") == "item").alias("items"))
          .write.mode("overwrite").parquet(f"{out}/new/batch={batch_id}"))
 
-    w = seen.where("id IS NOT NULL").dropDuplicates().writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    def process_windows(batch: DataFrame, batch_id: int) -> None:
+        (batch.select("day", (F.col("kind") == "item").alias("is_item"), "id").distinct()
+         .write.mode("overwrite").parquet(f"{out}/seen/batch={batch_id}"))
+        _count_windows(batch.sparkSession, out, batch_id, span_days).write.mode("overwrite").parquet(f"{out}/new/batch={batch_id}")
+
+    w = seen.dropDuplicates().writeStream.foreachBatch(process) if span_days == 1 else seen.writeStream.foreachBatch(process_windows)
+    w = w.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
+def _count_windows(spark: SparkSession, out: str, batch_id: int, span_days: int) -> DataFrame:
+    """``day, entries, items``: how many more each window has with the rows of a micro-batch than with those stored before.
+
+    An entry or item counts in the windows from its day on, for ``span_days`` days or
+    until its next day, so that none counts twice in a window.  A new row can only
+    change this for rows less than ``span_days`` days away, so no others are compared.
+    """
+    stored = spark.read.schema("day date, is_item boolean, id long, batch long").parquet(f"{out}/seen").where(F.col("batch") <= batch_id)
+    new = stored.where(F.col("batch") == batch_id)
+    near = new.select("day").distinct().select(
+        F.explode(F.sequence(F.date_sub("day", span_days - 1), F.date_add("day", span_days - 1))).alias("day")).distinct()
+    rows = (stored.join(F.broadcast(near), "day", "left_semi")  # at most one row per calendar day
+            .join(new.select("is_item", "id").hint("shuffle_hash"), ["is_item", "id"], "left_semi")
+            .groupBy("is_item", "id", "day").agg((F.min("batch") < batch_id).alias("old")))
+    later = Window.partitionBy("is_item", "id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def days(following: Column) -> Column:
+        return F.least(F.lit(span_days), F.date_diff(following, "day"))
+
+    spans = rows.select("is_item", "day", "old", days(F.min("day").over(later)).alias("now"),
+                        days(F.min(F.when(F.col("old"), F.col("day"))).over(later)).alias("before"))
+    changes = spans.where("NOT old OR now <> before").select("is_item", "day", F.explode(F.array(
+        F.struct(F.col("now").alias("days"), F.lit(1).alias("n")),
+        F.struct(F.when(F.col("old"), F.col("before")).alias("days"), F.lit(-1).alias("n")))).alias("x")).where("x.days IS NOT NULL")
+    counts = changes.groupBy("is_item", "day", "x.days").agg(F.sum("x.n").alias("n"))
+    return (counts.select("is_item", "n", F.explode(F.sequence("day", F.expr("date_add(day, days - 1)"))).alias("day")).groupBy("day")
+            .agg(F.sum(F.when(F.col("is_item"), 0).otherwise(F.col("n"))).alias("entries"),
+                 F.sum(F.when(F.col("is_item"), F.col("n")).otherwise(0)).alias("items")))
+
+
 def current_activity(spark: SparkSession, out: str) -> DataFrame:
     """The count of every day kept by :func:`follow_activity`."""
     return spark.read.parquet(f"{out}/new").groupBy("day").agg(F.sum("entries").alias("entries"), F.sum("items").alias("items"))

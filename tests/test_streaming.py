@@ -140,3 +140,19 @@ def test_activity_reads_no_stored_entries_again(spark):
     inputs = []
     land_and_run(spark, log, start)
     assert inputs == [4, 4]
+
+
+def test_rolling_windows_keep_each_entry_once(spark):
+    # Made-up rows: entries and items that come again on near, equal and far days, in both halves of the log.
+    days = [(1, 1), (1, 6), (2, 3), (3, 20), (4, 3), (4, 10), (5, 2), (5, 9), (6, 14), (1, 3), (2, 11), (3, 21), (7, None), (4, 5)]
+    rows = [(k, None if d is None else dt.datetime(2026, 3, d, 9), k % 3 or None, None, "1", None, None) for k, d in days]
+    log = spark.createDataFrame(rows, SCHEMAS["discard_log"])
+    out = run_dir(spark, "test_windows")
+    for part in (rows[:5], rows[5:9], rows[9:]):
+        spark.createDataFrame(part, log.schema).coalesce(1).write.mode("append").parquet(f"{out}/landing")
+        query = S.follow_activity(S.read_log_stream(spark, f"{out}/landing", "discard_log", 1), "date_pitched", "pitch_id", f"{out}/state", f"{out}/ck", 8)
+        query.awaitTermination()
+        assert sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) <= 2 * len(rows)
+        assert spark.read.parquet(f"{out}/state/seen").count() <= 2 * len(rows)
+    streamed = sorted(tuple(r) for r in S.current_activity(spark, f"{out}/state").collect())
+    assert streamed == sorted(tuple(r) for r in S.activity_by_day(log, "date_pitched", "pitch_id", 8).collect())
