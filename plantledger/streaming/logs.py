@@ -24,6 +24,7 @@ failure leaves the same result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantledger.plans.views import discards_view, plantings_view
 from plantledger.schema import SCHEMAS
 from plantledger.session import subfolders
+from plantledger.sources.store import write_table
 
 
 def read_log_stream(spark: SparkSession, landing: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -234,9 +236,12 @@ def follow_order_progress(receipts: DataFrame, lines: DataFrame, orders: DataFra
 
     Each micro-batch stores, per line, its receipt with the highest key that says
     whether the line is received, and counts the orders of those lines anew.
-    Receipts may arrive in any order and more than once.
+    Receipts may arrive in any order and more than once.  The lines of pending
+    orders are looked up once, when the stream starts, and kept in a folder of their
+    own, so that no micro-batch goes through all lines; those of earlier starts are no longer read.
     """
-    pending = orders.where("date_received IS NULL").select("order_id")
+    pending = lines.select("order_id", "order_item_id", "received").join(orders.where("date_received IS NULL"), "order_id", "left_semi")
+    pending = write_table(pending, f"{out}/pending_lines/{uuid.uuid4().hex}")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark, path = batch.sparkSession, f"{out}/receipts"
@@ -244,8 +249,8 @@ def follow_order_progress(receipts: DataFrame, lines: DataFrame, orders: DataFra
         (batch.where("order_item_id IS NOT NULL").groupBy("order_item_id")
          .agg(F.max_by("received", says).alias("said"), F.max(says).alias("receipt_id")).write.mode("overwrite").parquet(f"{path}/batch={batch_id}"))
         named = spark.read.parquet(f"{path}/batch={batch_id}").select("order_item_id")
-        touched = lines.join(named, "order_item_id", "left_semi").select("order_id").distinct().join(pending, "order_id", "left_semi")
-        counted = lines.join(touched, "order_id", "left_semi").select("order_id", "order_item_id", "received")
+        touched = pending.join(named, "order_item_id", "left_semi").select("order_id").distinct()
+        counted = pending.join(touched, "order_id", "left_semi")
         said = (spark.read.parquet(path).where(F.col("batch") <= batch_id).join(counted.select("order_item_id"), "order_item_id", "left_semi")
                 .groupBy("order_item_id").agg(F.max_by("said", "receipt_id").alias("said")))
         here = F.coalesce("said", "received", F.lit(False))

@@ -156,3 +156,24 @@ def test_rolling_windows_keep_each_entry_once(spark):
         assert spark.read.parquet(f"{out}/state/seen").count() <= 2 * len(rows)
     streamed = sorted(tuple(r) for r in S.current_activity(spark, f"{out}/state").collect())
     assert streamed == sorted(tuple(r) for r in S.activity_by_day(log, "date_pitched", "pitch_id", 8).collect())
+
+
+def test_order_progress_goes_through_all_lines_once_a_start(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(order_id):
+        read.add(1)
+        return order_id
+
+    lines = (spark.createDataFrame([(k, k // 3, k == 2) for k in range(30)], "order_item_id long, order_id long, received boolean")
+             .withColumn("order_id", counted.asNondeterministic()("order_id")))
+    orders = spark.createDataFrame([(k, None if k < 5 else dt.datetime(2026, 3, 1)) for k in range(10)], "order_id long, date_received timestamp")
+    out = run_dir(spark, "test_progress")
+    schema = "receipt_id long, order_item_id long, received boolean"
+    for k, row in enumerate([(5, 0, True), (2, 0, False), (3, 1, True), (4, 29, True), (6, 3, False)]):
+        spark.createDataFrame([row], schema).write.parquet(f"{out}/landing/{k}")
+    receipts = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(f"{out}/landing")
+    S.follow_order_progress(receipts, lines, orders, f"{out}/state", f"{out}/ck").awaitTermination()
+    assert sorted(tuple(r) for r in S.current_progress(spark, f"{out}/state").collect()) == [(0, 3, 3, True), (1, 3, 0, False)]
+    assert read.value <= 30
