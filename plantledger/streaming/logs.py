@@ -31,8 +31,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plantledger.operators.relational import within_rows
 from plantledger.plans.views import discards_view, plantings_view
-from plantledger.schema import SCHEMAS
+from plantledger.schema import LOOKUP_MAX_ROWS, SCHEMAS
 from plantledger.session import subfolders
 from plantledger.sources.store import write_table
 
@@ -51,6 +52,15 @@ ENRICHED_PLANTING_COLUMNS = ("planting_id", "date_planted", "number_of_units", "
                              "planting_location", "item_id", "item", "variety", "unit_id", "unit_type", "unit_size")
 
 
+def _dealt_out(db: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``db`` with a catalogue that is dealt out by item, unless it is small.
+
+    Each micro-batch joins it anew, and a copy for every task would pass through the driver each time.
+    """
+    items = db["plant_catalog"]
+    return {**db, "plant_catalog": items if within_rows(items, LOOKUP_MAX_ROWS) else items.hint("merge")}
+
+
 def enrich_discards(stream: DataFrame, db: Mapping[str, DataFrame]) -> DataFrame:
     """New discards with item, item type and unit names (stream-static left joins)."""
     return discards_view({**db, "discard_log": stream}).select(*ENRICHED_DISCARD_COLUMNS)
@@ -58,7 +68,7 @@ def enrich_discards(stream: DataFrame, db: Mapping[str, DataFrame]) -> DataFrame
 
 def enrich_plantings(stream: DataFrame, db: Mapping[str, DataFrame]) -> DataFrame:
     """New plantings with item, unit and planting site names (stream-static left joins)."""
-    return plantings_view({**db, "planting_log": stream}).select(*ENRICHED_PLANTING_COLUMNS)
+    return plantings_view({**_dealt_out(db), "planting_log": stream}).select(*ENRICHED_PLANTING_COLUMNS)
 
 
 def start_append(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True,

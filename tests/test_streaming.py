@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from plantledger.schema import SCHEMAS
+from plantledger.schema import LOOKUP_MAX_ROWS, SCHEMAS
 from plantledger.session import run_dir
+from plantledger.sources.tables import read_tables
 from plantledger.streaming import logs as S
 
 
@@ -177,3 +179,12 @@ def test_order_progress_goes_through_all_lines_once_a_start(spark):
     S.follow_order_progress(receipts, lines, orders, f"{out}/state", f"{out}/ck").awaitTermination()
     assert sorted(tuple(r) for r in S.current_progress(spark, f"{out}/state").collect()) == [(0, 3, 3, True), (1, 3, 0, False)]
     assert read.value <= 30
+
+
+@pytest.mark.parametrize("log, enrich", [("planting_log", S.enrich_plantings)])
+def test_large_catalogues_are_dealt_out_to_streams(spark, small_dir, log, enrich):
+    db = read_tables(spark, small_dir)
+    items = spark.range(LOOKUP_MAX_ROWS + 1).select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "item_id" else F.col("id").alias("item_id")
+                                                      for f in SCHEMAS["plant_catalog"]])
+    assert "SortMergeJoin" in enrich(db[log], {**db, "plant_catalog": items})._jdf.queryExecution().toString()
+    assert "SortMergeJoin" not in enrich(db[log], db)._jdf.queryExecution().toString()
