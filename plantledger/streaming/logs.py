@@ -63,7 +63,7 @@ def _dealt_out(db: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def enrich_discards(stream: DataFrame, db: Mapping[str, DataFrame]) -> DataFrame:
     """New discards with item, item type and unit names (stream-static left joins)."""
-    return discards_view({**db, "discard_log": stream}).select(*ENRICHED_DISCARD_COLUMNS)
+    return discards_view({**_dealt_out(db), "discard_log": stream}).select(*ENRICHED_DISCARD_COLUMNS)
 
 
 def enrich_plantings(stream: DataFrame, db: Mapping[str, DataFrame]) -> DataFrame:

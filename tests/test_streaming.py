@@ -181,7 +181,7 @@ def test_order_progress_goes_through_all_lines_once_a_start(spark):
     assert read.value <= 30
 
 
-@pytest.mark.parametrize("log, enrich", [("planting_log", S.enrich_plantings)])
+@pytest.mark.parametrize("log, enrich", [("planting_log", S.enrich_plantings), ("discard_log", S.enrich_discards)])
 def test_large_catalogues_are_dealt_out_to_streams(spark, small_dir, log, enrich):
     db = read_tables(spark, small_dir)
     items = spark.range(LOOKUP_MAX_ROWS + 1).select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "item_id" else F.col("id").alias("item_id")
