@@ -35,13 +35,26 @@ def _parent_keys(parent: DataFrame, edge: Edge, tag: str) -> DataFrame:
     return keys.withColumn(tag, F.lit(True))
 
 
-def _mark_orphans(child: DataFrame, edges: Sequence[Edge], parents: Tables,
-                  tag_prefix: str = "__m") -> tuple[DataFrame, list[Column]]:
-    """Left-join each edge's parent keys; return the joined frame and one orphan flag per edge."""
+def missing_keys(child: DataFrame, edge: Edge, parents: Tables) -> DataFrame:
+    """The non-NULL keys of ``edge`` that have no parent row, each once, as ``missing``; only keys are shuffled."""
+    keys = child.select(F.col(edge.column).alias("missing")).where("missing IS NOT NULL").distinct()
+    return keys.join(_parent_keys(parents[edge.parent], edge, "__p"), F.col("missing") == F.col("__p_k"), "left_anti")
+
+
+def _mark_orphans(child: DataFrame, edges: Sequence[Edge], parents: Tables, tag_prefix: str = "__m",
+                  missing: Mapping[Edge, DataFrame] | None = None) -> tuple[DataFrame, list[Column]]:
+    """Left-join each edge's parent keys; return the joined frame and one orphan flag per edge.
+
+    Edges in ``missing`` are joined to their stored :func:`missing_keys` instead, which are usually few.
+    """
     df = child
     flags = []
     for i, e in enumerate(edges):
         tag = f"{tag_prefix}{i}"
+        if missing and e in missing:
+            df = df.join(missing[e].select(F.col("missing").alias(tag)), F.col(e.column) == F.col(tag), "left")
+            flags.append(F.col(tag).isNotNull())
+            continue
         keys = _parent_keys(parents[e.parent], e, tag)
         if e.parent in LOOKUPS:
             keys = bounded_lookup(keys, parents[e.parent], LOOKUP_MAX_ROWS)
@@ -90,13 +103,15 @@ def orphan_audit(db: Tables, edges: Sequence[Edge] = EDGES, parents: Tables | No
     return reduce(DataFrame.unionByName, parts)
 
 
-def repair_table(child: DataFrame, edges: Sequence[Edge], parents: Tables) -> DataFrame:
+def repair_table(child: DataFrame, edges: Sequence[Edge], parents: Tables,
+                 missing: Mapping[Edge, DataFrame] | None = None) -> DataFrame:
     """One pass over a child table: orphans on ``remap`` edges become 0, on ``drop`` edges the row goes.
 
     NULL keys are never orphans and stay NULL.  Other columns are unchanged.
+    ``missing`` may hold the stored :func:`missing_keys` of edges.
     """
     cols = child.columns
-    marked, flags = _mark_orphans(child, edges, parents)
+    marked, flags = _mark_orphans(child, edges, parents, missing=missing)
     for e, flag in zip(edges, flags):
         if e.action == "drop":
             marked = marked.where(~flag)
@@ -114,20 +129,22 @@ def repair(db: Tables, edges: Sequence[Edge] = EDGES, save=None) -> dict[str, Da
     """Repair every table with references, parents before children.
 
     ``save(name, df) -> df`` is called on each repaired table (for example to
-    write it and read it back, which keeps later plans short).
+    write it and read it back, which keeps later plans short).  It is called on the
+    missing keys of large parents first, so that whole rows needn't be shuffled to find them.
     """
     repaired = dict(db)
     by_child = _edges_by_child(edges)
     for level in _repair_levels(by_child):
-        fixed = {child: repair_table(db[child], by_child[child], repaired) for child in level}
-        if save and len(level) > 1:
-            # Tables of one level only read parents of earlier levels, so their jobs run side by side.
-            with ThreadPoolExecutor(max_workers=min(4, len(level))) as pool:
-                saved = dict(zip(level, pool.map(lambda c: save(c, fixed[c]), level)))
-        elif save:
-            saved = {c: save(c, fixed[c]) for c in level}
-        else:
-            saved = fixed
+        def fix(child: str) -> DataFrame:
+            es = by_child[child]
+            if not save:
+                return repair_table(db[child], es, repaired)
+            missing = {e: save(f"missing_keys/{child}.{e.column}", missing_keys(db[child], e, repaired)) for e in es if e.parent not in LOOKUPS}
+            return save(child, repair_table(db[child], es, repaired, missing))
+
+        # Tables of one level only read parents of earlier levels, so their jobs run side by side.
+        with ThreadPoolExecutor(max_workers=min(4, len(level))) as pool:
+            saved = dict(zip(level, pool.map(fix, level)))
         repaired.update(saved)
     return repaired
 
@@ -163,18 +180,22 @@ def repair_and_verify(db: Tables, edges: Sequence[Edge] = EDGES, save=None) -> t
     return repaired, report
 
 
-def key_violations(df: DataFrame, table: str, key: str | None = None) -> DataFrame:
+def suspect_keys(df: DataFrame, key: str) -> DataFrame:
+    """``key, occurrences`` of keys found in two or more rows, and of NULL; only the key column is shuffled."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences")).where(F.col(key).isNull() | (F.col("occurrences") > 1))
+
+
+def key_violations(df: DataFrame, table: str, key: str | None = None, suspects: DataFrame | None = None) -> DataFrame:
     """Keys that occur in two or more rows, and NULL keys, of one table.
 
     One row per duplicated key value (``kind`` ``duplicate``) with its number
     of rows and of distinct whole rows, plus one ``null_key`` row when the key
     is NULL somewhere.  Keys are counted first (only the key column is
     shuffled, combined map-side); whole rows are compared only for the keys
-    found more than once.
+    found more than once.  ``suspects`` may hold the stored :func:`suspect_keys`.
     """
     key = key or key_of(table)
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("occurrences"))
-    suspects = per_key.where(F.col(key).isNull() | (F.col("occurrences") > 1))
+    suspects = suspect_keys(df, key) if suspects is None else suspects
     marked = suspects.select(F.col(key).alias("__k"), "occurrences")
     rows = df.join(marked, df[key].eqNullSafe(marked["__k"]), "inner").drop("__k", "occurrences")
     distinct_rows = rows.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from plantledger.operators import integrity as I
+from plantledger.plans.admin import dedupe_keys
 from plantledger.schema import Edge
+from plantledger.sources.store import write_table
 
 
 def small_db(spark):
@@ -149,3 +151,22 @@ def test_a_hot_item_can_be_split(spark):
     edges = [e for e in EDGES if e.child == "po_lines" and e.parent == "plant_catalog"]
     marked, _ = I._mark_orphans(db["po_lines"], edges, db)
     assert "Aggregate" not in marked._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_whole_rows_stay_in_place_when_few_keys_are_missing_or_repeated(spark, tmp_path):
+    db = {"parents": spark.range(20000).toDF("pid"), "kids": spark.range(20000).selectExpr("id AS kid", "id + 1 AS pid")}
+    plans = {}
+
+    def save(name, df):
+        plans[name] = df._jdf.queryExecution().toString()
+        return write_table(df, str(tmp_path / name))
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20000)
+    try:
+        repaired = I.repair(db, [Edge("kids", "pid", "parents", key="pid")], save)["kids"]
+        suspects = save("keys", I.suspect_keys(db["kids"].union(db["kids"].limit(1)), "kid"))
+        once = dedupe_keys(db["kids"].union(db["kids"].limit(1)), "kid", suspects)
+        assert "SortMergeJoin" not in plans["kids"] + once._jdf.queryExecution().toString()
+        assert repaired.where("pid = 0").count() == 1 and repaired.count() == once.count() == 20000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
