@@ -58,8 +58,7 @@ def parse_key(c: ColumnOrName) -> Column:
 
 def parse_integer(c: ColumnOrName) -> Column:
     """A whole number with an optional sign, written as ``-12`` or ``-12.0``; otherwise NULL."""
-    c = _c(c)
-    return F.when(c.rlike(INTEGER_TEXT), F.regexp_extract(c, INTEGER_TEXT, 1).try_cast("bigint"))
+    return F.regexp_extract(_c(c), INTEGER_TEXT, 1).try_cast("bigint")
 
 
 def parse_money(c: ColumnOrName) -> Column:
@@ -79,15 +78,14 @@ def parse_mixed_timestamp(c: ColumnOrName) -> Column:
     """
     c = _c(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _SLASH_TS, i)
+    def timestamp(parts: Column) -> Column:
+        number = [F.get(parts, F.lit(i)).try_cast("int") for i in range(5)]
+        yy = number[2]
+        year = F.when(F.length(F.get(parts, F.lit(2))) == 4, yy).when(yy < 70, yy + 2000).otherwise(yy + 1900)
+        return F.try_make_timestamp_ntz(year, number[0], number[1], F.coalesce(number[3], F.lit(0)), F.coalesce(number[4], F.lit(0)), F.lit(0))
 
-    yy = part(3).try_cast("int")
-    year = F.when(F.length(part(3)) == 4, yy).when(yy < 70, yy + 2000).otherwise(yy + 1900)
-    hour = F.coalesce(F.nullif(part(4), F.lit("")).try_cast("int"), F.lit(0))
-    minute = F.coalesce(F.nullif(part(5), F.lit("")).try_cast("int"), F.lit(0))
-    slash = F.try_make_timestamp_ntz(year, part(1).try_cast("int"), part(2).try_cast("int"),
-                                     hour, minute, F.lit(0))
+    # As the element of an array the text is split once, not once for each part.
+    slash = F.transform(F.array(F.split(F.regexp_replace(c, r"^\s+", ""), r"[/:\s]+")), timestamp)[0]
     return (F.when(c.rlike(_SLASH_TS), slash)
             .when(c.contains("/"), F.lit(None).cast("timestamp_ntz"))
             .otherwise(F.nullif(c, F.lit("")).try_cast("timestamp_ntz")))

@@ -134,13 +134,9 @@ def job_output(spark: SparkSession, job: str) -> str:
 def same_rows(a: DataFrame, b: DataFrame) -> DataFrame:
     """One-row DataFrame with ``equal``: whether ``a`` and ``b`` hold the same multiset of rows.
 
-    Rows are counted per distinct value on both sides (one shuffle each) and
-    compared with a full outer join, so no side is collected.
+    The rows of both are dealt out together, once; each value must come as often
+    in ``a`` as in ``b``, so no rows are joined, sorted or collected.
     """
-    cols = a.columns
-    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("__na"))
-    cb = (b.select(*[F.col(c).alias(f"__b_{c}") for c in cols])
-          .groupBy(*[f"__b_{c}" for c in cols]).agg(F.count(F.lit(1)).alias("__nb")))
-    cond = [F.col(c).eqNullSafe(F.col(f"__b_{c}")) for c in cols]
-    j = ca.join(cb, cond, "full_outer")
-    return j.agg(F.coalesce(F.min(F.col("__na").eqNullSafe(F.col("__nb"))), F.lit(True)).alias("equal"))
+    both = a.withColumn("__n", F.lit(1)).union(b.select(*a.columns, F.lit(-1).alias("__n")))
+    surplus = both.groupBy(*a.columns).agg(F.sum("__n").alias("__n"))
+    return surplus.agg((F.count_if(F.col("__n") != 0) == 0).alias("equal"))

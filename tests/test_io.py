@@ -108,3 +108,11 @@ def test_second_backup_writes_only_what_changed(spark):
     for folder, df in ((first, rows), (second, moved)):
         back = restore_increment(spark, folder, {"t": rows.schema, "none": rows.schema})
         assert same_rows(df, back["t"]).first().equal and back["none"].count() == 0
+
+
+def test_tables_are_compared_without_a_join(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k long, v string")
+    found = [same_rows(a, b) for b in (a.orderBy("v"), a.distinct(), a.union(a.limit(1)), a.limit(0))]
+    assert [df.first().equal for df in found] == [True, False, False, False]
+    assert same_rows(a.limit(0), a.limit(0)).first().equal
+    assert not any("Join" in df._jdf.queryExecution().toString() for df in found)
